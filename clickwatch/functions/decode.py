@@ -42,47 +42,49 @@ def _json_type(field: Column) -> Column:
     return F.schema_of_variant(field)
 
 
-def _string_field(parsed: Column, name: str) -> Column:
-    """The field as text when it is a JSON string, else null."""
-    field = parsed.getField(name)
-    return F.when(_json_type(field) == "STRING", F.try_variant_get(field, "$", "string"))
-
-
 def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the reject ``reason`` and the event fields of each payload.
 
     ``reason`` is null for a valid payload; the event fields are only
-    meaningful then.  The JSON is parsed once per row, in its own projection.
+    meaningful then.
+
+    The parsed payload and the JSON type of each field are produced by
+    one-element generators.  A filter on ``reason`` downstream can then not
+    be pushed below them, which would otherwise copy the JSON parse into the
+    filter condition once per reference.
     """
     value = F.col(value_col)
-    parsed_name = "__payload"
-    staged = df.withColumn(parsed_name, parse_payload(value))
+    parsed_name, types_name = "__payload", "__types"
+    staged = df.withColumn(parsed_name, F.explode(F.array(parse_payload(value))))
     parsed = F.col(parsed_name)
-    text = value.cast("string")
-    uid = _string_field(parsed, "uid")
-    event_type = _string_field(parsed, "eventType")
-    ts_field = parsed.getField("timestamp")
-    ts = F.when(_json_type(ts_field) == "BIGINT", F.try_variant_get(ts_field, "$", "bigint"))
+    types = F.struct(
+        *[_json_type(parsed.getField(name)).alias(name) for name in ("uid", "eventType", "timestamp", "ip", "impressionId")]
+    )
+    staged = staged.withColumn(types_name, F.explode(F.array(types)))
+    kind = F.col(types_name)
+
+    def text_field(name: str):
+        return F.when(kind.getField(name) == "STRING", F.try_variant_get(parsed.getField(name), "$", "string"))
+
+    ts = F.when(kind.getField("timestamp") == "BIGINT", F.try_variant_get(parsed.getField("timestamp"), "$", "bigint"))
     ts_ok = ts.isNotNull() & ts.between(TS_MIN, TS_MAX)
     not_json = parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNotNull()
+    field_bad = (kind.getField("uid") != "STRING") | (kind.getField("eventType") != "STRING")
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-        .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
+        .when(~F.is_valid_utf8(value.cast("string")), F.lit("not_utf8"))
         .when(not_json, F.lit("not_json"))
-        .when(uid.isNull() | event_type.isNull(), F.lit("bad_field"))
-        .when(~ts_ok, F.lit("bad_timestamp"))
-    )
-    ok = F.col("reason").isNull()
-    return (
-        staged.withColumn("reason", reason)
-        .withColumns(
-            {
-                "uid": F.when(ok, uid),
-                "event_type": F.when(ok, event_type),
-                "ts": F.when(ok, ts),
-                "ip": F.when(ok, _string_field(parsed, "ip")),
-                "impression_id": F.when(ok, _string_field(parsed, "impressionId")),
-            }
-        )
-        .drop(parsed_name)
+        .when(F.coalesce(field_bad, F.lit(True)), F.lit("bad_field"))
+        .when(~F.coalesce(ts_ok, F.lit(False)), F.lit("bad_timestamp"))
     )
+    ok = reason.isNull()
+    return staged.withColumns(
+        {
+            "reason": reason,
+            "uid": F.when(ok, text_field("uid")),
+            "event_type": F.when(ok, text_field("eventType")),
+            "ts": F.when(ok, ts),
+            "ip": F.when(ok, text_field("ip")),
+            "impression_id": F.when(ok, text_field("impressionId")),
+        }
+    ).drop(parsed_name, types_name)

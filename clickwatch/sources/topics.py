@@ -48,14 +48,18 @@ def read_topic_tables(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return out.select(*RECORD_COLUMNS)
 
 
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record coordinate.
 
-    Copies of a record are identical, so any one of them stands for it.  This
-    is a hash aggregation on the coordinates with map-side combining; the
-    coordinates are near-unique, so it never meets a hot key.
+    Copies of a record are identical in every column, so keeping distinct
+    rows keeps each coordinate once.  Grouping by all columns runs as a hash
+    aggregation with map-side combining (a ``first`` of string columns would
+    force a sort-based one); the coordinates are near-unique, so no group is
+    ever hot.  Decoders call it on narrow decoded rows, after the payload
+    bytes are dropped.
     """
-    return records.dropDuplicates(COORDINATES)
+    return records.distinct()
 
 
 def read_ad_topics(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
