@@ -45,8 +45,21 @@ def read_topic_tables(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out.select(*RECORD_COLUMNS)
+    return widen_scan(out.select(*RECORD_COLUMNS))
+
 
+def widen_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A Parquet file is split by row groups, so a few landed files with one
+    row group each would decode on a few cores.  Only such a starved scan is
+    redistributed (round-robin) before the JSON decoding; a large input
+    already has more splits than cores and is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
