@@ -255,3 +255,58 @@ def replay_topic_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_rate_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "ingest-rate")
     return run_ingest_rates(_topic_stream(spark, tables_dir), out, ck)
+
+
+def run_late_drops(records: DataFrame, out: str, checkpoint: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Events that arrive after the watermark passed the end of some of their windows.
+
+    Spark advances the watermark between micro-batches: for batch ``i`` it is
+    the largest event time of batches before ``i`` minus the out-of-order
+    bound.  Each batch records its largest event time under its batch id, so
+    the watermark of a replayed batch is rebuilt from earlier batches only;
+    one row per dropped event gives the watermark it met and how many of its
+    windows had closed.
+    """
+    spark = records.sparkSession
+    events = decoded_stream(records)
+    state_dir = os.path.join(out, "max_event_time")
+    size, slide, bound = profile.size, profile.slide, profile.max_delay_s
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        earlier = []
+        if os.path.isdir(state_dir):
+            for name in os.listdir(state_dir):
+                if name.startswith("batch=") and int(name.split("=")[1]) < batch_id:
+                    earlier.append(os.path.join(state_dir, name))
+        prior = spark.read.parquet(*earlier).agg(F.max("max_ts")).first()[0] if earlier else None
+        batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(
+            os.path.join(state_dir, f"batch={batch_id}")
+        )
+        if prior is None:
+            return
+        watermark = prior - bound
+        first_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide))
+        starts = F.transform(F.sequence(F.lit(0), F.lit(-(-size // slide) - 1)), lambda k: first_start - k * slide)
+        closed = F.size(F.filter(starts, lambda s: s + size <= F.lit(watermark))).cast("int")
+        dropped = batch.select(
+            *COORDINATES, "uid", "ts", F.lit(watermark).alias("watermark"), closed.alias("closed_windows"),
+            F.lit(batch_id).alias("batch_id"),
+        ).where(F.col("closed_windows") > 0)
+        dropped.write.mode("overwrite").parquet(os.path.join(out, "dropped", f"batch={batch_id}"))
+
+    _run(events.writeStream.foreachBatch(emit), checkpoint)
+    path = os.path.join(out, "dropped")
+    if not os.path.isdir(path):
+        return spark.createDataFrame(
+            [], "topic string, kafka_partition int, kafka_offset bigint, uid string, ts bigint, watermark bigint, "
+            "closed_windows int, batch_id bigint",
+        )
+    return spark.read.parquet(path).drop("batch")
+
+
+def late_drop_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-drop report over the topic files, one file per micro-batch."""
+    from clickwatch.plans.tables import topic_paths
+
+    out, ck = _dirs(spark, "late-drops")
+    return run_late_drops(topic_file_stream(spark, topic_paths(tables_dir), max_files_per_trigger=1), out, ck)
