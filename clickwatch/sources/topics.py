@@ -97,7 +97,11 @@ def topic_file_stream(
     paths: Iterable[str],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landed topic files (or folders of them) as one streaming source."""
+    """Landed topic files (or folders of them) as one streaming source.
+
+    Each micro-batch is spread round-robin over the cluster's default
+    parallelism before decoding, since a few landed files give a few splits.
+    """
     paths = list(paths)
     file_paths = [p for p in paths if not os.path.isdir(p)]
     dir_paths = [p for p in paths if os.path.isdir(p)]
@@ -111,7 +115,7 @@ def topic_file_stream(
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out.select(*RECORD_COLUMNS)
+    return out.select(*RECORD_COLUMNS).repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_kafka(
