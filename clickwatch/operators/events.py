@@ -46,23 +46,33 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_event_columns(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "event_time": F.timestamp_seconds(F.col("ts")),
-            "is_click": is_click(F.col("event_type")),
-        }
-    )
-
-
-def live_events(records: DataFrame) -> DataFrame:
-    """Valid events, one per distinct record, with ``broker_ts`` kept.
-
-    Decoding and filtering run before the de-duplication shuffle, so the
-    shuffle carries only narrow, valid rows.
+EVENT_FIELDS = ("broker_ts", "uid", "event_type", "ts", "ip", "impression_id")
+
+
+def live_events(
+    records: DataFrame,
+    fields: tuple[str, ...] | None = None,
+    cluster_by: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Valid events, one per distinct record.
+
+    ``fields`` narrows the decoded columns kept (the coordinates and
+    ``is_click`` are always kept), so the de-duplication shuffle moves only
+    what the caller reads.  ``cluster_by`` hash-partitions the events on
+    those columns before de-duplicating: copies of a record agree on every
+    column, so they meet in one partition, and a following aggregation on the
+    same columns (the per-second compaction of the measures) needs no
+    shuffle of its own.
     """
-    valid = decode_records(records).where(F.col("reason").isNull()).drop("reason")
-    return _with_event_columns(distinct_records(valid))
+    valid = decode_records(records).where(F.col("reason").isNull()).withColumn("is_click", is_click(F.col("event_type")))
+    keep = [c for c in (fields or EVENT_FIELDS) if c not in COORDINATES]
+    narrow = valid.select(*COORDINATES, *keep, "is_click")
+    if cluster_by:
+        narrow = narrow.repartition(*cluster_by)
+    out = distinct_records(narrow)
+    if "ts" in keep:
+        out = out.withColumn("event_time", F.timestamp_seconds(F.col("ts")))
+    return out
 
 
 def decode_messages(records: DataFrame) -> DataFrame:

@@ -66,39 +66,39 @@ def sliding_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks and displays per user in fixed 5-minute windows."""
-    return ms.click_display_counts(tb.live(spark, tables_dir), "uid", 300, 300)
+    return ms.click_display_counts(tb.live_counts(spark, tables_dir), "uid", 300, 300)
 
 
 def click_display_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.click_display_counts(tb.live(spark, tables_dir), "uid", D.size, D.slide)
+    return ms.click_display_counts(tb.live_counts(spark, tables_dir), "uid", D.size, D.slide)
 
 
 def ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.ctr(tb.live(spark, tables_dir), "uid", D.size, D.slide)
+    return ms.ctr(tb.live_counts(spark, tables_dir), "uid", D.size, D.slide)
 
 
 def event_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.event_sequences(tb.live(spark, tables_dir), "uid", D.size, D.slide)
+    return ms.event_sequences(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide)
 
 
 def click_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.click_gaps(tb.live(spark, tables_dir), "uid", D.size, D.slide, "reference")
+    return ms.click_gaps(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide, "reference")
 
 
 def click_gaps_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.click_gaps(tb.live(spark, tables_dir), "uid", D.size, D.slide, "documented")
+    return ms.click_gaps(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide, "documented")
 
 
 def click_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.click_delays(tb.live(spark, tables_dir), "uid", D.size, D.slide, "reference")
+    return ms.click_delays(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide, "reference")
 
 
 def click_delays_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.click_delays(tb.live(spark, tables_dir), "uid", D.size, D.slide, "documented")
+    return ms.click_delays(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide, "documented")
 
 
 def _measure(spark, tables_dir, name, mode="reference"):
-    return ms.measure(tb.live(spark, tables_dir), name, "uid", D.size, D.slide, mode)
+    return ms.measure(tb.live_for_measures(spark, tables_dir), name, "uid", D.size, D.slide, mode)
 
 
 def avg_click_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,14 +126,14 @@ def avg_click_delay_documented(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def user_window_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.window_measures(tb.live(spark, tables_dir), "uid", D.size, D.slide)
+    return ms.window_measures(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide)
 
 
 # Detectors ------------------------------------------------------------------
 
 
 def ctr_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return det.ctr_anomalies(tb.live(spark, tables_dir), D)
+    return det.ctr_anomalies(tb.live_counts(spark, tables_dir), D)
 
 
 def click_gap_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,40 +150,40 @@ def gap_variance_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three default detectors of the original job on the live events."""
-    return det.detect(tb.live(spark, tables_dir), D)
+    return det.detect(tb.live_for_measures(spark, tables_dir), D)
 
 
 def detect_fraud_with_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return det.detect(tb.live(spark, tables_dir), D, ("ctr", "avg_gap", "click_delay", "gap_variance"))
+    return det.detect(tb.live_for_measures(spark, tables_dir), D, ("ctr", "avg_gap", "click_delay", "gap_variance"))
 
 
 def detect_fraud_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
     return det.detect(
-        tb.live(spark, tables_dir), D, ("ctr", "avg_gap", "click_delay", "gap_variance"), mode="documented"
+        tb.live_for_measures(spark, tables_dir), D, ("ctr", "avg_gap", "click_delay", "gap_variance"), mode="documented"
     )
 
 
 def detect_fraud_arrival_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows by broker arrival time; gaps and delays still use payload times."""
-    return det.detect(tb.live(spark, tables_dir), D, window_time="broker_ts")
+    return det.detect(tb.live(spark, tables_dir, fields=("uid", "ts", "broker_ts")), D, window_time="broker_ts")
 
 
 def ctr_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = ms.click_display_counts(tb.live(spark, tables_dir), "ip", D.size, D.slide)
+    counts = ms.click_display_counts(tb.live_counts(spark, tables_dir, "ip"), "ip", D.size, D.slide)
     return counts.where(F.col("displays") > 0).withColumn(
         "value", F.col("clicks").cast("double") / F.col("displays").cast("double")
     )
 
 
 def detect_anomalies_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return det.detect(tb.live(spark, tables_dir), D, key="ip")
+    return det.detect(tb.live_for_measures(spark, tables_dir, "ip"), D, key="ip")
 
 
 def settings_driven_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detectors, bounds and windows as the settings table enables them."""
     from clickwatch.plans.settings import detect_with_settings
 
-    return detect_with_settings(tb.live(spark, tables_dir), tb.settings(spark, tables_dir))
+    return detect_with_settings(tb.live_for_measures(spark, tables_dir), tb.settings(spark, tables_dir))
 
 
 # Archive --------------------------------------------------------------------

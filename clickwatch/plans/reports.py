@@ -21,7 +21,7 @@ D = DEFAULT_PROFILE
 
 
 def _anomalies(spark, tables_dir):
-    return det.detect(tb.live(spark, tables_dir), D)
+    return det.detect(tb.live_for_measures(spark, tables_dir), D)
 
 
 def anomaly_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,27 +45,27 @@ def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ctr_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.ctr_histogram(ms.click_display_counts(tb.live(spark, tables_dir), "uid", D.size, D.slide))
+    return rp.ctr_histogram(ms.click_display_counts(tb.live_counts(spark, tables_dir), "uid", D.size, D.slide))
 
 
 def delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.delay_histogram(ms.click_delays(tb.live(spark, tables_dir), "uid", D.size, D.slide))
+    return rp.delay_histogram(ms.click_delays(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide))
 
 
 def top_clickers_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.top_clickers_hourly(tb.live(spark, tables_dir))
+    return rp.top_clickers_hourly(tb.live(spark, tables_dir, fields=("uid", "ts")))
 
 
 def hot_user_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.hot_user_windows(ms.click_display_counts(tb.live(spark, tables_dir), "uid", D.size, D.slide))
+    return rp.hot_user_windows(ms.click_display_counts(tb.live_counts(spark, tables_dir), "uid", D.size, D.slide))
 
 
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.user_activity_summary(tb.live(spark, tables_dir))
+    return rp.user_activity_summary(tb.live(spark, tables_dir, fields=("uid", "ts", "ip")))
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    live = tb.live(spark, tables_dir)
+    live = tb.live_for_measures(spark, tables_dir)
     wide = ms.window_measures(live, "uid", D.size, D.slide)
     ctr_rows = ms.ctr(live, "uid", D.size, D.slide)
     gap_rows = wide.where(F.col("avg_gap").isNotNull()).select("uid", F.col("avg_gap").alias("value"))
@@ -89,30 +89,30 @@ def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qu.ingest_lag_report(tb.live(spark, tables_dir))
+    return qu.ingest_lag_report(tb.live(spark, tables_dir, fields=("broker_ts", "ts")))
 
 
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qu.late_events(tb.live(spark, tables_dir), D.max_delay_s, D.size, D.slide)
+    return qu.late_events(tb.live(spark, tables_dir, fields=("broker_ts", "uid", "ts")), D.max_delay_s, D.size, D.slide)
 
 
 # Sketches -------------------------------------------------------------------
 
 
 def approx_distinct_users_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sk.approx_distinct_users_hourly(tb.live(spark, tables_dir))
+    return sk.approx_distinct_users_hourly(tb.live(spark, tables_dir, fields=("uid", "ts")))
 
 
 def approx_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sk.approx_delay_percentiles(ms.click_delays(tb.live(spark, tables_dir), "uid", D.size, D.slide))
+    return sk.approx_delay_percentiles(ms.click_delays(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide))
 
 
 def approx_ctr_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sk.approx_ctr_quantiles(ms.ctr(tb.live(spark, tables_dir), "uid", D.size, D.slide))
+    return sk.approx_ctr_quantiles(ms.ctr(tb.live_counts(spark, tables_dir), "uid", D.size, D.slide))
 
 
 def approx_top_clickers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sk.approx_top_clickers(tb.live(spark, tables_dir))
+    return sk.approx_top_clickers(tb.live(spark, tables_dir, fields=("uid", "ts")))
 
 
 # Learning from the archive --------------------------------------------------
@@ -120,7 +120,7 @@ def approx_top_clickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_ctr_baseline_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = ms.ctr(tb.archive_events(spark, tables_dir), "uid", D.size, D.slide)
-    live = ms.ctr(tb.live(spark, tables_dir), "uid", D.size, D.slide)
+    live = ms.ctr(tb.live_counts(spark, tables_dir), "uid", D.size, D.slide)
     return bl.user_ctr_baseline_outliers(train, live)
 
 
@@ -130,7 +130,7 @@ LEARNED = [("ctr", 0.99, "ctr"), ("avg_gap", 0.01, "avg_gap"), ("click_delay", 0
 
 def learned_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = ms.window_measures(tb.archive_events(spark, tables_dir), "uid", D.size, D.slide)
-    live = ms.window_measures(tb.live(spark, tables_dir), "uid", D.size, D.slide)
+    live = ms.window_measures(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide)
     rows = []
     for detector, q, column in LEARNED:
         values = train.where(F.col(column).isNotNull())
@@ -146,14 +146,14 @@ def learned_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def measure_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clusters(ms.window_measures(tb.live(spark, tables_dir), "uid", D.size, D.slide))
+    return _clusters(ms.window_measures(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide))
 
 
 # Shared IPs -----------------------------------------------------------------
 
 
 def shared_ip_user_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ipg.shared_ip_user_groups(tb.live(spark, tables_dir))
+    return ipg.shared_ip_user_groups(tb.live(spark, tables_dir, fields=("uid", "ip")))
 
 
 def flagged_group_spread(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,9 +31,24 @@ def topic_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_tables(spark, topic_paths(tables_dir))
 
 
-def live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded live events, one per distinct valid record."""
-    return live_events(topic_rows(spark, tables_dir))
+def live(
+    spark: SparkSession,
+    tables_dir: str,
+    fields: tuple[str, ...] | None = None,
+    cluster_by: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Decoded live events, one per distinct valid record (see ``live_events``)."""
+    return live_events(topic_rows(spark, tables_dir), fields, cluster_by)
+
+
+def live_for_measures(spark: SparkSession, tables_dir: str, key: str = "uid") -> DataFrame:
+    """Live events narrowed to what window measures read, clustered for their compaction."""
+    return live(spark, tables_dir, fields=(key, "ts"), cluster_by=(key, "ts"))
+
+
+def live_counts(spark: SparkSession, tables_dir: str, key: str = "uid") -> DataFrame:
+    """Live events narrowed to what window counts read."""
+    return live(spark, tables_dir, fields=(key, "ts"))
 
 
 def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
