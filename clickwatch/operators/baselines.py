@@ -3,11 +3,9 @@
 * Per-user CTR baselines: mean and population standard deviation of a
   user's archive window CTRs; live windows far above the user's own normal
   are flagged.
-* Learned detector thresholds: nearest-rank quantiles of the archive's
-  measure distribution.  The exact ``ceil(q*n)``-th smallest value is found
-  from a table of distinct values with their counts and a running sum over
-  it; duplicates collapse map-side first, so the ordered table holds one row
-  per distinct measure value, not one per window.
+* Learned detector thresholds: exact nearest-rank quantiles of the
+  archive's measure distribution, found without ordering all values in one
+  place (see ``nearest_rank``).
 """
 
 from __future__ import annotations
@@ -33,13 +31,50 @@ def user_ctr_baseline_outliers(
     )
 
 
-def nearest_rank(values: DataFrame, q: float) -> tuple[float | None, int]:
-    """The ``ceil(q*n)``-th smallest ``value`` and ``n``; (None, 0) when empty."""
+def nearest_rank(values: DataFrame, q: float, accuracy: int = 100000) -> tuple[float | None, int]:
+    """The exact ``ceil(q*n)``-th smallest ``value`` and ``n``; (None, 0) when empty.
+
+    Exact selection in two distributed passes.  The first counts the values
+    and brackets the target rank with approximate quantiles, whose rank
+    error is at most ``n / accuracy``.  The second counts the values below
+    the bracket and groups the values inside it by value; only that bracket,
+    a few times ``n / accuracy`` rows at most, reaches the driver, where the
+    running count finds the exact value.  Should the bracket miss the rank,
+    the distinct-value table is scanned in order instead.
+    """
+    values = values.select(F.col("value").cast("double").alias("value")).persist()
+    try:
+        eps = 2.0 / accuracy
+        lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
+        first = values.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("value", [lo_q, hi_q], accuracy).alias("b"),
+        ).first()
+        n = int(first["n"])
+        if n == 0:
+            return None, 0
+        k = max(1, math.ceil(q * n))
+        lo, hi = first["b"]
+        inside = (
+            values.where(F.col("value") <= hi)
+            .groupBy(F.when(F.col("value") >= lo, F.col("value")).alias("v"))
+            .agg(F.count(F.lit(1)).alias("c"))
+            .collect()
+        )
+        below = sum(r["c"] for r in inside if r["v"] is None)
+        seen = below
+        for r in sorted((r for r in inside if r["v"] is not None), key=lambda r: r["v"]):
+            seen += r["c"]
+            if below < k <= seen:
+                return float(r["v"]), n
+        return _nearest_rank_by_scan(values, k), n
+    finally:
+        values.unpersist()
+
+
+def _nearest_rank_by_scan(values: DataFrame, k: int) -> float:
     counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("c"))
-    n = counts.agg(F.sum("c")).first()[0] or 0
-    if n == 0:
-        return None, 0
-    k = max(1, math.ceil(q * n))
-    running = counts.withColumn("cum", F.sum("c").over(Window.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)))
-    row = running.where(F.col("cum") >= k).orderBy("value").select("value").first()
-    return float(row[0]), int(n)
+    running = counts.withColumn(
+        "cum", F.sum("c").over(Window.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return float(running.where(F.col("cum") >= k).orderBy("value").select("value").first()[0])

@@ -52,11 +52,9 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
 def message_quality_report(records: DataFrame) -> DataFrame:
     """Hourly counts per topic: rows read, records, re-reads, valid events and rejects by reason."""
     decoded = decode_records(records)
-    per_record = decoded.groupBy(*COORDINATES).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("broker_ts").alias("broker_ts"),
-        F.first("reason", ignorenulls=False).alias("reason"),
-    )
+    # Copies of a record agree on broker time and reason, so grouping by them
+    # as well keeps one group per record and stays a hash aggregation.
+    per_record = decoded.groupBy(*COORDINATES, "broker_ts", "reason").agg(F.count(F.lit(1)).alias("copies"))
     hour = hour_start(seconds_of(F.col("broker_ts")))
     reason_counts = [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
     out = per_record.groupBy("topic", hour.alias("hour")).agg(

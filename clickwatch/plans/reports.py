@@ -129,19 +129,33 @@ LEARNED = [("ctr", 0.99, "ctr"), ("avg_gap", 0.01, "avg_gap"), ("click_delay", 0
 
 
 def learned_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thresholds from the archive's measure quantiles, and the live windows they flag.
+
+    The archive measures are written once to the shared folder, since both
+    selection passes of every detector read them; the live flags of all
+    detectors are counted in one aggregation.
+    """
     train = ms.window_measures(tb.archive_events(spark, tables_dir), "uid", D.size, D.slide)
-    live = ms.window_measures(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide)
-    rows = []
+    stored = work_dir(spark, "learned-thresholds")
+    train.select("ctr", "avg_gap", "avg_delay").write.parquet(stored)
+    train = spark.read.parquet(stored)
+    found = []
     for detector, q, column in LEARNED:
         values = train.where(F.col(column).isNotNull())
         if detector == "avg_gap":
             values = values.where(F.col(column) > 0)
         t, n = bl.nearest_rank(values.select(F.col(column).alias("value")), q)
-        if t is None:
-            flagged = 0
-        else:
-            flagged = live.where(det.flag(detector, F.col(column), t)).count()
-        rows.append((detector, t, n, flagged))
+        found.append((detector, t, n, column))
+    live = ms.window_measures(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide)
+    counts = live.agg(
+        *[
+            F.count_if(F.coalesce(det.flag(d, F.col(c), t), F.lit(False))).alias(d)
+            for d, t, n, c in found
+            if t is not None
+        ],
+        F.lit(0).alias("__none"),
+    ).first()
+    rows = [(d, t, n, int(counts[d]) if t is not None else 0) for d, t, n, c in found]
     return spark.createDataFrame(rows, "detector string, threshold double, training_windows bigint, live_flagged bigint")
 
 

@@ -1,6 +1,7 @@
 """More jobs against plain-Python versions: rollups, IP keys, settings, baselines, quantiles."""
 
 import math
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
@@ -230,3 +231,25 @@ def test_generic_event_log_counts(spark):
     assert batch.event_log_ctr_anomalies(spark, sf).count() == 72
     per = {r["anomaly"]: r["count"] for r in batch.event_log_wide_detection(spark, sf).groupBy("anomaly").count().collect()}
     assert per == {"ctr": 191, "avg_gap": 35, "gap_variance": 38, "click_delay": 88}
+
+
+def test_fraud_batch_writes_lines_for_its_rows(spark, tables):
+    import glob
+
+    rows = reports.detect_fraud_batch(spark, tables)
+    cols = ["uid", "window_start", "anomaly", "value"]
+    assert Counter(tuple(r) for r in rows.select(*cols).collect()) == Counter(
+        tuple(r) for r in batch.archive_anomalies(spark, tables).select(*cols).collect()
+    )
+    base = os.path.dirname(rows.inputFiles()[0].removeprefix("file:"))
+    lines = spark.read.text(os.path.dirname(base) + "/lines/anomaly=*/bucket=*")
+    assert lines.count() == rows.count()
+    assert glob.glob(os.path.dirname(base) + "/lines/anomaly=ctr/bucket=*")
+
+
+def test_measure_clusters_cover_every_window(spark, tables):
+    out = reports.measure_clusters(spark, tables)
+    n = batch.user_window_measures(spark, tables).count()
+    assert out.count() == n
+    ids = {r["cluster"] for r in out.select("cluster").distinct().collect()}
+    assert ids and all(0 <= i < 6 for i in ids)
