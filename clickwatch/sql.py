@@ -1,18 +1,75 @@
-"""Reference SQL kept beside the jobs it states, as DuckDB text over the named tables."""
+"""Reference SQL kept beside the jobs it states, as DuckDB text over the named tables.
+
+Live-event statements share one decoding prelude (``functions/live_events.sql``)
+that defines the ``live`` events and their ``placed`` sliding windows.
+"""
 
 from __future__ import annotations
 
 from importlib import resources
 
-# Job name -> (package, file) of its reference SQL.
-REFERENCE_SQL = {
+# Job name -> (package, file) of a self-contained statement.
+STANDALONE_SQL = {
     "event_log_ctr_anomalies": ("clickwatch.sources", "event_log_ctr_anomalies.sql"),
     "dedup_archive_events": ("clickwatch.sources", "archive_copies.sql"),
     "archive_quality_report": ("clickwatch.sources", "archive_quality.sql"),
     "duplicate_messages": ("clickwatch.operators", "reread_records.sql"),
 }
 
+# Job name -> (package, file) of a statement over the live-event prelude.
+LIVE_SQL = {
+    "decode_messages": ("clickwatch.operators", "decoded_events.sql"),
+    "click_display_counts": ("clickwatch.operators", "window_counts.sql"),
+    "ctr": ("clickwatch.operators", "click_through_rate.sql"),
+    "user_window_measures": ("clickwatch.operators", "window_measures.sql"),
+}
+
 
-def reference_sql(name: str) -> str:
-    package, filename = REFERENCE_SQL[name]
+def _read(package: str, filename: str) -> str:
     return resources.files(package).joinpath(filename).read_text()
+
+
+def _statement(package: str, filename: str) -> str:
+    """A statement's text without its comment lines."""
+    text = _read(package, filename)
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+
+
+def reference_sql(name: str) -> str:
+    """Self-contained DuckDB SQL that states the result of job ``name``.
+
+    A statement over live events either is a final SELECT, or starts with
+    ``,`` and adds its own CTEs to the prelude's list before its SELECT.
+    """
+    if name in STANDALONE_SQL:
+        return _read(*STANDALONE_SQL[name])
+    prelude = _read("clickwatch.functions", "live_events.sql")
+    if name in LIVE_SQL:
+        return prelude + _statement(*LIVE_SQL[name])
+    if name == "detect_anomalies":
+        return _over_measures(prelude, _statement("clickwatch.operators", "default_anomalies.sql"))
+    if name in MEASURE_ROWS:
+        column, condition = MEASURE_ROWS[name]
+        where = f"{column} IS NOT NULL" + (f" AND {condition.format(v=column)}" if condition else "")
+        select = f"SELECT uid, window_start, window_end, {column} AS value FROM measures WHERE {where}"
+        return _over_measures(prelude, select)
+    raise KeyError(name)
+
+
+# Job name -> (measure column, flag condition on it or None) for one-measure jobs.
+MEASURE_ROWS = {
+    "avg_click_gap": ("avg_gap", None),
+    "click_gap_variance": ("gap_variance", None),
+    "avg_click_delay": ("avg_delay", None),
+    "ctr_anomalies": ("ctr", "{v} > 0.3"),
+    "click_gap_anomalies": ("avg_gap", "{v} > 0 AND {v} < 1.5"),
+    "click_delay_anomalies": ("avg_delay", "{v} < 2"),
+    "gap_variance_anomalies": ("gap_variance", "{v} >= 0 AND {v} < 1"),
+}
+
+
+def _over_measures(prelude: str, select: str) -> str:
+    """``select`` over a ``measures`` CTE holding the window measures statement."""
+    measures = _statement(*LIVE_SQL["user_window_measures"])
+    cut = measures.rindex("\nSELECT ")
+    return prelude + measures[:cut] + ",\nmeasures AS (" + measures[cut + 1 :] + ")\n" + select
