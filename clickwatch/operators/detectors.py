@@ -89,7 +89,7 @@ def detect(
     profile: Profile = DEFAULT_PROFILE,
     detectors: tuple[str, ...] | None = None,
     key: str = "uid",
-    mode: str = "reference",
+    mode: str = "original",
     window_time: str | None = None,
 ) -> DataFrame:
     """Run detectors over events: one row per (anomaly, key, window) with the measure value."""

@@ -3,11 +3,11 @@
 For one key (a user, or an IP) and one window, let the click times sorted
 with repeats be ``c1..cn`` and the display times ``d1..dm``.
 
-Measures, in the original job's ("reference") form and as its documentation
-describes them ("documented"):
+Measures come in two modes: ``original``, as the original click-fraud job
+computes them, and ``documented``, as that job's documentation describes them:
 
 =================  ==========================================  =========================================
-measure            reference                                   documented
+measure            original                                    documented
 =================  ==========================================  =========================================
 ctr                n / m, no row when m = 0                    same
 click gaps         the n-1 gaps plus a trailing 0              the n-1 gaps
@@ -101,7 +101,7 @@ def second_profile(seconds: DataFrame, key: str = "uid") -> DataFrame:
     )
 
 
-def _reference_delay() -> Column:
+def _original_delay() -> Column:
     """Delay of the clicks at this second by the original job's matching rule."""
     matched = (
         (F.col("n_click") > 0)
@@ -126,7 +126,7 @@ def _gap_variance(n: Column, q: Column, s: Column) -> Column:
 def window_stats(seconds: DataFrame, key: str = "uid") -> DataFrame:
     """Sums per (key, window) from which every measure follows."""
     prof = second_profile(seconds, key)
-    ref_delay = _reference_delay()
+    ref_delay = _original_delay()
     doc_delay = _documented_delay()
     click_ts = F.when(F.col("n_click") > 0, F.col("ts"))
     sq_gap = F.when(F.col("n_click") > 0, (F.col("ts") - F.col("prev_click")) * (F.col("ts") - F.col("prev_click")))
@@ -143,14 +143,14 @@ def window_stats(seconds: DataFrame, key: str = "uid") -> DataFrame:
     )
 
 
-def measures_from_stats(stats: DataFrame, key: str = "uid", mode: str = "reference") -> DataFrame:
+def measures_from_stats(stats: DataFrame, key: str = "uid", mode: str = "original") -> DataFrame:
     """Turn window sums into measures; nulls mark windows where a measure has no value."""
     n = F.col("clicks")
     m = F.col("displays")
     span = F.col("last_click") - F.col("first_click")
     q = F.col("sq_gap_sum")
     ctr = F.when(m > 0, n.cast("double") / m.cast("double"))
-    if mode == "reference":
+    if mode == "original":
         avg_gap = F.when(n > 0, span.cast("double") / n.cast("double"))
         variance = F.when(n == 1, F.lit(-1.0)).when(n >= 2, _gap_variance(n, q, span))
         d_sum, d_cnt = F.col("delay_sum"), F.col("delay_count")
@@ -159,7 +159,7 @@ def measures_from_stats(stats: DataFrame, key: str = "uid", mode: str = "referen
         variance = F.when((n == 1) | (n == 2), F.lit(-1.0)).when(n >= 3, _gap_variance(n - 1, q, span))
         d_sum, d_cnt = F.col("doc_delay_sum"), F.col("doc_delay_count")
     else:
-        raise ValueError(f"unknown mode {mode!r}; use 'reference' or 'documented'")
+        raise ValueError(f"unknown mode {mode!r}; use 'original' or 'documented'")
     avg_delay = F.when(d_cnt > 0, d_sum.cast("double") / d_cnt.cast("double"))
     return stats.select(
         key,
@@ -179,7 +179,7 @@ def window_measures(
     key: str = "uid",
     size: int = 1800,
     slide: int = 300,
-    mode: str = "reference",
+    mode: str = "original",
     window_time: str | None = None,
 ) -> DataFrame:
     """One wide row per (key, window) with counts and all four measures."""
@@ -215,7 +215,7 @@ def measure(
     key: str = "uid",
     size: int = 1800,
     slide: int = 300,
-    mode: str = "reference",
+    mode: str = "original",
     window_time: str | None = None,
 ) -> DataFrame:
     """One measure as ``(key, window_start, window_end, value)``, rows where it is defined."""
@@ -226,11 +226,11 @@ def measure(
 
 
 def click_gaps(
-    events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, mode: str = "reference"
+    events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, mode: str = "original"
 ) -> DataFrame:
     """Seconds from each click to the next click of the same key in the window.
 
-    Repeated clicks in one second give gaps of 0 between them.  In reference
+    Repeated clicks in one second give gaps of 0 between them.  In original
     mode the last click gets a trailing 0; in documented mode it gets no row.
     """
     prof = second_profile(window_seconds(events, key, size, slide), key)
@@ -238,7 +238,7 @@ def click_gaps(
     nxt = F.col("next_click")
     last_row = F.coalesce(nxt - F.col("ts"), F.lit(0).cast("long"))
     repeats = F.col("n_click") - 1
-    if mode == "reference":
+    if mode == "original":
         gaps = F.concat(F.array_repeat(F.lit(0).cast("long"), repeats.cast("int")), F.array(last_row))
     else:
         tail = F.when(nxt.isNotNull(), F.array(nxt - F.col("ts"))).otherwise(F.array().cast("array<bigint>"))
@@ -249,11 +249,11 @@ def click_gaps(
 
 
 def click_delays(
-    events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, mode: str = "reference"
+    events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, mode: str = "original"
 ) -> DataFrame:
     """One row per click that has a delay, with that delay in seconds."""
     prof = second_profile(window_seconds(events, key, size, slide), key)
-    delay = _reference_delay() if mode == "reference" else _documented_delay()
+    delay = _original_delay() if mode == "original" else _documented_delay()
     with_delay = prof.withColumn("delay_s", delay).where(F.col("delay_s").isNotNull())
     return with_delay.select(
         key,

@@ -82,7 +82,7 @@ def event_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.click_gaps(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide, "reference")
+    return ms.click_gaps(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide, "original")
 
 
 def click_gaps_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,14 +90,14 @@ def click_gaps_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.click_delays(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide, "reference")
+    return ms.click_delays(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide, "original")
 
 
 def click_delays_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ms.click_delays(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide, "documented")
 
 
-def _measure(spark, tables_dir, name, mode="reference"):
+def _measure(spark, tables_dir, name, mode="original"):
     return ms.measure(tb.live_for_measures(spark, tables_dir), name, "uid", D.size, D.slide, mode)
 
 

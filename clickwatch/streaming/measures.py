@@ -7,10 +7,10 @@ window closes.  Keeping coordinates in the set drops re-read copies of a
 record exactly, inside the window state that is evicted anyway when the
 watermark passes the window end; no separate de-duplication state is needed.
 
-Within one second, clicks sort before displays, so the reference delay rule
+Within one second, clicks sort before displays, so the original delay rule
 (a display in the same second as the click is skipped) falls out of the
 fold order.  The formulas match ``clickwatch.operators.measures`` in
-reference mode.
+original mode.
 """
 
 from __future__ import annotations

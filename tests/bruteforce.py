@@ -94,15 +94,15 @@ def group_windows(events, key="uid", size=1800, slide=300, time_of=None):
     return groups
 
 
-def gaps(c, mode="reference"):
+def gaps(c, mode="original"):
     g = [c[i + 1] - c[i] for i in range(len(c) - 1)]
-    return g + [0] if (mode == "reference" and c) else g
+    return g + [0] if (mode == "original" and c) else g
 
 
-def delays(c, d, mode="reference"):
+def delays(c, d, mode="original"):
     out = []
     for x in c:
-        if mode == "reference":
+        if mode == "original":
             if len(d) < 2 or x > d[-1]:
                 continue
             before = [y for y in d if y < x]
@@ -114,7 +114,7 @@ def delays(c, d, mode="reference"):
     return out
 
 
-def measures(c, d, mode="reference"):
+def measures(c, d, mode="original"):
     n, m = len(c), len(d)
     res = {"clicks": n, "displays": m}
     res["ctr"] = n / m if m else None
@@ -123,7 +123,7 @@ def measures(c, d, mode="reference"):
     else:
         s = c[-1] - c[0]
         q = sum((c[i + 1] - c[i]) ** 2 for i in range(n - 1))
-        if mode == "reference":
+        if mode == "original":
             res["avg_gap"] = s / n
             res["gap_variance"] = -1.0 if n == 1 else (n * q - s * s) / (n * n)
         else:
@@ -135,7 +135,7 @@ def measures(c, d, mode="reference"):
     return res
 
 
-def detect(groups, mode="reference", thresholds=(0.3, 1.5, 2.0, 1.0), detectors=("ctr", "avg_gap", "click_delay")):
+def detect(groups, mode="original", thresholds=(0.3, 1.5, 2.0, 1.0), detectors=("ctr", "avg_gap", "click_delay")):
     t_ctr, t_gap, t_delay, t_var = thresholds
     out = []
     for (k, s), (c, d) in groups.items():

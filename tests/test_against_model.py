@@ -80,7 +80,7 @@ def test_counts_and_ctr(spark, tables, model_events):
     assert ctr == {k: len(c) / len(d) for k, (c, d) in groups.items() if d}
 
 
-@pytest.mark.parametrize("mode", ["reference", "documented"])
+@pytest.mark.parametrize("mode", ["original", "documented"])
 def test_window_measures(spark, tables, model_events, mode):
     groups = bf.group_windows(model_events)
     live = tb.live(spark, tables)
@@ -93,7 +93,7 @@ def test_window_measures(spark, tables, model_events, mode):
             assert _approx_equal(r[k], want[k]), (r["uid"], r["ws"], k, r[k], want[k])
 
 
-@pytest.mark.parametrize("mode", ["reference", "documented"])
+@pytest.mark.parametrize("mode", ["original", "documented"])
 def test_click_gaps_and_delays(spark, tables, model_events, mode):
     groups = bf.group_windows(model_events)
     live = tb.live(spark, tables)
@@ -102,10 +102,8 @@ def test_click_gaps_and_delays(spark, tables, model_events, mode):
         g = bf.gaps(c, mode)
         for i, gap in enumerate(g):
             want_gaps[(uid, s, c[i], gap)] += 1
-        for x in c:
-            pass
         dl = bf.delays(c, d, mode)
-        kept = [x for x in c if (mode == "reference" and len(d) >= 2 and x <= d[-1])
+        kept = [x for x in c if (mode == "original" and len(d) >= 2 and x <= d[-1])
                 or (mode == "documented" and any(y <= x for y in d))]
         for x, delay in zip(kept, dl):
             want_delays[(uid, s, x, delay)] += 1
@@ -123,7 +121,7 @@ def test_click_gaps_and_delays(spark, tables, model_events, mode):
 
 @pytest.mark.parametrize(
     "detectors,mode",
-    [(("ctr", "avg_gap", "click_delay"), "reference"), (("ctr", "avg_gap", "click_delay", "gap_variance"), "documented")],
+    [(("ctr", "avg_gap", "click_delay"), "original"), (("ctr", "avg_gap", "click_delay", "gap_variance"), "documented")],
 )
 def test_detectors(spark, tables, model_events, detectors, mode):
     from clickwatch.config import DEFAULT_PROFILE
