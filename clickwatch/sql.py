@@ -22,6 +22,9 @@ LIVE_SQL = {
     "click_display_counts": ("clickwatch.operators", "window_counts.sql"),
     "ctr": ("clickwatch.operators", "click_through_rate.sql"),
     "user_window_measures": ("clickwatch.operators", "window_measures.sql"),
+    "click_gaps": ("clickwatch.operators", "click_gap_rows.sql"),
+    "click_delays": ("clickwatch.operators", "click_delay_rows.sql"),
+    "tumbling_windows": ("clickwatch.operators", "tumbling_counts.sql"),
 }
 
 
@@ -48,6 +51,8 @@ def reference_sql(name: str) -> str:
         return prelude + _statement(*LIVE_SQL[name])
     if name == "detect_anomalies":
         return _over_measures(prelude, _statement("clickwatch.operators", "default_anomalies.sql"))
+    if name == "detect_fraud_with_variance":
+        return _over_measures(prelude, _statement("clickwatch.operators", "all_anomalies.sql"))
     if name in MEASURE_ROWS:
         column, condition = MEASURE_ROWS[name]
         where = f"{column} IS NOT NULL" + (f" AND {condition.format(v=column)}" if condition else "")
