@@ -22,11 +22,16 @@ from clickwatch.functions.decode import with_decoded
 from clickwatch.functions.timecols import minute_start, seconds_of, utc_date
 from clickwatch.operators.detectors import MEASURE_OF, explode_flags, flag, threshold_of
 from clickwatch.operators.events import is_click
-from clickwatch.sources.anomaly_lines import anomaly_lines, read_line_folders
+from clickwatch.operators.measures import measures_from_stats, window_stats
+from clickwatch.sources.anomaly_lines import anomaly_lines
 from clickwatch.sources.topics import COORDINATES, topic_file_stream
-from clickwatch.streaming.measures import stream_window_measures
+from clickwatch.streaming.measures import stream_second_counts
 
-LINE_SCHEMA = "value string, anomaly string, bucket string"
+LINE_SCHEMA = "value string, anomaly string, bucket string, batch bigint"
+MEASURE_SCHEMA = (
+    "uid string, window_start timestamp, window_end timestamp, clicks bigint, displays bigint, "
+    "ctr double, avg_gap double, gap_variance double, avg_delay double"
+)
 
 
 def decoded_stream(records: DataFrame) -> DataFrame:
@@ -51,36 +56,74 @@ def _run(writer, checkpoint: str):
     return query
 
 
-def stream_anomalies(events: DataFrame, profile: Profile = DEFAULT_PROFILE, detectors=None) -> DataFrame:
+def closed_seconds(records: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per (user, window, second) counts, appended when each window closes."""
+    return stream_second_counts(decoded_stream(records), "uid", profile.size, profile.slide, profile.max_delay_s)
+
+
+def measures_of_batch(seconds: DataFrame) -> DataFrame:
+    """Measures of the windows whose seconds arrived in one micro-batch (batch code, bounded groups)."""
+    return measures_from_stats(window_stats(seconds, "uid"), "uid", "original")
+
+
+def anomalies_of_batch(seconds: DataFrame, profile: Profile = DEFAULT_PROFILE, detectors=None) -> DataFrame:
     detectors = detectors or profile.detectors
-    wide = stream_window_measures(events, "uid", profile.size, profile.slide, profile.max_delay_s)
+    wide = measures_of_batch(seconds)
     rules = [(d, F.col(MEASURE_OF[d]), flag(d, F.col(MEASURE_OF[d]), threshold_of(d, profile))) for d in detectors]
     return explode_flags(wide, "uid", rules)
 
 
+def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch into its own ``batch=<id>`` partitions.
+
+    Dynamic partition overwrite makes a replayed batch replace exactly what
+    its first attempt wrote, so output is exactly once across restarts, and
+    a failed attempt leaves only hidden staging files.
+    """
+    (
+        df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, "batch")
+        .format(fmt)
+        .save(path)
+    )
+
+
 def run_measures(records: DataFrame, out: str, checkpoint: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """All four measures per user and window, appended once per closed window."""
+    """All four measures per user and window, written once per closed window."""
     spark = records.sparkSession
-    wide = stream_window_measures(decoded_stream(records), "uid", profile.size, profile.slide, profile.max_delay_s)
-    _run(wide.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
-    return spark.read.parquet(out)
+
+    def emit(seconds: DataFrame, batch_id: int) -> None:
+        _write_batch(measures_of_batch(seconds), out, batch_id, "parquet")
+
+    _run(closed_seconds(records, profile).writeStream.foreachBatch(emit), checkpoint)
+    if not os.path.isdir(out):
+        return spark.createDataFrame([], MEASURE_SCHEMA)
+    return spark.read.parquet(out).drop("batch")
 
 
 def run_fraud_lines(
     records: DataFrame, out: str, checkpoint: str, profile: Profile = DEFAULT_PROFILE, detectors=None
 ) -> DataFrame:
-    """The end-to-end job: anomaly text lines per detector and hour bucket, append-only."""
-    spark = records.sparkSession
-    anomalies = stream_anomalies(decoded_stream(records), profile, detectors)
-    lines = anomaly_lines(anomalies).select(F.col("line").alias("value"), "anomaly", "bucket")
-    writer = lines.writeStream.format("text").outputMode("append").partitionBy("anomaly", "bucket").option("path", out)
-    _run(writer, checkpoint)
-    return read_committed_lines(spark, out)
+    """The end-to-end job: anomaly text lines in one folder per detector and hour bucket."""
+    _run(fraud_lines_writer(records, out, profile, detectors), checkpoint)
+    return read_committed_lines(records.sparkSession, out)
+
+
+def fraud_lines_writer(records: DataFrame, out: str, profile: Profile = DEFAULT_PROFILE, detectors=None):
+    """The stream writer of the end-to-end job; the caller sets checkpoint and trigger."""
+
+    def emit(seconds: DataFrame, batch_id: int) -> None:
+        lines = anomaly_lines(anomalies_of_batch(seconds, profile, detectors))
+        _write_batch(lines.select(F.col("line").alias("value"), "anomaly", "bucket"), out, batch_id, "text", ("anomaly", "bucket"))
+
+    return closed_seconds(records, profile).writeStream.foreachBatch(emit)
 
 
 def read_committed_lines(spark: SparkSession, out: str) -> DataFrame:
-    """Lines a streaming sink committed (its log hides files of unfinished batches)."""
-    if not os.path.exists(os.path.join(out, "_spark_metadata")):
+    """Lines of committed micro-batches (staging files of unfinished ones are hidden)."""
+    if not os.path.isdir(out):
         return spark.createDataFrame([], "anomaly string, bucket string, line string")
     raw = spark.read.schema(LINE_SCHEMA).text(out)
     return raw.select("anomaly", "bucket", F.col("value").alias("line"))
@@ -92,29 +135,30 @@ def run_alerts(records: DataFrame, out: str, checkpoint: str, profile: Profile =
     Windows close in order of their end, so the earliest flagged window of a
     day arrives in the first micro-batch that flags that (user, detector,
     day).  Each micro-batch keeps, per key, its earliest window and drops keys
-    already alerted; it writes to a folder named by its batch id, so a
-    replayed batch overwrites its own output instead of adding to it.
+    already alerted by earlier batches; it writes to its own batch partition,
+    so a replayed batch replaces its own output instead of adding to it.
     """
     spark = records.sparkSession
-    anomalies = stream_anomalies(decoded_stream(records), profile)
     alerts_dir = os.path.join(out, "alerts")
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
+    def emit(seconds: DataFrame, batch_id: int) -> None:
+        batch = anomalies_of_batch(seconds, profile)
         day = utc_date(seconds_of(F.col("window_end")))
         first = batch.groupBy("uid", "anomaly", day.alias("day")).agg(
             F.min("window_start").alias("window_start"),
             F.min_by("value", "window_start").alias("value"),
         )
-        done = [
+        earlier = [
             os.path.join(alerts_dir, name)
-            for name in sorted(os.listdir(alerts_dir)) if name.startswith("batch=") and name != f"batch={batch_id}"
+            for name in sorted(os.listdir(alerts_dir))
+            if name.startswith("batch=") and int(name.split("=")[1]) < batch_id
         ] if os.path.isdir(alerts_dir) else []
-        if done:
-            seen = batch.sparkSession.read.parquet(*done).select("uid", "anomaly", "day")
+        if earlier:
+            seen = spark.read.parquet(*earlier).select("uid", "anomaly", "day")
             first = first.join(seen, ["uid", "anomaly", "day"], "left_anti")
-        first.write.mode("overwrite").parquet(os.path.join(alerts_dir, f"batch={batch_id}"))
+        _write_batch(first, alerts_dir, batch_id, "parquet")
 
-    _run(anomalies.writeStream.foreachBatch(emit), checkpoint)
+    _run(closed_seconds(records, profile).writeStream.foreachBatch(emit), checkpoint)
     if not os.path.isdir(alerts_dir):
         return spark.createDataFrame([], "uid string, anomaly string, day date, window_start timestamp, value double")
     return spark.read.parquet(alerts_dir).select("uid", "anomaly", "day", "window_start", "value")

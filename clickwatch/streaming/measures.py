@@ -1,16 +1,17 @@
-"""Window measures on a stream, in one stateful aggregation.
-
-Window functions (``lag``/``lead``) are not available on streams, so each
-(key, window) keeps the set of its distinct records - time, kind and record
-coordinates - and the measures are folded from the sorted set when the
-window closes.  Keeping coordinates in the set drops re-read copies of a
-record exactly, inside the window state that is evicted anyway when the
-watermark passes the window end; no separate de-duplication state is needed.
-
-Within one second, clicks sort before displays, so the original delay rule
-(a display in the same second as the click is skipped) falls out of the
-fold order.  The formulas match ``clickwatch.operators.measures`` in
-original mode.
+"""Window measures on a stream.
+
+The stateful step is keyed by (window, key, second) and keeps the distinct
+records of that one second - kind and a hash of the record coordinates - so
+re-read copies drop out.  When the watermark passes a window's end, every
+second of that window is emitted in the same micro-batch as one row with its
+click and display counts; ``clickwatch.operators.measures`` then computes
+the measures from those rows exactly as in batch.  A busy user is spread
+over up to one state key per second of each window instead of one key per
+window, and the state goes away with the window.
+
+``measures_from_points`` is the single-step alternative that folds the
+measures from a per-window set of records with higher-order functions; it
+states the same formulas in array form.
 """
 
 from __future__ import annotations
@@ -107,8 +108,36 @@ def measures_from_points(points: DataFrame, key: str) -> DataFrame:
     )
 
 
+def stream_second_counts(
+    events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, max_delay_s: int = 5
+) -> DataFrame:
+    """Per (key, window, second) click and display counts of distinct records.
+
+    Rows of a window are appended once, when the watermark passes its end;
+    an event arriving later is left out of the windows already closed only.
+    """
+    shifted = watermarked(events, max_delay_s, slide)
+    # A record is kept as its kind and a 64-bit hash of its coordinates:
+    # copies hash alike, and two distinct records of one user, window and
+    # second collide with probability about k^2 / 2^64.
+    record = F.struct(F.col("is_click"), F.xxhash64(*[F.col(c) for c in COORDINATES]).alias("id"))
+    w = F.window(F.col(SHIFTED_TIME), f"{size} seconds", f"{slide} seconds")
+    grouped = shifted.where(F.col(key).isNotNull()).groupBy(w.alias("w"), F.col(key), F.col("ts")).agg(
+        F.collect_set(record).alias("records")
+    )
+    clicks = F.size(F.filter("records", lambda r: r["is_click"])).cast("long")
+    return grouped.select(
+        key,
+        _unshift(F.col("w.start"), slide).alias("window_start"),
+        _unshift(F.col("w.end"), slide).alias("window_end"),
+        "ts",
+        clicks.alias("n_click"),
+        (F.size("records").cast("long") - clicks).alias("n_display"),
+    )
+
+
 def stream_window_measures(
     events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, max_delay_s: int = 5
 ) -> DataFrame:
-    """Wide measure rows, emitted once per window when the watermark passes its end."""
+    """Wide measure rows in one stateful step holding each window's records (array form)."""
     return measures_from_points(window_points(watermarked(events, max_delay_s, slide), key, size, slide), key)
