@@ -30,7 +30,7 @@ def anomaly_lines(anomalies: DataFrame, key: str = "uid") -> DataFrame:
 
 def write_anomaly_lines(anomalies: DataFrame, path: str, key: str = "uid", mode: str = "errorifexists") -> None:
     """Write the lines as text, partitioned by detector and hour bucket."""
-    lines = anomaly_lines(anomalies, key)
+    lines = anomaly_lines(anomalies, key).repartition("anomaly", "bucket")
     lines.write.mode(mode).partitionBy("anomaly", "bucket").text(path)
 
 

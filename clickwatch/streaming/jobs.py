@@ -116,7 +116,9 @@ def fraud_lines_writer(records: DataFrame, out: str, profile: Profile = DEFAULT_
 
     def emit(seconds: DataFrame, batch_id: int) -> None:
         lines = anomaly_lines(anomalies_of_batch(seconds, profile, detectors))
-        _write_batch(lines.select(F.col("line").alias("value"), "anomaly", "bucket"), out, batch_id, "text", ("anomaly", "bucket"))
+        # One file per detector and hour folder and batch, not one per task.
+        lines = lines.select(F.col("line").alias("value"), "anomaly", "bucket").repartition("anomaly", "bucket")
+        _write_batch(lines, out, batch_id, "text", ("anomaly", "bucket"))
 
     return closed_seconds(records, profile).writeStream.foreachBatch(emit)
 
