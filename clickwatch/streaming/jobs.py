@@ -25,6 +25,7 @@ from clickwatch.operators.events import is_click
 from clickwatch.operators.measures import measures_from_stats, window_stats
 from clickwatch.sources.anomaly_lines import anomaly_lines
 from clickwatch.sources.topics import COORDINATES, topic_file_stream
+from clickwatch.storage import exists
 from clickwatch.streaming.measures import stream_second_counts
 
 LINE_SCHEMA = "value string, anomaly string, bucket string, batch bigint"
@@ -32,6 +33,18 @@ MEASURE_SCHEMA = (
     "uid string, window_start timestamp, window_end timestamp, clicks bigint, displays bigint, "
     "ctr double, avg_gap double, gap_variance double, avg_delay double"
 )
+ALERT_SCHEMA = "uid string, anomaly string, day date, window_start timestamp, value double"
+DROP_SCHEMA = (
+    "topic string, kafka_partition int, kafka_offset bigint, uid string, ts bigint, watermark bigint, "
+    "closed_windows int, batch_id bigint"
+)
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a per-batch output table (empty when nothing was written yet)."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema + ", batch bigint")
+    return spark.read.schema(schema + ", batch bigint").parquet(path)
 
 
 def decoded_stream(records: DataFrame) -> DataFrame:
@@ -98,9 +111,7 @@ def run_measures(records: DataFrame, out: str, checkpoint: str, profile: Profile
         _write_batch(measures_of_batch(seconds), out, batch_id, "parquet")
 
     _run(closed_seconds(records, profile).writeStream.foreachBatch(emit), checkpoint)
-    if not os.path.isdir(out):
-        return spark.createDataFrame([], MEASURE_SCHEMA)
-    return spark.read.parquet(out).drop("batch")
+    return _read_batches(spark, out, MEASURE_SCHEMA).drop("batch")
 
 
 def run_fraud_lines(
@@ -125,7 +136,7 @@ def fraud_lines_writer(records: DataFrame, out: str, profile: Profile = DEFAULT_
 
 def read_committed_lines(spark: SparkSession, out: str) -> DataFrame:
     """Lines of committed micro-batches (staging files of unfinished ones are hidden)."""
-    if not os.path.isdir(out):
+    if not exists(spark, out):
         return spark.createDataFrame([], "anomaly string, bucket string, line string")
     raw = spark.read.schema(LINE_SCHEMA).text(out)
     return raw.select("anomaly", "bucket", F.col("value").alias("line"))
@@ -150,20 +161,12 @@ def run_alerts(records: DataFrame, out: str, checkpoint: str, profile: Profile =
             F.min("window_start").alias("window_start"),
             F.min_by("value", "window_start").alias("value"),
         )
-        earlier = [
-            os.path.join(alerts_dir, name)
-            for name in sorted(os.listdir(alerts_dir))
-            if name.startswith("batch=") and int(name.split("=")[1]) < batch_id
-        ] if os.path.isdir(alerts_dir) else []
-        if earlier:
-            seen = spark.read.parquet(*earlier).select("uid", "anomaly", "day")
-            first = first.join(seen, ["uid", "anomaly", "day"], "left_anti")
+        seen = _read_batches(spark, alerts_dir, ALERT_SCHEMA).where(F.col("batch") < batch_id)
+        first = first.join(seen.select("uid", "anomaly", "day"), ["uid", "anomaly", "day"], "left_anti")
         _write_batch(first, alerts_dir, batch_id, "parquet")
 
     _run(closed_seconds(records, profile).writeStream.foreachBatch(emit), checkpoint)
-    if not os.path.isdir(alerts_dir):
-        return spark.createDataFrame([], "uid string, anomaly string, day date, window_start timestamp, value double")
-    return spark.read.parquet(alerts_dir).select("uid", "anomaly", "day", "window_start", "value")
+    return _read_batches(spark, alerts_dir, ALERT_SCHEMA).drop("batch")
 
 
 def run_record_dedup(records: DataFrame, out: str, checkpoint: str, reread_horizon: str = "24 hours") -> DataFrame:
@@ -202,12 +205,16 @@ def run_replay(records: DataFrame, out: str, checkpoint: str, reread_horizon: st
             is_click(F.col("event_type")).alias("is_click"),
         )
         bad = batch.where(F.col("reason").isNotNull()).select(*COORDINATES, "broker_ts", "value", "reason")
-        good.write.mode("overwrite").parquet(os.path.join(out, "events", f"batch={batch_id}"))
-        bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"batch={batch_id}"))
+        _write_batch(good, os.path.join(out, "events"), batch_id, "parquet")
+        _write_batch(bad, os.path.join(out, "quarantine"), batch_id, "parquet")
         batch.unpersist()
 
     _run(decoded.writeStream.foreachBatch(emit), checkpoint)
-    return spark.read.parquet(os.path.join(out, "events")).drop("batch")
+    schema = (
+        "topic string, kafka_partition int, kafka_offset bigint, uid string, event_type string, ts bigint, "
+        "event_time timestamp, ip string, impression_id string, is_click boolean"
+    )
+    return _read_batches(spark, os.path.join(out, "events"), schema).drop("batch")
 
 
 def run_ingest_rates(records: DataFrame, out: str, checkpoint: str, reread_horizon: str = "24 hours") -> DataFrame:
@@ -316,38 +323,30 @@ def run_late_drops(records: DataFrame, out: str, checkpoint: str, profile: Profi
     spark = records.sparkSession
     events = decoded_stream(records)
     state_dir = os.path.join(out, "max_event_time")
+    dropped_dir = os.path.join(out, "dropped")
     size, slide, bound = profile.size, profile.slide, profile.max_delay_s
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        earlier = []
-        if os.path.isdir(state_dir):
-            for name in os.listdir(state_dir):
-                if name.startswith("batch=") and int(name.split("=")[1]) < batch_id:
-                    earlier.append(os.path.join(state_dir, name))
-        prior = spark.read.parquet(*earlier).agg(F.max("max_ts")).first()[0] if earlier else None
-        batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(
-            os.path.join(state_dir, f"batch={batch_id}")
-        )
-        if prior is None:
-            return
-        watermark = prior - bound
-        first_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide))
-        starts = F.transform(F.sequence(F.lit(0), F.lit(-(-size // slide) - 1)), lambda k: first_start - k * slide)
-        closed = F.size(F.filter(starts, lambda s: s + size <= F.lit(watermark))).cast("int")
-        dropped = batch.select(
-            *COORDINATES, "uid", "ts", F.lit(watermark).alias("watermark"), closed.alias("closed_windows"),
-            F.lit(batch_id).alias("batch_id"),
-        ).where(F.col("closed_windows") > 0)
-        dropped.write.mode("overwrite").parquet(os.path.join(out, "dropped", f"batch={batch_id}"))
+        batch.persist()
+        earlier = _read_batches(spark, state_dir, "max_ts bigint").where(F.col("batch") < batch_id)
+        prior = earlier.agg(F.max("max_ts")).first()[0]
+        _write_batch(batch.agg(F.max("ts").alias("max_ts")), state_dir, batch_id, "parquet")
+        if prior is not None:
+            watermark = prior - bound
+            first_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide))
+            starts = F.transform(
+                F.sequence(F.lit(0), F.lit(-(-size // slide) - 1)), lambda k: first_start - k * slide
+            )
+            closed = F.size(F.filter(starts, lambda s: s + size <= F.lit(watermark))).cast("int")
+            dropped = batch.select(
+                *COORDINATES, "uid", "ts", F.lit(watermark).alias("watermark"), closed.alias("closed_windows"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            ).where(F.col("closed_windows") > 0)
+            _write_batch(dropped, dropped_dir, batch_id, "parquet")
+        batch.unpersist()
 
     _run(events.writeStream.foreachBatch(emit), checkpoint)
-    path = os.path.join(out, "dropped")
-    if not os.path.isdir(path):
-        return spark.createDataFrame(
-            [], "topic string, kafka_partition int, kafka_offset bigint, uid string, ts bigint, watermark bigint, "
-            "closed_windows int, batch_id bigint",
-        )
-    return spark.read.parquet(path).drop("batch")
+    return _read_batches(spark, dropped_dir, DROP_SCHEMA).drop("batch")
 
 
 def late_drop_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
