@@ -15,7 +15,6 @@ Three ways in, all giving the same columns:
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -88,7 +87,8 @@ def _globs(paths: Iterable[str]) -> list[str]:
     """
     by_dir: dict[str, list[str]] = defaultdict(list)
     for p in paths:
-        by_dir[os.path.dirname(os.path.abspath(p))].append(os.path.basename(p))
+        head, _, name = p.rstrip("/").rpartition("/")
+        by_dir[head].append(name)
     return [f"{d}/{{{','.join(sorted(names))}}}" for d, names in sorted(by_dir.items())]
 
 
@@ -102,9 +102,11 @@ def topic_file_stream(
     Each micro-batch is spread round-robin over the cluster's default
     parallelism before decoding, since a few landed files give a few splits.
     """
+    from clickwatch.storage import is_dir
+
     paths = list(paths)
-    file_paths = [p for p in paths if not os.path.isdir(p)]
-    dir_paths = [p for p in paths if os.path.isdir(p)]
+    dir_paths = [p for p in paths if is_dir(spark, p)]
+    file_paths = [p for p in paths if p not in dir_paths]
     sources = _globs(file_paths) + dir_paths
     frames = []
     for src in sources:
