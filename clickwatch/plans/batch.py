@@ -10,14 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwatch.config import DEFAULT_PROFILE, WIDE_PROFILE
+import logging
+
+from clickwatch.config import DEFAULT_PROFILE, WIDE_PROFILE, work_dir
 from clickwatch.operators import detectors as det
 from clickwatch.operators import events as ev
 from clickwatch.operators import measures as ms
 from clickwatch.plans import tables as tb
 from clickwatch.sources import archive as ar
+from clickwatch.sources.anomaly_lines import write_anomaly_lines
 from clickwatch.sources.topics import distinct_records
 
+LOG = logging.getLogger("clickwatch")
+
 D = DEFAULT_PROFILE
 ANOMALY_COLUMNS = ["uid", "window_start", "window_end", "anomaly", "value"]
 
@@ -36,8 +41,10 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot be decoded, with their reason."""
-    return ev.quarantine(tb.topic_rows(spark, tables_dir))
+    """Records that cannot be decoded, with their reason, written to a quarantine table."""
+    out = work_dir(spark, "quarantine")
+    ev.quarantine(tb.topic_rows(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def decode_messages_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +161,17 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_fraud_with_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return det.detect(tb.live_for_measures(spark, tables_dir), D, ("ctr", "avg_gap", "click_delay", "gap_variance"))
+    """All four detectors; their lines go to four folders, the variance detector's included.
+
+    The anomaly rows are written once to the shared folder; the lines are
+    produced from that table and the returned DataFrame reads it.
+    """
+    out = work_dir(spark, "fraud-with-variance")
+    found = det.detect(tb.live_for_measures(spark, tables_dir), D, ("ctr", "avg_gap", "click_delay", "gap_variance"))
+    found.write.parquet(f"{out}/anomalies")
+    stored = spark.read.parquet(f"{out}/anomalies")
+    write_anomaly_lines(stored, f"{out}/lines")
+    return stored
 
 
 def detect_fraud_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,6 +207,9 @@ def settings_driven_detection(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def clean_archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable archive rows; the rejected ones are counted by reason and logged."""
+    rejected = ar.reject_counts(tb.archive_rows(spark, tables_dir))
+    LOG.info("archive rows rejected by reason: %s", rejected)
     return tb.archive_events(spark, tables_dir)
 
 

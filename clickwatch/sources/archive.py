@@ -47,6 +47,12 @@ def clean_archive_events(archive: DataFrame) -> DataFrame:
     )
 
 
+def reject_counts(archive: DataFrame) -> dict[str, int]:
+    """Unusable archive rows per reason (a handful of reasons, so a tiny result)."""
+    rows = archive.groupBy(archive_reason().alias("reason")).agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r["reason"]: int(r["n"]) for r in rows if r["reason"] is not None}
+
+
 def archive_quality_report(archive: DataFrame) -> DataFrame:
     """Rows per (UTC day, status): ``ok`` or the reject reason; day is null for rejects."""
     reason = archive_reason()

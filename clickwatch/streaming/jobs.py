@@ -278,8 +278,26 @@ def ctr_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.col("ctr").isNotNull()).select("uid", "window_start", "window_end", F.col("ctr").alias("value"))
 
 
+def run_quarantine(records: DataFrame, out: str, checkpoint: str, reread_horizon: str = "24 hours") -> DataFrame:
+    """Invalid records of a stream, each once, with the first reason that applies."""
+    spark = records.sparkSession
+    deduped = records.withWatermark("broker_ts", reread_horizon).dropDuplicatesWithinWatermark(COORDINATES)
+    rejected = with_decoded(deduped).where(F.col("reason").isNotNull()).select(
+        *COORDINATES, "broker_ts", "value", "reason"
+    )
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out, batch_id, "parquet")
+
+    _run(rejected.writeStream.foreachBatch(emit), checkpoint)
+    schema = "topic string, kafka_partition int, kafka_offset bigint, broker_ts timestamp, value binary, reason string"
+    return _read_batches(spark, out, schema).drop("batch")
+
+
 def detect_fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-to-end streaming job: anomaly lines, with invalid records quarantined alongside."""
     out, ck = _dirs(spark, "fraud-stream")
+    run_quarantine(_topic_stream(spark, tables_dir), out + "-quarantine", ck + "-quarantine")
     return run_fraud_lines(_topic_stream(spark, tables_dir), out, ck)
 
 
