@@ -63,6 +63,8 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder for checkpoints and outputs of one run."""
     base = shared_dir(spark)
+    if base.startswith("file:"):
+        base = "/" + base[len("file:"):].lstrip("/")
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
