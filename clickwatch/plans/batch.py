@@ -32,7 +32,7 @@ ANOMALY_COLUMNS = ["uid", "window_start", "window_end", "anomaly", "value"]
 
 def read_ad_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both topics as one source of raw records, each record once."""
-    return distinct_records(tb.topic_rows(spark, tables_dir))
+    return distinct_records(tb.topic_rows(spark, tables_dir, spread=False))
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

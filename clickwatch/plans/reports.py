@@ -77,7 +77,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qu.duplicate_messages(tb.topic_rows(spark, tables_dir))
+    return qu.duplicate_messages(tb.topic_rows(spark, tables_dir, spread=False))
 
 
 def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,9 +26,9 @@ def topic_paths(tables_dir: str) -> list[str]:
     return [table_path(tables_dir, DISPLAY_TABLE), table_path(tables_dir, CLICK_TABLE)]
 
 
-def topic_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_rows(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
     """Every row of both topic tables, re-read copies included."""
-    return read_topic_tables(spark, topic_paths(tables_dir))
+    return read_topic_tables(spark, topic_paths(tables_dir), spread)
 
 
 def live(

@@ -38,13 +38,18 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def read_topic_tables(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """All rows of the landed topic tables, re-read copies included."""
+def read_topic_tables(spark: SparkSession, paths: Iterable[str], spread: bool = True) -> DataFrame:
+    """All rows of the landed topic tables, re-read copies included.
+
+    ``spread`` lets a starved scan be spread over the cores (see
+    ``widen_scan``); jobs that do not decode payloads turn it off.
+    """
     frames = [spark.read.schema(RECORD_SCHEMA).parquet(p) for p in paths]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return widen_scan(out.select(*RECORD_COLUMNS))
+    out = out.select(*RECORD_COLUMNS)
+    return widen_scan(out) if spread else out
 
 
 def widen_scan(df: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def read_ad_topics(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Both topics as one source of raw records, each record once."""
-    return distinct_records(read_topic_tables(spark, paths))
+    return distinct_records(read_topic_tables(spark, paths, spread=False))
 
 
 def _globs(paths: Iterable[str]) -> list[str]:
