@@ -92,21 +92,39 @@ def late_events(events: DataFrame, max_delay_s: int = 5, size: int = 1800, slide
 
     The watermark an event meets is the largest event time among events that
     arrived strictly before it (order: ``broker_ts``, then coordinates),
-    minus the bound.  This running maximum is computed as a two-level prefix
-    scan: the maximum over earlier arrival seconds comes from a small table
-    with one row per arrival second, and the maximum over earlier events of
-    the same second from an ordering inside that second only.
+    minus the bound.  The running maximum is a three-level prefix scan, so no
+    ordering holds more than one arrival millisecond of events:
+
+    * over earlier arrival seconds: a table with one row per second;
+    * over earlier milliseconds of the same second: at most 1,000 rows;
+    * over earlier events of the same millisecond.
     """
-    arrival = seconds_of(F.col("broker_ts"))
-    ev = events.withColumn("__arrival", arrival)
-    per_second = ev.groupBy("__arrival").agg(F.max("ts").alias("__mx"))
-    earlier = Window.orderBy("__arrival").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_second.select("__arrival", F.max("__mx").over(earlier).alias("__before"))
-    in_second = Window.partitionBy("__arrival").orderBy("broker_ts", *COORDINATES).rowsBetween(
-        Window.unboundedPreceding, -1
+    micros = F.unix_micros(F.col("broker_ts"))
+    ev = events.withColumns(
+        {
+            "__ms": F.floor(micros / F.lit(1000)).cast("long"),
+            "__s": F.floor(micros / F.lit(1_000_000)).cast("long"),
+        }
+    )
+    per_ms = ev.groupBy("__s", "__ms").agg(F.max("ts").alias("__mx_ms"))
+    per_s = per_ms.groupBy("__s").agg(F.max("__mx_ms").alias("__mx_s"))
+    before_s = per_s.select(
+        "__s", F.max("__mx_s").over(Window.orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)).alias("__b_s")
+    )
+    before_ms = per_ms.select(
+        "__s",
+        "__ms",
+        F.max("__mx_ms")
+        .over(Window.partitionBy("__s").orderBy("__ms").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__b_ms"),
+    )
+    in_ms = Window.partitionBy("__ms").orderBy("broker_ts", *COORDINATES).rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = (
+        ev.withColumn("__b_ev", F.max("ts").over(in_ms))
+        .join(before_ms, ["__s", "__ms"])
+        .join(before_s, "__s")
     )
-    with_prev = ev.withColumn("__within", F.max("ts").over(in_second)).join(prefix, "__arrival")
-    top = F.greatest(F.col("__before"), F.col("__within"))
+    top = F.greatest(F.col("__b_s"), F.col("__b_ms"), F.col("__b_ev"))
     wm = (top - F.lit(max_delay_s)).alias("watermark")
     late = with_prev.select(*COORDINATES, "uid", "ts", wm).where(F.col("ts") < F.col("watermark"))
     first_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide))
