@@ -8,10 +8,6 @@ click and display counts; ``clickwatch.operators.measures`` then computes
 the measures from those rows exactly as in batch.  A busy user is spread
 over up to one state key per second of each window instead of one key per
 window, and the state goes away with the window.
-
-``measures_from_points`` is the single-step alternative that folds the
-measures from a per-window set of records with higher-order functions; it
-states the same formulas in array form.
 """
 
 from __future__ import annotations
@@ -21,7 +17,6 @@ from pyspark.sql import functions as F
 
 from clickwatch.sources.topics import COORDINATES
 
-
 SHIFTED_TIME = "__shifted_time"
 
 
@@ -45,69 +40,6 @@ def _unshift(col: Column, slide: int) -> Column:
     return F.timestamp_seconds(F.unix_seconds(col) - F.lit(time_shift(slide)))
 
 
-def window_points(events: DataFrame, key: str, size: int, slide: int) -> DataFrame:
-    """Per (key, window): the sorted set of distinct records as points (input already shifted)."""
-    point = F.struct(
-        F.col("ts"),
-        (~F.col("is_click")).cast("int").alias("is_display"),
-        F.col("is_click").cast("int").alias("is_click"),
-        *[F.col(c) for c in COORDINATES],
-    )
-    w = F.window(F.col(SHIFTED_TIME), f"{size} seconds", f"{slide} seconds")
-    grouped = events.where(F.col(key).isNotNull()).groupBy(w.alias("w"), F.col(key)).agg(
-        F.collect_set(point).alias("points")
-    )
-    return grouped.select(
-        key,
-        _unshift(F.col("w.start"), slide).alias("window_start"),
-        _unshift(F.col("w.end"), slide).alias("window_end"),
-        F.array_sort("points").alias("points"),
-    )
-
-
-def _last(arr: Column) -> Column:
-    return F.try_element_at(arr, F.lit(-1))
-
-
-def measures_from_points(points: DataFrame, key: str) -> DataFrame:
-    pts = F.col("points")
-    clicks = F.transform(F.filter(pts, lambda p: p["is_click"] == 1), lambda p: p["ts"])
-    displays = F.transform(F.filter(pts, lambda p: p["is_display"] == 1), lambda p: p["ts"])
-    staged = points.select(key, "window_start", "window_end", "points", clicks.alias("c"), displays.alias("d"))
-    c, d = F.col("c"), F.col("d")
-    n, m = F.size(c).cast("long"), F.size(d).cast("long")
-    span = _last(c) - F.try_element_at(c, F.lit(1))
-    pairs = F.greatest(F.size(c) - 1, F.lit(0))
-    gaps = F.zip_with(F.slice(c, 2, pairs), F.slice(c, 1, pairs), lambda a, b: a - b)
-    q = F.aggregate(gaps, F.lit(0).cast("long"), lambda acc, g: acc + g * g)
-    d_first, d_last = F.try_element_at(d, F.lit(1)), _last(d)
-    start = F.struct(d_first.alias("prev"), F.lit(0).cast("long").alias("s"), F.lit(0).cast("long").alias("k"))
-
-    def step(acc, p):
-        hit = (p["is_click"] == 1) & (m >= 2) & (p["ts"] <= d_last)
-        return F.struct(
-            F.when(p["is_display"] == 1, p["ts"]).otherwise(acc["prev"]).alias("prev"),
-            (acc["s"] + F.when(hit, p["ts"] - acc["prev"]).otherwise(F.lit(0).cast("long"))).alias("s"),
-            (acc["k"] + F.when(hit, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))).alias("k"),
-        )
-
-    delay = F.aggregate(pts, start, step)
-    nd = n.cast("decimal(38,0)")
-    sd = span.cast("decimal(38,0)")
-    variance = (nd * q.cast("decimal(38,0)") - sd * sd).cast("double") / (nd * nd).cast("double")
-    return staged.select(
-        key,
-        "window_start",
-        "window_end",
-        n.alias("clicks"),
-        m.alias("displays"),
-        F.when(m > 0, n.cast("double") / m.cast("double")).alias("ctr"),
-        F.when(n > 0, span.cast("double") / n.cast("double")).alias("avg_gap"),
-        F.when(n == 1, F.lit(-1.0)).when(n >= 2, variance).alias("gap_variance"),
-        F.when(delay["k"] > 0, delay["s"].cast("double") / delay["k"].cast("double")).alias("avg_delay"),
-    )
-
-
 def stream_second_counts(
     events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, max_delay_s: int = 5
 ) -> DataFrame:
@@ -134,10 +66,3 @@ def stream_second_counts(
         clicks.alias("n_click"),
         (F.size("records").cast("long") - clicks).alias("n_display"),
     )
-
-
-def stream_window_measures(
-    events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, max_delay_s: int = 5
-) -> DataFrame:
-    """Wide measure rows in one stateful step holding each window's records (array form)."""
-    return measures_from_points(window_points(watermarked(events, max_delay_s, slide), key, size, slide), key)
