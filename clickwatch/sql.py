@@ -51,6 +51,20 @@ def reference_sql(name: str) -> str:
         return prelude + _statement(*LIVE_SQL[name])
     if name == "detect_anomalies":
         return _over_measures(prelude, _statement("clickwatch.operators", "default_anomalies.sql"))
+    if name in ANOMALY_REPORTS:
+        anomalies = _statement("clickwatch.operators", "default_anomalies.sql")
+        body = _over_measures(prelude, anomalies)
+        cut = body.rindex("\nSELECT uid, window_start, window_end, 'ctr'")
+        return body[:cut] + ",\nanomalies AS (" + body[cut + 1 :] + ")\n" + _statement(*ANOMALY_REPORTS[name])
+    if name in LIVE_REPORTS:
+        return prelude + _statement(*LIVE_REPORTS[name])
+    if name == "delay_histogram":
+        delays = _statement(*LIVE_SQL["click_delays"])
+        cut = delays.rindex("\nSELECT ")
+        return (
+            prelude + delays[:cut] + ",\ndelays AS (" + delays[cut + 1 :] + ")\n"
+            + "SELECT delay_s, count(*) AS clicks, count(DISTINCT uid) AS users FROM delays GROUP BY delay_s"
+        )
     if name == "detect_fraud_with_variance":
         return _over_measures(prelude, _statement("clickwatch.operators", "all_anomalies.sql"))
     if name in MEASURE_ROWS:
@@ -61,6 +75,20 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
+# Report name -> statement over an ``anomalies`` CTE of the default detectors.
+ANOMALY_REPORTS = {
+    "anomaly_hourly_counts": ("clickwatch.operators", "anomaly_hourly_counts.sql"),
+    "first_detection": ("clickwatch.operators", "first_detection.sql"),
+    "flagged_users_daily": ("clickwatch.operators", "flagged_users_daily.sql"),
+}
+
+# Report name -> statement over the live-event prelude.
+LIVE_REPORTS = {
+    "ctr_histogram": ("clickwatch.operators", "ctr_histogram.sql"),
+    "user_activity_summary": ("clickwatch.operators", "user_activity_summary.sql"),
+    "top_clickers_hourly": ("clickwatch.operators", "top_clickers_hourly.sql"),
+}
+
 # Job name -> (measure column, flag condition on it or None) for one-measure jobs.
 MEASURE_ROWS = {
     "avg_click_gap": ("avg_gap", None),
