@@ -14,6 +14,7 @@ STANDALONE_SQL = {
     "dedup_archive_events": ("clickwatch.sources", "archive_copies.sql"),
     "archive_quality_report": ("clickwatch.sources", "archive_quality.sql"),
     "duplicate_messages": ("clickwatch.operators", "reread_records.sql"),
+    "clean_archive_events": ("clickwatch.sources", "clean_archive_events.sql"),
 }
 
 # Job name -> (package, file) of a statement over the live-event prelude.
@@ -87,6 +88,11 @@ LIVE_REPORTS = {
     "ctr_histogram": ("clickwatch.operators", "ctr_histogram.sql"),
     "user_activity_summary": ("clickwatch.operators", "user_activity_summary.sql"),
     "top_clickers_hourly": ("clickwatch.operators", "top_clickers_hourly.sql"),
+    "classify_events": ("clickwatch.operators", "classified_events.sql"),
+    "click_events": ("clickwatch.operators", "click_events.sql"),
+    "topic_payload_mismatch": ("clickwatch.operators", "topic_payload_mismatch.sql"),
+    "quarantine_messages": ("clickwatch.operators", "quarantined_records.sql"),
+    "hot_user_windows": ("clickwatch.operators", "hot_user_windows.sql"),
 }
 
 # Job name -> (measure column, flag condition on it or None) for one-measure jobs.
