@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -62,10 +61,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder for checkpoints and outputs of one run."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = "/" + base[len("file:"):].lstrip("/")
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -76,3 +72,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, which cuts its lineage.
+
+    Unlike a cached result, the files outlive lost executors; later steps read only the columns
+    they need.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
