@@ -6,8 +6,8 @@ of its parts, so the same parts have the same name on every machine without any
 also carries the range of words that decided it.  Wherever those words occur again, the same symbol
 arises, so two equal windows always hold the same symbols inside.
 
-Each window of ``window`` words is filed under one symbol of its inside (the one with the smallest
-hash), and neighbouring windows with the same symbol form one segment.  Segments, not windows, are
+Each window of ``window`` words is filed under one symbol of its inside (the one whose deciding words
+have the smallest hash), and neighbouring windows with the same symbol form one segment.  Segments, not windows, are
 shuffled:
 
 1. symbols that only one document holds settle their segments: nothing there is repeated;
@@ -68,7 +68,7 @@ def recompress(symbols: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, n
 
 def _file_windows(words: np.ndarray, starts: np.ndarray, window: int, rolling: Rolling) -> np.ndarray:
     """For each window, the smallest hash of the symbols decided inside it, or else its own hash."""
-    symbols, lo, hi = recompress(words)
+    _, lo, hi = recompress(words)
     n = len(words)
     from_ = np.concatenate([[0], np.cumsum(np.bincount(lo, minlength=n))])[starts]
     to = np.cumsum(np.bincount(hi, minlength=n + 1))[starts + window]
@@ -78,7 +78,8 @@ def _file_windows(words: np.ndarray, starts: np.ndarray, window: int, rolling: R
     level = np.zeros(len(found), np.int64)
     if len(found):
         level = np.frexp(count[found].astype(float))[1] - 1
-    smallest, step = mix(symbols), 0
+    # The words that decided a symbol tell it from symbols that other texts hold by chance.
+    smallest, step = rolling.of(lo, hi), 0
     while len(found) and step <= level.max():
         rows = found[level == step]
         out[rows] = np.minimum(smallest[from_[rows]], smallest[to[rows] - (1 << step)])
