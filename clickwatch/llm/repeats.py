@@ -11,7 +11,8 @@ have the smallest hash), and neighbouring windows with the same symbol form one
 shuffled:
 
 1. symbols that only one document holds settle their segments: nothing there is repeated;
-2. a segment whose whole text an earlier document has under the same symbol is settled as repeated;
+2. a segment whose whole text an earlier document has under the same symbol is settled as repeated, and
+   so are those whose symbol comes with one text only;
 3. only the segments left over, at the edges of repeats, are compared window by window.
 """
 
@@ -199,18 +200,20 @@ def remove_repeats(docs: DataFrame, window: int = 50, rejoin: bool = True) -> Da
         texts.mapInArrow(lambda b: _segments(b, window), f"doc_id {id_type}, start int, size int, symbol long, whole long"),
         "repeat-segments",
     )
-    shared = (
+    # Counts are stored before each join: a join of two shuffled tables can be split where one key is hot.
+    shared = stored(
         segments.groupBy("symbol")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("whole") < F.max("whole")).alias("varied"))
         .where("first < last")
-        .select("symbol")
+        .select("symbol", "varied"),
+        "repeat-symbols",
     )
-    live = stored(segments.join(shared, "symbol", "left_semi"), "repeat-candidates")
-    first = live.groupBy("symbol", "whole").agg(F.min("doc_id").alias("first"))
+    live = stored(segments.join(shared, "symbol"), "repeat-candidates")
+    first = stored(live.groupBy("symbol", "whole").agg(F.min("doc_id").alias("first")), "repeat-first")
     judged = live.join(first, ["symbol", "whole"]).withColumn("repeated", F.col("first") < F.col("doc_id"))
 
     open_ = (
-        judged.where(~F.col("repeated"))
+        judged.where(~F.col("repeated") & F.col("varied"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "size", "symbol")).alias("open"))
     )
@@ -220,7 +223,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, rejoin: bool = True) -> Da
         ),
         "repeat-windows",
     )
-    copied = windows.groupBy("symbol", "whole").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copied = stored(
+        windows.groupBy("symbol", "whole").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"),
+        "repeat-first-windows",
+    )
     late = windows.join(copied, ["symbol", "whole"]).where("first < doc_id").select("doc_id", "start", F.lit(1).alias("size"))
 
     ranges = (

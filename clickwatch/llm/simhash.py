@@ -78,7 +78,7 @@ def _trees(prints: np.ndarray, distance: int) -> tuple[list[np.ndarray], list[np
             root = queue.pop()
         else:
             root, rest = rest[0], rest[1:]
-        near = np.bitwise_count(rest ^ root) <= distance
+        near = np.bitwise_count((rest ^ root).view(np.uint64)) <= distance
         if near.any():
             found = rest[near]
             left.append(np.full(len(found), root))
