@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Field names of the wire format and the column that marks unparsable text.
+# Field names of the wire format.
 PAYLOAD_FIELDS = ("uid", "eventType", "timestamp", "ip", "impressionId")
-CORRUPT_FIELD = "_corrupt_payload"
-PAYLOAD_SCHEMA = ", ".join(f"{name} variant" for name in PAYLOAD_FIELDS) + f", {CORRUPT_FIELD} string"
+PAYLOAD_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in PAYLOAD_FIELDS) + ">>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Range of whole-second timestamps accepted (a signed 32-bit integer).
 TS_MIN = -2147483648
@@ -30,12 +30,17 @@ REASONS = ("empty", "not_utf8", "not_json", "bad_field", "bad_timestamp")
 
 
 def parse_payload(value: Column) -> Column:
-    """Parse a binary payload into a struct of VARIANT fields."""
-    return F.from_json(
-        value.cast("string"),
-        PAYLOAD_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
+    """Parse a binary payload into a struct of VARIANT fields, or null if it isn't one JSON object.
+
+    The JSON reader stops after the first value and would ignore what follows it.  So the payload is
+    read as the first element of an array whose second element repeats the payload's hash: only if
+    the payload is exactly one object does the array have two elements with the hash in the second.
+    """
+    text = value.cast("string")
+    mark = F.xxhash64(text).cast("string")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"uid":"'), mark, F.lit('"}]')), PAYLOAD_SCHEMA, STRICT_JSON)
+    found = F.transform(F.array(both), lambda x: F.when((F.size(x) == 2) & (F.try_variant_get(x[1]["uid"], "$", "string") == mark), x[0]))
+    return found[0]
 
 
 def _json_type(field: Column) -> Column:
@@ -68,7 +73,7 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
 
     ts = F.when(kind.getField("timestamp") == "BIGINT", F.try_variant_get(parsed.getField("timestamp"), "$", "bigint"))
     ts_ok = ts.isNotNull() & ts.between(TS_MIN, TS_MAX)
-    not_json = parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNotNull()
+    not_json = parsed.isNull()
     field_bad = (kind.getField("uid") != "STRING") | (kind.getField("eventType") != "STRING")
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))

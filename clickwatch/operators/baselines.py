@@ -21,8 +21,9 @@ def user_ctr_baseline_outliers(
 ) -> DataFrame:
     baseline = train_ctr.groupBy("uid").agg(
         F.count(F.lit(1)).alias("n_train"),
-        F.avg("value").alias("baseline_mean"),
-        F.stddev_pop("value").alias("baseline_std"),
+        # The sum of equal rates is rounded, which would put their mean just below them.
+        F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value")).alias("baseline_mean"),
+        F.when(F.min("value") == F.max("value"), F.lit(0.0)).otherwise(F.stddev_pop("value")).alias("baseline_std"),
     ).where(F.col("n_train") >= min_windows)
     joined = live_ctr.join(baseline, "uid")
     limit = F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_std")

@@ -1,7 +1,7 @@
 """Clustering user windows by their measure vectors (k-means, distributed).
 
 Each (user, window) becomes a vector of scale-free features: log counts,
-CTR, log average gap and a clipped average delay, with neutral values where
+CTR, average gap and average delay on log scales, with neutral values where
 a measure is undefined.  Bots that click in bursts, at exact periods or right
 after displays land in small, distinct clusters.  MLlib's k-means runs its
 iterations as distributed aggregations; only the k centres live on the
@@ -19,13 +19,14 @@ FEATURES = ["f_clicks", "f_displays", "f_ctr", "f_gap", "f_delay", "f_regular"]
 
 
 def measure_features(wide: DataFrame) -> DataFrame:
+    delay = F.coalesce(F.col("avg_delay"), F.lit(60.0))
     return wide.withColumns(
         {
             "f_clicks": F.log1p(F.col("clicks").cast("double")),
             "f_displays": F.log1p(F.col("displays").cast("double")),
-            "f_ctr": F.least(F.coalesce(F.col("ctr"), F.lit(0.0)), F.lit(5.0)),
+            "f_ctr": F.log1p(F.coalesce(F.col("ctr"), F.lit(0.0))),
             "f_gap": F.log1p(F.greatest(F.coalesce(F.col("avg_gap"), F.lit(1800.0)), F.lit(0.0))),
-            "f_delay": F.least(F.greatest(F.coalesce(F.col("avg_delay"), F.lit(60.0)), F.lit(-60.0)), F.lit(60.0)),
+            "f_delay": F.signum(delay) * F.log1p(F.abs(delay)),
             "f_regular": F.when(F.col("gap_variance") >= 0, F.log1p(F.col("gap_variance"))).otherwise(F.lit(10.0)),
         }
     )

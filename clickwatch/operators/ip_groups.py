@@ -1,13 +1,6 @@
 """Users linked by shared client IPs: connected components.
 
-Users and IPs form a bipartite graph with one edge per distinct (uid, ip).
-Components are found by min-label propagation: every user starts with its
-own uid as label; each round an IP takes the smallest label of its users and
-a user the smallest label of its IPs.  Labels only decrease, and the loop
-stops when a round changes none.  A round is two aggregations with map-side
-combining, so a hot IP or user (a scraper, a shared NAT address) is reduced
-before the shuffle.  Lineage is cut every round by checkpointing to the
-shared checkpoint folder, so a lost executor recomputes at most one round.
+Users and IPs form a graph with one edge for each distinct (uid, ip).  A group's id is its smallest uid.
 """
 
 from __future__ import annotations
@@ -15,32 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwatch.config import ensure_checkpoint_dir
+from clickwatch.operators.components import connected_components
 
-MAX_ROUNDS = 100
 
-
-def shared_ip_user_groups(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    spark = events.sparkSession
-    ensure_checkpoint_dir(spark)
+def shared_ip_user_groups(events: DataFrame) -> DataFrame:
+    """``uid``, ``group_id`` and ``group_size`` for every user; one without an IP is a group of its own."""
     users = events.select("uid").where(F.col("uid").isNotNull()).distinct()
-    edges = events.where(F.col("uid").isNotNull() & F.col("ip").isNotNull()).select("uid", "ip").distinct()
-    edges = edges.checkpoint()
-    labels = users.withColumn("label", F.col("uid")).checkpoint()
-    for _ in range(max_rounds):
-        ip_label = edges.join(labels, "uid").groupBy("ip").agg(F.min("label").alias("ip_label"))
-        offered = edges.join(ip_label, "ip").groupBy("uid").agg(F.min("ip_label").alias("offer"))
-        updated = labels.join(offered, "uid", "left").select(
-            "uid",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("uid", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
+    # The first character tells users from IPs and sorts users first.
+    edges = events.where(F.col("ip").isNotNull()).select(
+        F.concat(F.lit("0"), "uid").alias("user"), F.concat(F.lit("1"), "ip").alias("address")
+    )
+    found = connected_components(edges, "user", "address").where(F.startswith("node", F.lit("0")))
+    groups = found.select(F.substr("node", F.lit(2)).alias("uid"), F.substr("component", F.lit(2)).alias("label"))
+    labels = users.join(groups, "uid", "left").withColumn("label", F.coalesce("label", "uid"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("uid", F.col("label").alias("group_id"), "group_size")
 

@@ -84,7 +84,6 @@ def second_profile(seconds: DataFrame, key: str = "uid") -> DataFrame:
     ordered = Window.partitionBy(key, "window_start").orderBy("ts")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     display_ts = F.when(F.col("n_display") > 0, F.col("ts"))
     click_ts = F.when(F.col("n_click") > 0, F.col("ts"))
@@ -93,7 +92,6 @@ def second_profile(seconds: DataFrame, key: str = "uid") -> DataFrame:
             "prev_display": F.max(display_ts).over(before),
             "prev_display_incl": F.max(display_ts).over(upto),
             "prev_click": F.max(click_ts).over(before),
-            "next_click": F.min(click_ts).over(after),
             "first_display": F.min(display_ts).over(whole),
             "last_display": F.max(display_ts).over(whole),
             "window_displays": F.sum("n_display").over(whole),
@@ -233,8 +231,9 @@ def click_gaps(
     Repeated clicks in one second give gaps of 0 between them.  In original
     mode the last click gets a trailing 0; in documented mode it gets no row.
     """
-    prof = second_profile(window_seconds(events, key, size, slide), key)
-    clicks = prof.where(F.col("n_click") > 0)
+    clicks = window_seconds(events, key, size, slide).where(F.col("n_click") > 0)
+    ordered = Window.partitionBy(key, "window_start").orderBy("ts")
+    clicks = clicks.withColumn("next_click", F.lead("ts").over(ordered))
     nxt = F.col("next_click")
     last_row = F.coalesce(nxt - F.col("ts"), F.lit(0).cast("long"))
     repeats = F.col("n_click") - 1

@@ -25,14 +25,9 @@ SETTINGS_MEASURES = {
     "click_gap_variance": "gap_variance",
 }
 
-# Upper bound on settings rows read to the driver; a settings table is configuration.
-MAX_SETTINGS_ROWS = 1000
-
 
 def detect_with_settings(events: DataFrame, settings: DataFrame, key: str = "uid") -> DataFrame:
-    rows = settings.where(F.col("enabled")).limit(MAX_SETTINGS_ROWS + 1).collect()
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError("settings table is too large to be configuration")
+    rows = settings.where(F.col("enabled")).collect()
     by_window: dict[tuple[int, int], list] = defaultdict(list)
     for row in rows:
         if row["measure"] not in SETTINGS_MEASURES:

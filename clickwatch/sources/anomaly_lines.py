@@ -5,6 +5,8 @@ Each anomaly is written as the UTF-8 line ``(<uid>,<value>)`` under
 hour of the window end.  Window bounds are not part of the line, so a user
 flagged in several overlapping windows produces repeated lines.
 
+A line feed in a user id is written as a backslash and an ``n``, so that an anomaly is always one line.
+
 The value is printed as the JVM prints a double: the shortest decimal that
 reads back as the same number, ``.0`` for whole numbers, and E notation
 (``1.0E7``, ``2.5E-4``) below 10^-3 or from 10^7 up.
@@ -16,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwatch.functions.timecols import hour_bucket, seconds_of
+from clickwatch.storage import any_folder
 
 
 def anomaly_lines(anomalies: DataFrame, key: str = "uid") -> DataFrame:
     """``(anomaly, bucket, line)`` rows for anomaly rows."""
-    line = F.concat(F.lit("("), F.col(key), F.lit(","), F.col("value").cast("string"), F.lit(")"))
+    name = F.replace(F.col(key), F.lit("\n"), F.lit("\\n"))
+    line = F.concat(F.lit("("), name, F.lit(","), F.col("value").cast("string"), F.lit(")"))
     return anomalies.select(
         "anomaly",
         hour_bucket(seconds_of(F.col("window_end"))).alias("bucket"),
@@ -30,13 +34,15 @@ def anomaly_lines(anomalies: DataFrame, key: str = "uid") -> DataFrame:
 
 def write_anomaly_lines(anomalies: DataFrame, path: str, key: str = "uid", mode: str = "errorifexists") -> None:
     """Write the lines as text, partitioned by detector and hour bucket."""
-    lines = anomaly_lines(anomalies, key).repartition("anomaly", "bucket")
+    lines = anomaly_lines(anomalies, key).hint("rebalance", "anomaly", "bucket")
     lines.write.mode(mode).partitionBy("anomaly", "bucket").text(path)
 
 
 def read_line_folders(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their detector and bucket taken from the folder names."""
-    raw = spark.read.text(path + "/anomaly=*/bucket=*")
+    """Lines with their detector and bucket taken from the folder names; none if nothing was written."""
+    if not any_folder(spark, path, "anomaly="):
+        return spark.createDataFrame([], "anomaly string, bucket string, line string")
+    raw = spark.read.option("lineSep", "\n").text(path + "/anomaly=*/bucket=*")
     file_path = F.col("_metadata.file_path")
     return raw.select(
         F.regexp_extract(file_path, r"/anomaly=([^/]+)/", 1).alias("anomaly"),
@@ -54,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     comma = F.length(body) - F.locate(",", F.reverse(body)) + 1
     uid = F.substring(body, F.lit(1), comma - 1)
     value = F.substring(body, comma + 1, F.length(body) - comma)
-    return lines.select("anomaly", "bucket", uid.alias("uid"), value.cast("double").alias("value"))
+    return lines.select("anomaly", "bucket", F.replace(uid, F.lit("\\n"), F.lit("\n")).alias("uid"), value.cast("double").alias("value"))
 
 
 def read_anomaly_lines(spark: SparkSession, path: str) -> DataFrame:

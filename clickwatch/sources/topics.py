@@ -38,32 +38,18 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def read_topic_tables(spark: SparkSession, paths: Iterable[str], spread: bool = True) -> DataFrame:
+def read_topic_tables(spark: SparkSession, paths: Iterable[str], partitions: int | None = None) -> DataFrame:
     """All rows of the landed topic tables, re-read copies included.
 
-    ``spread`` lets a starved scan be spread over the cores (see
-    ``widen_scan``); jobs that do not decode payloads turn it off.
+    A Parquet file is split by row groups.  For a few large files with one row group each,
+    ``partitions`` asks for a redistribution before the payloads are decoded.
     """
     frames = [spark.read.schema(RECORD_SCHEMA).parquet(p) for p in paths]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
     out = out.select(*RECORD_COLUMNS)
-    return widen_scan(out) if spread else out
-
-
-def widen_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A Parquet file is split by row groups, so a few landed files with one
-    row group each would decode on a few cores.  Only such a starved scan is
-    redistributed (round-robin) before the JSON decoding; a large input
-    already has more splits than cores and is left untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return out.repartition(partitions) if partitions else out
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -81,7 +67,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def read_ad_topics(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Both topics as one source of raw records, each record once."""
-    return distinct_records(read_topic_tables(spark, paths, spread=False))
+    return distinct_records(read_topic_tables(spark, paths))
 
 
 def _globs(paths: Iterable[str]) -> list[str]:
@@ -102,11 +88,7 @@ def topic_file_stream(
     paths: Iterable[str],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landed topic files (or folders of them) as one streaming source.
-
-    Each micro-batch is spread round-robin over the cluster's default
-    parallelism before decoding, since a few landed files give a few splits.
-    """
+    """Landed topic files (or folders of them) as one streaming source."""
     from clickwatch.storage import is_dir
 
     paths = list(paths)
@@ -122,7 +104,7 @@ def topic_file_stream(
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out.select(*RECORD_COLUMNS).repartition(spark.sparkContext.defaultParallelism)
+    return out.select(*RECORD_COLUMNS)
 
 
 def read_kafka(

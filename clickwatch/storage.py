@@ -24,3 +24,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def any_folder(spark: SparkSession, path: str, prefix: str) -> bool:
+    """Whether ``path`` holds a folder whose name starts with ``prefix``."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and any(s.getPath().getName().startswith(prefix) for s in fs.listStatus(hpath))

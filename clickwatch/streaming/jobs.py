@@ -13,6 +13,7 @@ On a cluster the record stream is ``read_kafka``; here it can also be
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from clickwatch.operators.measures import measures_from_stats, window_stats
 from clickwatch.sources.anomaly_lines import anomaly_lines
 from clickwatch.sources.topics import COORDINATES, topic_file_stream
 from clickwatch.storage import exists
-from clickwatch.streaming.measures import stream_second_counts
+from clickwatch.streaming.measures import second_counts, stream_window_records
 
 LINE_SCHEMA = "value string, anomaly string, bucket string, batch bigint"
 MEASURE_SCHEMA = (
@@ -69,19 +70,19 @@ def _run(writer, checkpoint: str):
     return query
 
 
-def closed_seconds(records: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Per (user, window, second) counts, appended when each window closes."""
-    return stream_second_counts(decoded_stream(records), "uid", profile.size, profile.slide, profile.max_delay_s)
+def closed_records(records: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """The records of each window, appended when it closes."""
+    return stream_window_records(decoded_stream(records), "uid", profile.size, profile.slide, profile.max_delay_s)
 
 
-def measures_of_batch(seconds: DataFrame) -> DataFrame:
-    """Measures of the windows whose seconds arrived in one micro-batch (batch code, bounded groups)."""
-    return measures_from_stats(window_stats(seconds, "uid"), "uid", "original")
+def measures_of_batch(records: DataFrame) -> DataFrame:
+    """Measures of the windows that closed in one micro-batch (batch code, bounded groups)."""
+    return measures_from_stats(window_stats(second_counts(records), "uid"), "uid", "original")
 
 
-def anomalies_of_batch(seconds: DataFrame, profile: Profile = DEFAULT_PROFILE, detectors=None) -> DataFrame:
+def anomalies_of_batch(records: DataFrame, profile: Profile = DEFAULT_PROFILE, detectors=None) -> DataFrame:
     detectors = detectors or profile.detectors
-    wide = measures_of_batch(seconds)
+    wide = measures_of_batch(records)
     rules = [(d, F.col(MEASURE_OF[d]), flag(d, F.col(MEASURE_OF[d]), threshold_of(d, profile))) for d in detectors]
     return explode_flags(wide, "uid", rules)
 
@@ -110,7 +111,7 @@ def run_measures(records: DataFrame, out: str, checkpoint: str, profile: Profile
     def emit(seconds: DataFrame, batch_id: int) -> None:
         _write_batch(measures_of_batch(seconds), out, batch_id, "parquet")
 
-    _run(closed_seconds(records, profile).writeStream.foreachBatch(emit), checkpoint)
+    _run(closed_records(records, profile).writeStream.foreachBatch(emit), checkpoint)
     return _read_batches(spark, out, MEASURE_SCHEMA).drop("batch")
 
 
@@ -127,18 +128,18 @@ def fraud_lines_writer(records: DataFrame, out: str, profile: Profile = DEFAULT_
 
     def emit(seconds: DataFrame, batch_id: int) -> None:
         lines = anomaly_lines(anomalies_of_batch(seconds, profile, detectors))
-        # One file per detector and hour folder and batch, not one per task.
-        lines = lines.select(F.col("line").alias("value"), "anomaly", "bucket").repartition("anomaly", "bucket")
+        # Few files for each folder; adaptive execution splits the lines of a busy hour.
+        lines = lines.select(F.col("line").alias("value"), "anomaly", "bucket").hint("rebalance", "anomaly", "bucket")
         _write_batch(lines, out, batch_id, "text", ("anomaly", "bucket"))
 
-    return closed_seconds(records, profile).writeStream.foreachBatch(emit)
+    return closed_records(records, profile).writeStream.foreachBatch(emit)
 
 
 def read_committed_lines(spark: SparkSession, out: str) -> DataFrame:
     """Lines of committed micro-batches (staging files of unfinished ones are hidden)."""
     if not exists(spark, out):
         return spark.createDataFrame([], "anomaly string, bucket string, line string")
-    raw = spark.read.schema(LINE_SCHEMA).text(out)
+    raw = spark.read.schema(LINE_SCHEMA).option("lineSep", "\n").text(out)
     return raw.select("anomaly", "bucket", F.col("value").alias("line"))
 
 
@@ -165,31 +166,38 @@ def run_alerts(records: DataFrame, out: str, checkpoint: str, profile: Profile =
         first = first.join(seen.select("uid", "anomaly", "day"), ["uid", "anomaly", "day"], "left_anti")
         _write_batch(first, alerts_dir, batch_id, "parquet")
 
-    _run(closed_seconds(records, profile).writeStream.foreachBatch(emit), checkpoint)
+    _run(closed_records(records, profile).writeStream.foreachBatch(emit), checkpoint)
     return _read_batches(spark, alerts_dir, ALERT_SCHEMA).drop("batch")
 
 
-def run_record_dedup(records: DataFrame, out: str, checkpoint: str, reread_horizon: str = "24 hours") -> DataFrame:
-    """Each record once, on a stream, with state bounded by arrival time.
+def once(topics: DataFrame | list[DataFrame], reread_horizon: str) -> DataFrame:
+    """Each record of one or more topic streams once.
 
-    Copies of a record carry the broker time of the first copy, so state for
-    a coordinate can be dropped once broker time has moved past it by the
-    re-read horizon; a copy older than that is late and dropped as well.
+    Every topic has a watermark of its own, and the slowest one holds: a topic that is ahead cannot
+    make first copies of another late.  Copies of a record carry the broker time of the first copy, so
+    the state of a record can go once all topics have passed it by the horizon.
     """
-    spark = records.sparkSession
-    deduped = (
-        records.withWatermark("broker_ts", reread_horizon)
-        .dropDuplicatesWithinWatermark(COORDINATES)
-        .select(*COORDINATES, "broker_ts", "value")
-    )
+    streams = [topics] if isinstance(topics, DataFrame) else topics
+    marked = [s.withWatermark("broker_ts", reread_horizon) for s in streams]
+    return reduce(DataFrame.unionByName, marked).dropDuplicatesWithinWatermark(COORDINATES)
+
+
+def run_record_dedup(
+    topics: DataFrame | list[DataFrame], out: str, checkpoint: str, reread_horizon: str = "24 hours"
+) -> DataFrame:
+    """Each record once, on a stream, with state bounded by arrival time (see ``once``)."""
+    deduped = once(topics, reread_horizon).select(*COORDINATES, "broker_ts", "value")
+    spark = deduped.sparkSession
     _run(deduped.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
     return spark.read.parquet(out)
 
 
-def run_replay(records: DataFrame, out: str, checkpoint: str, reread_horizon: str = "24 hours") -> DataFrame:
+def run_replay(
+    topics: DataFrame | list[DataFrame], out: str, checkpoint: str, reread_horizon: str = "24 hours"
+) -> DataFrame:
     """Decode a replayed stream into events and a quarantine, each record once."""
-    spark = records.sparkSession
-    deduped = records.withWatermark("broker_ts", reread_horizon).dropDuplicatesWithinWatermark(COORDINATES)
+    deduped = once(topics, reread_horizon)
+    spark = deduped.sparkSession
     decoded = with_decoded(deduped)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -217,17 +225,20 @@ def run_replay(records: DataFrame, out: str, checkpoint: str, reread_horizon: st
     return _read_batches(spark, os.path.join(out, "events"), schema).drop("batch")
 
 
-def run_ingest_rates(records: DataFrame, out: str, checkpoint: str, reread_horizon: str = "24 hours") -> DataFrame:
+def run_ingest_rates(
+    topics: DataFrame | list[DataFrame], out: str, checkpoint: str, reread_horizon: str = "24 hours"
+) -> DataFrame:
     """Rows read, distinct records and valid events per topic and arrival minute.
 
     Two small aggregations, each keyed by (topic, minute): one over all rows,
     one over the de-duplicated records.  Both keep one counter per minute,
     written as complete snapshots, and are joined when read.
     """
-    spark = records.sparkSession
+    deduped = once(topics, reread_horizon)
+    spark = deduped.sparkSession
+    records = topics if isinstance(topics, DataFrame) else reduce(DataFrame.unionByName, topics)
     minute = minute_start(seconds_of(F.col("broker_ts"))).alias("minute")
     rows = records.groupBy("topic", minute).agg(F.count(F.lit(1)).alias("rows_read"))
-    deduped = records.withWatermark("broker_ts", reread_horizon).dropDuplicatesWithinWatermark(COORDINATES)
     recs = with_decoded(deduped).groupBy("topic", minute).agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNull()).alias("valid")
     )
@@ -263,6 +274,13 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_file_stream(spark, topic_paths(tables_dir))
 
 
+def _topic_streams(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    """One stream for each topic."""
+    from clickwatch.plans.tables import topic_paths
+
+    return [topic_file_stream(spark, [p]) for p in topic_paths(tables_dir)]
+
+
 def _dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
     base = work_dir(spark, purpose)
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
@@ -278,10 +296,12 @@ def ctr_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.col("ctr").isNotNull()).select("uid", "window_start", "window_end", F.col("ctr").alias("value"))
 
 
-def run_quarantine(records: DataFrame, out: str, checkpoint: str, reread_horizon: str = "24 hours") -> DataFrame:
+def run_quarantine(
+    topics: DataFrame | list[DataFrame], out: str, checkpoint: str, reread_horizon: str = "24 hours"
+) -> DataFrame:
     """Invalid records of a stream, each once, with the first reason that applies."""
-    spark = records.sparkSession
-    deduped = records.withWatermark("broker_ts", reread_horizon).dropDuplicatesWithinWatermark(COORDINATES)
+    deduped = once(topics, reread_horizon)
+    spark = deduped.sparkSession
     rejected = with_decoded(deduped).where(F.col("reason").isNotNull()).select(
         *COORDINATES, "broker_ts", "value", "reason"
     )
@@ -297,7 +317,7 @@ def run_quarantine(records: DataFrame, out: str, checkpoint: str, reread_horizon
 def detect_fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end-to-end streaming job: anomaly lines, with invalid records quarantined alongside."""
     out, ck = _dirs(spark, "fraud-stream")
-    run_quarantine(_topic_stream(spark, tables_dir), out + "-quarantine", ck + "-quarantine")
+    run_quarantine(_topic_streams(spark, tables_dir), out + "-quarantine", ck + "-quarantine")
     return run_fraud_lines(_topic_stream(spark, tables_dir), out, ck)
 
 
@@ -308,24 +328,18 @@ def alert_once_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "record-dedup")
-    return run_record_dedup(_topic_stream(spark, tables_dir), out, ck)
+    return run_record_dedup(_topic_streams(spark, tables_dir), out, ck)
 
 
 def replay_topic_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One file stream per topic, combined by column name, decoded."""
-    from clickwatch.plans.tables import topic_paths
-
-    streams = [topic_file_stream(spark, [p]) for p in topic_paths(tables_dir)]
-    combined = streams[0]
-    for s in streams[1:]:
-        combined = combined.unionByName(s)
+    """One file stream for each topic, decoded, each record once."""
     out, ck = _dirs(spark, "replay")
-    return run_replay(combined, out, ck)
+    return run_replay(_topic_streams(spark, tables_dir), out, ck)
 
 
 def ingest_rate_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "ingest-rate")
-    return run_ingest_rates(_topic_stream(spark, tables_dir), out, ck)
+    return run_ingest_rates(_topic_streams(spark, tables_dir), out, ck)
 
 
 def run_late_drops(records: DataFrame, out: str, checkpoint: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -367,9 +381,33 @@ def run_late_drops(records: DataFrame, out: str, checkpoint: str, profile: Profi
     return _read_batches(spark, dropped_dir, DROP_SCHEMA).drop("batch")
 
 
+def arrival_slices(records: DataFrame, count: int) -> list[DataFrame]:
+    """The records cut into ``count`` equal spans of broker time, in order."""
+    time = F.unix_micros("broker_ts")
+    first, last = records.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return [records]
+    edges = [first + (last - first) * i // count for i in range(count)] + [last + 1]
+    return [records.where((time >= low) & (time < high)) for low, high in zip(edges, edges[1:])]
+
+
+def _run_by_slices(spark: SparkSession, tables_dir: str, purpose: str, run, count: int = 3) -> DataFrame:
+    """Land the topic tables slice by slice, and after each start ``run`` again on the same checkpoint."""
+    from clickwatch.plans.tables import topic_rows
+
+    landing = work_dir(spark, f"{purpose}-landing")
+    out, ck = _dirs(spark, purpose)
+    for part in arrival_slices(topic_rows(spark, tables_dir), count):
+        part.write.mode("append").parquet(landing)
+        result = run(topic_file_stream(spark, [landing]), out, ck)
+    return result
+
+
 def late_drop_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Late-drop report over the topic files, one file per micro-batch."""
-    from clickwatch.plans.tables import topic_paths
+    """Late-drop report over the topics in order of arrival."""
+    return _run_by_slices(spark, tables_dir, "late-drops", run_late_drops)
+
 
-    out, ck = _dirs(spark, "late-drops")
-    return run_late_drops(topic_file_stream(spark, topic_paths(tables_dir), max_files_per_trigger=1), out, ck)
+def resume_fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the fraud job when it is stopped after each slice of input and started again."""
+    return _run_by_slices(spark, tables_dir, "resumed-fraud", run_fraud_lines)

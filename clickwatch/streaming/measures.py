@@ -1,13 +1,11 @@
 """Window measures on a stream.
 
-The stateful step is keyed by (window, key, second) and keeps the distinct
-records of that one second - kind and a hash of the record coordinates - so
-re-read copies drop out.  When the watermark passes a window's end, every
-second of that window is emitted in the same micro-batch as one row with its
-click and display counts; ``clickwatch.operators.measures`` then computes
-the measures from those rows exactly as in batch.  A busy user is spread
-over up to one state key per second of each window instead of one key per
-window, and the state goes away with the window.
+The stateful step has one small row for each window and record, so re-read
+copies drop out and no row grows with a user's traffic.  When the watermark
+passes a window's end, all its records are emitted in the same micro-batch;
+``second_counts`` sums them up by second, and ``clickwatch.operators.measures``
+then computes the measures exactly as in batch.  The state goes away with the
+window.
 """
 
 from __future__ import annotations
@@ -40,29 +38,31 @@ def _unshift(col: Column, slide: int) -> Column:
     return F.timestamp_seconds(F.unix_seconds(col) - F.lit(time_shift(slide)))
 
 
-def stream_second_counts(
+def stream_window_records(
     events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, max_delay_s: int = 5
 ) -> DataFrame:
-    """Per (key, window, second) click and display counts of distinct records.
+    """Each distinct record of each window, as a click or display count of one.
 
     Rows of a window are appended once, when the watermark passes its end;
     an event arriving later is left out of the windows already closed only.
     """
     shifted = watermarked(events, max_delay_s, slide)
-    # A record is kept as its kind and a 64-bit hash of its coordinates:
-    # copies hash alike, and two distinct records of one user, window and
-    # second collide with probability about k^2 / 2^64.
-    record = F.struct(F.col("is_click"), F.xxhash64(*[F.col(c) for c in COORDINATES]).alias("id"))
     w = F.window(F.col(SHIFTED_TIME), f"{size} seconds", f"{slide} seconds")
-    grouped = shifted.where(F.col(key).isNotNull()).groupBy(w.alias("w"), F.col(key), F.col("ts")).agg(
-        F.collect_set(record).alias("records")
+    grouped = shifted.where(F.col(key).isNotNull()).groupBy(w.alias("w"), F.col(key), F.col("ts"), *COORDINATES).agg(
+        F.max(F.col("is_click").cast("long")).alias("n_click")
     )
-    clicks = F.size(F.filter("records", lambda r: r["is_click"])).cast("long")
     return grouped.select(
         key,
         _unshift(F.col("w.start"), slide).alias("window_start"),
         _unshift(F.col("w.end"), slide).alias("window_end"),
         "ts",
-        clicks.alias("n_click"),
-        (F.size("records").cast("long") - clicks).alias("n_display"),
+        "n_click",
+        (1 - F.col("n_click")).alias("n_display"),
+    )
+
+
+def second_counts(records: DataFrame, key: str = "uid") -> DataFrame:
+    """Click and display counts by key, window and second."""
+    return records.groupBy(key, "window_start", "window_end", "ts").agg(
+        F.sum("n_click").alias("n_click"), F.sum("n_display").alias("n_display")
     )
