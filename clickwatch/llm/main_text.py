@@ -160,7 +160,8 @@ def _extract(batches: Iterator[pa.RecordBatch], weights: Weights) -> Iterator[pa
 
 def learn_weights(pages: DataFrame, limit: int = TRAINING_PAGES) -> Weights:
     """Weights from up to ``limit`` pages that mark their main text; without any, defaults hold."""
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html").limit(limit)
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html").take(limit)
+    marked = pages.sparkSession.createDataFrame(marked, "html string")
     counts = marked.mapInArrow(_count, "kind string, word boolean, inside long, outside long")
     return Weights([tuple(r) for r in counts.groupBy("kind", "word").agg(F.sum("inside"), F.sum("outside")).collect()])
 
