@@ -67,25 +67,38 @@ def recompress(symbols: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, n
     return symbols, lo, hi
 
 
+def _smallest(values: np.ndarray, from_: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """The smallest of ``values`` in each range ``[from_, to)``; no range is empty."""
+    out = np.zeros(len(from_), U)
+    level = np.frexp((to - from_).astype(float))[1] - 1
+    for step in range(level.max(initial=-1) + 1):
+        rows = np.flatnonzero(level == step)
+        out[rows] = np.minimum(values[from_[rows]], values[to[rows] - (1 << step)])
+        if len(values) > 1 << step:
+            values = np.minimum(values[: -(1 << step)], values[1 << step :])
+    return out
+
+
 def _file_windows(words: np.ndarray, starts: np.ndarray, window: int, rolling: Rolling) -> np.ndarray:
-    """For each window, the smallest hash of the symbols decided inside it, or else its own hash."""
+    """For each window, the smallest hash of the symbols decided inside it.
+
+    Long runs of one word can leave no symbol inside.  Such a window is filed under the smallest name of
+    two neighbours that differ, or under its only word.
+    """
     _, lo, hi = recompress(words)
     n = len(words)
     from_ = np.concatenate([[0], np.cumsum(np.bincount(lo, minlength=n))])[starts]
     to = np.cumsum(np.bincount(hi, minlength=n + 1))[starts + window]
-    count = to - from_
-    found = np.flatnonzero(count > 0)
-    out = rolling.of(starts, starts + window)
-    level = np.zeros(len(found), np.int64)
-    if len(found):
-        level = np.frexp(count[found].astype(float))[1] - 1
+    out = words[starts]
+    found = np.flatnonzero(to > from_)
     # The words that decided a symbol tell it from symbols that other texts hold by chance.
-    smallest, step = rolling.of(lo, hi), 0
-    while len(found) and step <= level.max():
-        rows = found[level == step]
-        out[rows] = np.minimum(smallest[from_[rows]], smallest[to[rows] - (1 << step)])
-        smallest = np.minimum(smallest[: -(1 << step)], smallest[1 << step :]) if len(smallest) > 1 << step else smallest
-        step += 1
+    out[found] = _smallest(rolling.of(lo, hi), from_[found], to[found])
+    runs = np.flatnonzero(to <= from_)
+    if len(runs) and window > 1:
+        none = np.iinfo(U).max
+        pairs = np.where(words[:-1] != words[1:], rolling.of(np.arange(n - 1), np.arange(2, n + 1)), none)
+        pair = _smallest(pairs, starts[runs], starts[runs] + window - 1)
+        out[runs] = np.where(pair < none, pair, out[runs])
     return out
 
 

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from clickwatch.llm.repeats import remove_repeats
+from clickwatch.llm.repeats import _segments, remove_repeats
 from clickwatch.llm.simhash import drop_near_duplicates, near_duplicates
 from clickwatch.llm.vectors import near_duplicate_vectors
 
@@ -59,6 +60,26 @@ def test_repeats_match_brute_force(make_docs):
     assert got == cut_by_hand(rows)
 
 
+@pytest.mark.parametrize("window", [1, 2, 50])
+def test_repeats_in_runs_of_one_word(make_docs, window):
+    # Runs longer and shorter than the window, shifted against each other, as in tables and rulers.
+    rng = random.Random(5)
+    rows = []
+    for i in range(60):
+        runs = [[rng.choice("abcdef")] * rng.choice([3, 12, 30, 70]) for _ in range(rng.randrange(1, 9))]
+        rows.append((i, " ".join(sum(runs, []))))
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in remove_repeats(make_docs(rows), window).collect()}
+    assert got == cut_by_hand(rows, window)
+
+
+def test_runs_are_filed_in_few_segments():
+    text = " ".join(word for word in "abcdefgh" for _ in range(60))
+    batch = pa.record_batch({"doc_id": [1], "text": [text]})
+    (found,) = _segments(iter([batch]), 50)
+    assert sum(found["size"].to_pylist()) == 8 * 60 - 49
+    assert found.num_rows < 20
+
+
 def test_repeats_keep_other_columns_and_rows_without_id(make_docs):
     text = "\n".join(f"w{i}" for i in range(60))
     rows = remove_repeats(make_docs([(1, text), (2, text), (None, text), (1, text)]), rejoin=False).collect()
