@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,50 +32,34 @@ def user_ctr_baseline_outliers(
     )
 
 
-def nearest_rank(values: DataFrame, q: float, accuracy: int = 100000) -> tuple[float | None, int]:
+def nearest_rank(values: DataFrame, q: float, accuracy: int = 10000) -> tuple[float | None, int]:
     """The exact ``ceil(q*n)``-th smallest ``value`` and ``n``; (None, 0) when empty.
 
-    Exact selection in two distributed passes.  The first counts the values
-    and brackets the target rank with approximate quantiles, whose rank
-    error is at most ``n / accuracy``.  The second counts the values below
-    the bracket and groups the values inside it by value; only that bracket,
-    a few times ``n / accuracy`` rows at most, reaches the driver, where the
-    running count finds the exact value.  Should the bracket miss the rank,
-    the distinct-value table is scanned in order instead.
+    Exact selection in distributed passes.  Each pass takes two approximate
+    quantiles just below and above the wanted rank and counts the values on
+    either side of them.  Either one of the two has the rank, or the next pass
+    looks only at the values between (or beyond) them, about ``4 / accuracy``
+    of the last ones.  Only counts and the two quantiles reach the driver.
     """
-    values = values.select(F.col("value").cast("double").alias("value")).persist()
-    try:
-        eps = 2.0 / accuracy
-        lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
-        first = values.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("value", [lo_q, hi_q], accuracy).alias("b"),
+    value = F.col("value")
+    inside = values.select(value.cast("double").alias("value")).where(value.isNotNull())
+    n = left = inside.count()
+    if n == 0:
+        return None, 0
+    rank = max(1, math.ceil(q * n))
+    while True:
+        near = [min(1.0, max(0.0, rank / left + e / accuracy)) for e in (-2, 2)]
+        low, high = inside.agg(F.percentile_approx("value", near, accuracy)).first()[0]
+        below_low, to_low, below_high, to_high = inside.agg(
+            F.count_if(value < low), F.count_if(value <= low), F.count_if(value < high), F.count_if(value <= high)
         ).first()
-        n = int(first["n"])
-        if n == 0:
-            return None, 0
-        k = max(1, math.ceil(q * n))
-        lo, hi = first["b"]
-        inside = (
-            values.where(F.col("value") <= hi)
-            .groupBy(F.when(F.col("value") >= lo, F.col("value")).alias("v"))
-            .agg(F.count(F.lit(1)).alias("c"))
-            .collect()
-        )
-        below = sum(r["c"] for r in inside if r["v"] is None)
-        seen = below
-        for r in sorted((r for r in inside if r["v"] is not None), key=lambda r: r["v"]):
-            seen += r["c"]
-            if below < k <= seen:
-                return float(r["v"]), n
-        return _nearest_rank_by_scan(values, k), n
-    finally:
-        values.unpersist()
-
-
-def _nearest_rank_by_scan(values: DataFrame, k: int) -> float:
-    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("c"))
-    running = counts.withColumn(
-        "cum", F.sum("c").over(Window.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return float(running.where(F.col("cum") >= k).orderBy("value").select("value").first()[0])
+        if below_low < rank <= to_low:
+            return float(low), n
+        if below_high < rank <= to_high:
+            return float(high), n
+        if rank <= below_low:
+            inside, left = inside.where(value < low), below_low
+        elif rank <= below_high:
+            inside, left, rank = inside.where((value > low) & (value < high)), below_high - to_low, rank - to_low
+        else:
+            inside, left, rank = inside.where(value > high), left - to_high, rank - to_high

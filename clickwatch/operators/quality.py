@@ -27,12 +27,13 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
     of several kilobytes.  The first record of a group is the least
     ``(broker_ts, kafka_partition, kafka_offset)``.
     """
-    distinct = distinct_records(records.where(F.col("value").isNotNull() & (F.length("value") > 0)))
-    keyed = distinct.select(
-        *COORDINATES,
-        "broker_ts",
-        F.sha2(F.col("value"), 256).alias("digest"),
-        F.length("value").alias("size"),
+    keyed = distinct_records(
+        records.where(F.length("value") > 0).select(
+            *COORDINATES,
+            "broker_ts",
+            F.sha2(F.col("value"), 256).alias("digest"),
+            F.length("value").alias("size"),
+        )
     )
     first = keyed.groupBy("topic", "digest", "size").agg(
         F.min(F.struct("broker_ts", "kafka_partition", "kafka_offset")).alias("orig"),

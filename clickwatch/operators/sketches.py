@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwatch.config import stored
 from clickwatch.functions.timecols import hour_start, seconds_of
 
 HLL_RSD = 0.01
@@ -51,7 +52,7 @@ def approx_top_clickers(events: DataFrame, report_above: float = 0.01, ignore_be
     Users at or below ``ignore_below`` never appear; the cut sits halfway.
     """
     clicks = events.where(F.col("is_click"))
-    total = clicks.count()
-    per_user = clicks.groupBy("uid").agg(F.count(F.lit(1)).alias("c"))
+    per_user = stored(clicks.groupBy("uid").agg(F.count(F.lit(1)).alias("c")), "clicks-by-user")
+    total = per_user.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
     cut = (report_above + ignore_below) / 2.0 * total
     return per_user.where(F.col("c") > F.lit(cut)).select("uid", F.col("c").cast("double").alias("clicks_estimate"))

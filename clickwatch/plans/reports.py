@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwatch.config import DEFAULT_PROFILE, work_dir
+from clickwatch.config import DEFAULT_PROFILE, stored, work_dir
 from clickwatch.operators import baselines as bl
 from clickwatch.operators import detectors as det
 from clickwatch.operators import ip_groups as ipg
@@ -65,12 +65,11 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    live = tb.live_for_measures(spark, tables_dir)
-    wide = ms.window_measures(live, "uid", D.size, D.slide)
-    ctr_rows = ms.ctr(live, "uid", D.size, D.slide)
-    gap_rows = wide.where(F.col("avg_gap").isNotNull()).select("uid", F.col("avg_gap").alias("value"))
-    delay_rows = wide.where(F.col("avg_delay").isNotNull()).select("uid", F.col("avg_delay").alias("value"))
-    return rp.threshold_sweep(ctr_rows, gap_rows, delay_rows)
+    """Flagged windows and users at every threshold; the measures are stored, as each detector reads them."""
+    wide = ms.window_measures(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide)
+    wide = stored(wide.select("uid", "ctr", "avg_gap", "avg_delay"), "threshold-sweep")
+    rows = [wide.where(F.col(c).isNotNull()).select("uid", F.col(c).alias("value")) for c in ("ctr", "avg_gap", "avg_delay")]
+    return rp.threshold_sweep(*rows)
 
 
 # Quality --------------------------------------------------------------------
@@ -93,7 +92,9 @@ def ingest_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qu.late_events(tb.live(spark, tables_dir, fields=("broker_ts", "uid", "ts")), D.max_delay_s, D.size, D.slide)
+    """Late events; the decoded events are stored, as the running maximum reads them at three levels."""
+    events = stored(tb.live(spark, tables_dir, fields=("broker_ts", "uid", "ts")), "late-events")
+    return qu.late_events(events, D.max_delay_s, D.size, D.slide)
 
 
 # Sketches -------------------------------------------------------------------
@@ -131,14 +132,12 @@ LEARNED = [("ctr", 0.99, "ctr"), ("avg_gap", 0.01, "avg_gap"), ("click_delay", 0
 def learned_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thresholds from the archive's measure quantiles, and the live windows they flag.
 
-    The archive measures are written once to the shared folder, since both
+    The archive measures are written once to the shared folder, since all
     selection passes of every detector read them; the live flags of all
     detectors are counted in one aggregation.
     """
     train = ms.window_measures(tb.archive_events(spark, tables_dir), "uid", D.size, D.slide)
-    stored = work_dir(spark, "learned-thresholds")
-    train.select("ctr", "avg_gap", "avg_delay").write.parquet(stored)
-    train = spark.read.parquet(stored)
+    train = stored(train.select("ctr", "avg_gap", "avg_delay"), "learned-thresholds")
     found = []
     for detector, q, column in LEARNED:
         values = train.where(F.col(column).isNotNull())
@@ -160,7 +159,9 @@ def learned_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def measure_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clusters(ms.window_measures(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide))
+    """Clusters of user windows; the measures are stored, as every iteration reads them."""
+    wide = ms.window_measures(tb.live_for_measures(spark, tables_dir), "uid", D.size, D.slide)
+    return _clusters(stored(wide, "measure-clusters"))
 
 
 # Shared IPs -----------------------------------------------------------------
@@ -202,6 +203,6 @@ def detect_fraud_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "fraud-batch")
     anomalies = det.detect(tb.archive_events(spark, tables_dir), D)
     anomalies.write.parquet(f"{out}/anomalies")
-    stored = spark.read.parquet(f"{out}/anomalies")
-    al.write_anomaly_lines(stored, f"{out}/lines")
-    return stored
+    found = spark.read.parquet(f"{out}/anomalies")
+    al.write_anomaly_lines(found, f"{out}/lines")
+    return found
