@@ -151,6 +151,7 @@ def run_alerts(records: DataFrame, out: str, checkpoint: str, profile: Profile =
     day).  Each micro-batch keeps, per key, its earliest window and drops keys
     already alerted by earlier batches; it writes to its own batch partition,
     so a replayed batch replaces its own output instead of adding to it.
+    Alerts are filed by day, and a batch reads those of its own days only.
     """
     spark = records.sparkSession
     alerts_dir = os.path.join(out, "alerts")
@@ -161,13 +162,15 @@ def run_alerts(records: DataFrame, out: str, checkpoint: str, profile: Profile =
         first = batch.groupBy("uid", "anomaly", day.alias("day")).agg(
             F.min("window_start").alias("window_start"),
             F.min_by("value", "window_start").alias("value"),
-        )
-        seen = _read_batches(spark, alerts_dir, ALERT_SCHEMA).where(F.col("batch") < batch_id)
-        first = first.join(seen.select("uid", "anomaly", "day"), ["uid", "anomaly", "day"], "left_anti")
-        _write_batch(first, alerts_dir, batch_id, "parquet")
+        ).persist()
+        days = first.agg(F.min("day"), F.max("day")).first()
+        seen = _read_batches(spark, alerts_dir, ALERT_SCHEMA).where((F.col("batch") < batch_id) & F.col("day").between(*days))
+        new = first.join(seen.select("uid", "anomaly", "day"), ["uid", "anomaly", "day"], "left_anti")
+        _write_batch(new, alerts_dir, batch_id, "parquet", ("day",))
+        first.unpersist()
 
     _run(closed_records(records, profile).writeStream.foreachBatch(emit), checkpoint)
-    return _read_batches(spark, alerts_dir, ALERT_SCHEMA).drop("batch")
+    return _read_batches(spark, alerts_dir, ALERT_SCHEMA).select("uid", "anomaly", "day", "window_start", "value")
 
 
 def once(topics: DataFrame | list[DataFrame], reread_horizon: str) -> DataFrame:
