@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 import logging
 
-from clickwatch.config import DEFAULT_PROFILE, WIDE_PROFILE, work_dir
+from clickwatch.config import DEFAULT_PROFILE, WIDE_PROFILE, stored, work_dir
+from clickwatch.operators import clicks as ck
 from clickwatch.operators import detectors as det
 from clickwatch.operators import events as ev
 from clickwatch.operators import measures as ms
@@ -169,9 +170,9 @@ def detect_fraud_with_variance(spark: SparkSession, tables_dir: str) -> DataFram
     out = work_dir(spark, "fraud-with-variance")
     found = det.detect(tb.live_for_measures(spark, tables_dir), D, ("ctr", "avg_gap", "click_delay", "gap_variance"))
     found.write.parquet(f"{out}/anomalies")
-    stored = spark.read.parquet(f"{out}/anomalies")
-    write_anomaly_lines(stored, f"{out}/lines")
-    return stored
+    written = spark.read.parquet(f"{out}/anomalies")
+    write_anomaly_lines(written, f"{out}/lines")
+    return written
 
 
 def detect_fraud_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,9 +204,37 @@ def settings_driven_detection(spark: SparkSession, tables_dir: str) -> DataFrame
     return detect_with_settings(tb.live_for_measures(spark, tables_dir), tb.settings(spark, tables_dir))
 
 
+# Single clicks --------------------------------------------------------------
+
+
+def screen_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean and suspicious clicks of the live day, written as two tables: one folder for each.
+
+    Reports and billing read the folder of the clean ones.
+    """
+    out = work_dir(spark, "screened-clicks")
+    events = stored(tb.live(spark, tables_dir, fields=("uid", "ts", "ip", "impression_id")), "live-events")
+    screened = ck.screen_clicks(events, det.detect(events, D), D.size, D.slide)
+    screened.write.partitionBy("suspicious").parquet(out)
+    return spark.read.schema(screened.schema).parquet(out).select(screened.columns)
+
+
+def attribute_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ad display that each live click answers."""
+    return ck.attribute_clicks(stored(tb.live(spark, tables_dir, fields=("uid", "ts", "impression_id")), "live-events"))
+
+
 # Archive --------------------------------------------------------------------
 
 
+def extend_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event archive by event date, with the live day's events added."""
+    out = work_dir(spark, "event-archive")
+    ar.write_dated_archive(tb.archive_events(spark, tables_dir), out)
+    ar.load_live_events(tb.live(spark, tables_dir), out)
+    return ar.read_dated_archive(spark, out)
+
+
 def clean_archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable archive rows; the rejected ones are counted by reason and logged."""
     rejected = ar.reject_counts(tb.archive_rows(spark, tables_dir))

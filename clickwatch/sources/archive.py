@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from clickwatch.functions.decode import TS_MAX, TS_MIN
 from clickwatch.functions.timecols import utc_date
 from clickwatch.operators.events import is_click
+from clickwatch.sources.topics import COORDINATES
 
 ARCHIVE_COLUMNS = ["ip", "uid", "event_type", "event_ts", "impression_id"]
+DATED_SCHEMA = (
+    "event_date date, uid string, event_type string, ts bigint, ip string, impression_id string, "
+    "topic string, kafka_partition int, kafka_offset bigint"
+)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -68,3 +73,30 @@ def dedup_archive_events(archive: DataFrame) -> DataFrame:
     here.
     """
     return archive.groupBy(*ARCHIVE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def write_dated_archive(usable: DataFrame, path: str) -> None:
+    """Start an archive by event date from usable archive rows, repeats included."""
+    _append_by_date(usable, path)
+
+
+def load_live_events(events: DataFrame, path: str) -> None:
+    """Add live events to the archive at ``path``, each under its event date.
+
+    A record is known by its coordinates: what an earlier load added is left out, so a load can be
+    repeated, in part or as a whole.
+    """
+    there = read_dated_archive(events.sparkSession, path).where("topic is not null").select("event_date", *COORDINATES)
+    dated = events.withColumn("event_date", utc_date(F.col("ts")))
+    _append_by_date(dated.join(there, ["event_date", *COORDINATES], "left_anti"), path)
+
+
+def read_dated_archive(spark: SparkSession, path: str) -> DataFrame:
+    names = [field.split()[0] for field in DATED_SCHEMA.split(", ")]
+    return spark.read.schema(DATED_SCHEMA).parquet(path).select(*names)
+
+
+def _append_by_date(events: DataFrame, path: str) -> None:
+    columns = [c for c in ("uid", "event_type", "ts", "ip", "impression_id", *COORDINATES) if c in events.columns]
+    dated = events.select(utc_date(F.col("ts")).alias("event_date"), *columns)
+    dated.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
