@@ -10,8 +10,9 @@ settings share one measure computation.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickwatch.operators.detectors import bounded_flag, explode_flags
@@ -26,28 +27,29 @@ SETTINGS_MEASURES = {
 }
 
 
-def detect_with_settings(events: DataFrame, settings: DataFrame, key: str = "uid") -> DataFrame:
-    rows = settings.where(F.col("enabled")).collect()
-    by_window: dict[tuple[int, int], list] = defaultdict(list)
-    for row in rows:
+def enabled_detectors(settings: DataFrame, *window_settings: str) -> dict[tuple[int, ...], list[Row]]:
+    """The enabled rows, grouped by the columns ``window_settings``; both in a fixed order."""
+    groups: dict[tuple[int, ...], list[Row]] = defaultdict(list)
+    for row in sorted(settings.where("enabled").collect(), key=lambda r: r["detector"]):
         if row["measure"] not in SETTINGS_MEASURES:
             raise ValueError(f"unknown measure {row['measure']!r} for detector {row['detector']!r}")
-        by_window[(int(row["window_size_s"]), int(row["window_slide_s"]))].append(row)
-    parts = []
-    for (size, slide), group in sorted(by_window.items()):
-        wide = window_measures(events, key, size, slide)
-        rules = []
-        for row in group:
-            value = F.col(SETTINGS_MEASURES[row["measure"]])
-            cond = bounded_flag(
-                value, row["lower_bound"], row["lower_inclusive"], row["upper_bound"], row["upper_inclusive"]
-            )
-            rules.append((row["detector"], value, cond))
-        parts.append(explode_flags(wide, key, rules))
+        groups[tuple(int(row[c]) for c in window_settings)].append(row)
+    return dict(sorted(groups.items()))
+
+
+def rule(row: Row, name: str) -> tuple[str, Column, Column]:
+    """A detector's rule under ``name``, for ``explode_flags``."""
+    value = F.col(SETTINGS_MEASURES[row["measure"]])
+    bounds = (row[c] for c in ("lower_bound", "lower_inclusive", "upper_bound", "upper_inclusive"))
+    return name, value, bounded_flag(value, *bounds)
+
+
+def detect_with_settings(events: DataFrame, settings: DataFrame, key: str = "uid") -> DataFrame:
+    parts = [
+        explode_flags(window_measures(events, key, size, slide), key, [rule(row, row["detector"]) for row in rows])
+        for (size, slide), rows in enabled_detectors(settings, "window_size_s", "window_slide_s").items()
+    ]
     if not parts:
         schema = f"{key} string, window_start timestamp, window_end timestamp, anomaly string, value double"
         return events.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

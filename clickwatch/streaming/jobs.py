@@ -13,19 +13,23 @@ On a cluster the record stream is ``read_kafka``; here it can also be
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from clickwatch.config import DEFAULT_PROFILE, Profile, work_dir
+from clickwatch.config import DEFAULT_PROFILE, Profile, stored, work_dir
 from clickwatch.functions.decode import with_decoded
 from clickwatch.functions.timecols import minute_start, seconds_of, utc_date
-from clickwatch.operators.detectors import MEASURE_OF, explode_flags, flag, threshold_of
-from clickwatch.operators.events import is_click
+from clickwatch.operators.detectors import MEASURE_OF, detect, explode_flags, flag, threshold_of
+from clickwatch.operators.events import EVENT_COLUMNS, is_click
 from clickwatch.operators.measures import measures_from_stats, window_stats
+from clickwatch.plans.settings import enabled_detectors, rule
 from clickwatch.sources.anomaly_lines import anomaly_lines
-from clickwatch.sources.topics import COORDINATES, topic_file_stream
+from clickwatch.sources.topics import COORDINATES, RECORD_COLUMNS, RECORD_SCHEMA, topic_file_stream
 from clickwatch.storage import exists
 from clickwatch.streaming.measures import second_counts, stream_window_records
 
@@ -34,6 +38,11 @@ MEASURE_SCHEMA = (
     "uid string, window_start timestamp, window_end timestamp, clicks bigint, displays bigint, "
     "ctr double, avg_gap double, gap_variance double, avg_delay double"
 )
+ANOMALY_SCHEMA = "uid string, window_start timestamp, window_end timestamp, anomaly string, value double"
+DECODED_SCHEMA = (
+    "topic string, kafka_partition int, kafka_offset bigint, broker_ts timestamp, uid string, event_type string, "
+    "ts bigint, ip string, impression_id string, value binary, reason string, rejected boolean"
+)
 ALERT_SCHEMA = "uid string, anomaly string, day date, window_start timestamp, value double"
 DROP_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, uid string, ts bigint, watermark bigint, "
@@ -50,8 +59,11 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def decoded_stream(records: DataFrame) -> DataFrame:
     """Valid events of a record stream (copies are removed later, inside window state)."""
-    decoded = with_decoded(records).where(F.col("reason").isNull())
-    return decoded.select(
+    return _typed(with_decoded(records).where(F.col("reason").isNull()))
+
+
+def _typed(valid: DataFrame) -> DataFrame:
+    return valid.select(
         *COORDINATES,
         "broker_ts",
         "uid",
@@ -70,21 +82,29 @@ def _run(writer, checkpoint: str):
     return query
 
 
-def closed_records(records: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """The records of each window, appended when it closes."""
-    return stream_window_records(decoded_stream(records), "uid", profile.size, profile.slide, profile.max_delay_s)
+def closed_records(
+    records: DataFrame, profile: Profile = DEFAULT_PROFILE, key: str = "uid", window_time: str = "event_time"
+) -> DataFrame:
+    """The records of each window, appended when it closes.
+
+    ``records`` is a stream of raw records, or of events that are decoded already.
+    """
+    events = records if "is_click" in records.columns else decoded_stream(records)
+    return stream_window_records(events, key, profile.size, profile.slide, profile.max_delay_s, window_time)
 
 
-def measures_of_batch(records: DataFrame) -> DataFrame:
+def measures_of_batch(records: DataFrame, key: str = "uid", mode: str = "original") -> DataFrame:
     """Measures of the windows that closed in one micro-batch (batch code, bounded groups)."""
-    return measures_from_stats(window_stats(second_counts(records), "uid"), "uid", "original")
+    return measures_from_stats(window_stats(second_counts(records, key), key), key, mode)
 
 
-def anomalies_of_batch(records: DataFrame, profile: Profile = DEFAULT_PROFILE, detectors=None) -> DataFrame:
+def anomalies_of_batch(
+    records: DataFrame, profile: Profile = DEFAULT_PROFILE, detectors=None, key: str = "uid", mode: str = "original"
+) -> DataFrame:
     detectors = detectors or profile.detectors
-    wide = measures_of_batch(records)
+    wide = measures_of_batch(records, key, mode)
     rules = [(d, F.col(MEASURE_OF[d]), flag(d, F.col(MEASURE_OF[d]), threshold_of(d, profile))) for d in detectors]
-    return explode_flags(wide, "uid", rules)
+    return explode_flags(wide, key, rules)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -123,16 +143,39 @@ def run_fraud_lines(
     return read_committed_lines(records.sparkSession, out)
 
 
-def fraud_lines_writer(records: DataFrame, out: str, profile: Profile = DEFAULT_PROFILE, detectors=None):
-    """The stream writer of the end-to-end job; the caller sets checkpoint and trigger."""
+def fraud_lines_writer(
+    records: DataFrame,
+    out: str,
+    profile: Profile = DEFAULT_PROFILE,
+    detectors=None,
+    key: str = "uid",
+    mode: str = "original",
+    window_time: str = "event_time",
+):
+    """The stream writer of the end-to-end job; the caller sets checkpoint and trigger.
+
+    ``window_time="broker_ts"`` places events in windows by arrival.
+    """
 
     def emit(seconds: DataFrame, batch_id: int) -> None:
-        lines = anomaly_lines(anomalies_of_batch(seconds, profile, detectors))
+        lines = anomaly_lines(anomalies_of_batch(seconds, profile, detectors, key, mode), key)
         # Few files for each folder; adaptive execution splits the lines of a busy hour.
         lines = lines.select(F.col("line").alias("value"), "anomaly", "bucket").hint("rebalance", "anomaly", "bucket")
         _write_batch(lines, out, batch_id, "text", ("anomaly", "bucket"))
 
-    return closed_records(records, profile).writeStream.foreachBatch(emit)
+    return closed_records(records, profile, key, window_time).writeStream.foreachBatch(emit)
+
+
+def run_anomalies(
+    records: DataFrame, out: str, checkpoint: str, profile: Profile = DEFAULT_PROFILE, window_time: str = "event_time"
+) -> DataFrame:
+    """Anomaly rows with their windows and values, written once for each closed window."""
+
+    def emit(seconds: DataFrame, batch_id: int) -> None:
+        _write_batch(anomalies_of_batch(seconds, profile), out, batch_id, "parquet")
+
+    _run(closed_records(records, profile, window_time=window_time).writeStream.foreachBatch(emit), checkpoint)
+    return _read_batches(records.sparkSession, out, ANOMALY_SCHEMA).drop("batch")
 
 
 def read_committed_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -195,37 +238,35 @@ def run_record_dedup(
     return spark.read.parquet(out)
 
 
-def run_replay(
+def run_decoding(
     topics: DataFrame | list[DataFrame], out: str, checkpoint: str, reread_horizon: str = "24 hours"
-) -> DataFrame:
-    """Decode a replayed stream into events and a quarantine, each record once."""
-    deduped = once(topics, reread_horizon)
-    spark = deduped.sparkSession
-    decoded = with_decoded(deduped)
+) -> None:
+    """Decode each record of a stream once, for all jobs that read it.
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good = batch.where(F.col("reason").isNull()).select(
-            *COORDINATES,
-            "uid",
-            "event_type",
-            "ts",
-            F.timestamp_seconds("ts").alias("event_time"),
-            "ip",
-            "impression_id",
-            is_click(F.col("event_type")).alias("is_click"),
-        )
-        bad = batch.where(F.col("reason").isNotNull()).select(*COORDINATES, "broker_ts", "value", "reason")
-        _write_batch(good, os.path.join(out, "events"), batch_id, "parquet")
-        _write_batch(bad, os.path.join(out, "quarantine"), batch_id, "parquet")
-        batch.unpersist()
+    One table takes both outcomes: events in the folder ``rejected=false``, and in ``rejected=true`` the
+    quarantine, with the raw bytes and the first reason that applies.
+    """
+    _run(decoding_writer(topics, out, reread_horizon), checkpoint)
 
-    _run(decoded.writeStream.foreachBatch(emit), checkpoint)
-    schema = (
-        "topic string, kafka_partition int, kafka_offset bigint, uid string, event_type string, ts bigint, "
-        "event_time timestamp, ip string, impression_id string, is_click boolean"
-    )
-    return _read_batches(spark, os.path.join(out, "events"), schema).drop("batch")
+
+def decoding_writer(topics: DataFrame | list[DataFrame], out: str, reread_horizon: str = "24 hours"):
+    """The stream writer of ``run_decoding``; the caller sets checkpoint and trigger."""
+    bad = F.col("reason").isNotNull()
+    rows = with_decoded(once(topics, reread_horizon)).withColumns({"value": F.when(bad, F.col("value")), "rejected": bad})
+    names = [field.split()[0] for field in DECODED_SCHEMA.split(", ")]
+    return rows.select(*names).writeStream.format("parquet").partitionBy("rejected").option("path", out)
+
+
+def decoded_events(spark: SparkSession, decoded: str, stream: bool = True) -> DataFrame:
+    """The events of a table that ``run_decoding`` writes."""
+    reader = spark.readStream if stream else spark.read
+    return _typed(reader.schema(DECODED_SCHEMA).parquet(decoded).where("not rejected"))
+
+
+def quarantined(spark: SparkSession, decoded: str) -> DataFrame:
+    """The rejected records of a table that ``run_decoding`` writes."""
+    rows = spark.read.schema(DECODED_SCHEMA).parquet(decoded).where("rejected")
+    return rows.select(*COORDINATES, "broker_ts", "value", "reason")
 
 
 def run_ingest_rates(
@@ -299,29 +340,18 @@ def ctr_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.col("ctr").isNotNull()).select("uid", "window_start", "window_end", F.col("ctr").alias("value"))
 
 
-def run_quarantine(
-    topics: DataFrame | list[DataFrame], out: str, checkpoint: str, reread_horizon: str = "24 hours"
-) -> DataFrame:
-    """Invalid records of a stream, each once, with the first reason that applies."""
-    deduped = once(topics, reread_horizon)
-    spark = deduped.sparkSession
-    rejected = with_decoded(deduped).where(F.col("reason").isNotNull()).select(
-        *COORDINATES, "broker_ts", "value", "reason"
-    )
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id, "parquet")
-
-    _run(rejected.writeStream.foreachBatch(emit), checkpoint)
-    schema = "topic string, kafka_partition int, kafka_offset bigint, broker_ts timestamp, value binary, reason string"
-    return _read_batches(spark, out, schema).drop("batch")
-
-
 def detect_fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end-to-end streaming job: anomaly lines, with invalid records quarantined alongside."""
     out, ck = _dirs(spark, "fraud-stream")
-    run_quarantine(_topic_streams(spark, tables_dir), out + "-quarantine", ck + "-quarantine")
-    return run_fraud_lines(_topic_stream(spark, tables_dir), out, ck)
+    run_decoding(_topic_streams(spark, tables_dir), out + "-decoded", ck + "-decoded")
+    return run_fraud_lines(decoded_events(spark, out + "-decoded"), out, ck)
+
+
+def detect_fraud_arrival_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detectors over windows of arrival time; a window ends with the first event that arrives after it."""
+    out, ck = _dirs(spark, "arrival-stream")
+    profile = replace(DEFAULT_PROFILE, max_delay_s=0)
+    return run_anomalies(_topic_stream(spark, tables_dir), out, ck, profile, "broker_ts")
 
 
 def alert_once_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,7 +367,8 @@ def stream_record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_topic_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One file stream for each topic, decoded, each record once."""
     out, ck = _dirs(spark, "replay")
-    return run_replay(_topic_streams(spark, tables_dir), out, ck)
+    run_decoding(_topic_streams(spark, tables_dir), out, ck)
+    return decoded_events(spark, out, stream=False).select(EVENT_COLUMNS)
 
 
 def ingest_rate_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,33 +415,88 @@ def run_late_drops(records: DataFrame, out: str, checkpoint: str, profile: Profi
     return _read_batches(spark, dropped_dir, DROP_SCHEMA).drop("batch")
 
 
-def arrival_slices(records: DataFrame, count: int) -> list[DataFrame]:
-    """The records cut into ``count`` equal spans of broker time, in order."""
-    time = F.unix_micros("broker_ts")
-    first, last = records.agg(F.min(time), F.max(time)).first()
-    if first is None:
-        return [records]
-    edges = [first + (last - first) * i // count for i in range(count)] + [last + 1]
-    return [records.where((time >= low) & (time < high)) for low, high in zip(edges, edges[1:])]
+def run_by_slices(spark: SparkSession, tables_dir: str, purpose: str, run, slice_s: int = 3600) -> DataFrame:
+    """Give ``run`` the topics in slices of arrival time, and start it again for each on the same checkpoint.
 
-
-def _run_by_slices(spark: SparkSession, tables_dir: str, purpose: str, run, count: int = 3) -> DataFrame:
-    """Land the topic tables slice by slice, and after each start ``run`` again on the same checkpoint."""
+    ``run`` takes a record stream, an output and a checkpoint folder.  Returns what it returns last.
+    """
     from clickwatch.plans.tables import topic_rows
 
-    landing = work_dir(spark, f"{purpose}-landing")
     out, ck = _dirs(spark, purpose)
-    for part in arrival_slices(topic_rows(spark, tables_dir), count):
-        part.write.mode("append").parquet(landing)
-        result = run(topic_file_stream(spark, [landing]), out, ck)
+    for landed in land_slices(topic_rows(spark, tables_dir), work_dir(spark, f"{purpose}-landing"), slice_s):
+        result = run(landed, out, ck)
     return result
 
 
+def land_slices(records: DataFrame, path: str, slice_s: int = 3600) -> Iterator[DataFrame]:
+    """Write records by slice of arrival time; yield a stream of the first slice, of the first two, and so on."""
+    spark = records.sparkSession
+    number = F.floor(seconds_of(F.col("broker_ts")) / slice_s)
+    records.withColumn("slice", number).hint("rebalance", "slice").write.partitionBy("slice").parquet(path)
+    slices = sorted(r[0] for r in records.select(number).distinct().collect())
+    for last in range(1, max(1, len(slices)) + 1):
+        folders = f"slice={{{','.join(map(str, slices[:last]))}}}" if slices else ""
+        yield spark.readStream.schema(RECORD_SCHEMA).parquet(f"{path}/{folders}").select(*RECORD_COLUMNS)
+
+
 def late_drop_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-drop report over the topics in order of arrival."""
-    return _run_by_slices(spark, tables_dir, "late-drops", run_late_drops)
+    return run_by_slices(spark, tables_dir, "late-drops", run_late_drops, 6 * 3600)
+
+
+def resume_fraud_stream(spark: SparkSession, tables_dir: str, slice_s: int = 3600) -> DataFrame:
+    """Lines of the fraud job when it is stopped after each hour of input and started again."""
+    return run_by_slices(spark, tables_dir, "resumed-fraud", run_fraud_lines, slice_s)
+
+
+def correct_stream_anomalies(spark: SparkSession, tables_dir: str, slice_s: int = 3600) -> DataFrame:
+    """Anomalies that the hourly fed stream has missed, flagged wrongly or given another value, since events came late."""
+    from clickwatch.plans.tables import live_for_measures
+
+    events = stored(live_for_measures(spark, tables_dir), "live-events")
+    streamed = run_by_slices(spark, tables_dir, "streamed-anomalies", run_anomalies, slice_s)
+    last = events.agg(F.max("ts")).first()[0] or 0
+    complete = detect(events).where(F.unix_seconds("window_end") <= last - DEFAULT_PROFILE.max_delay_s)
+    window = ["uid", "window_start", "window_end", "anomaly"]
+    both = streamed.withColumnRenamed("value", "stream_value").join(
+        complete.withColumnRenamed("value", "complete_value"), window, "full"
+    )
+    return both.where(~F.col("stream_value").eqNullSafe(F.col("complete_value"))).select(*window, "stream_value", "complete_value")
+
+
+def run_settings(events: DataFrame, settings: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Lines of the detectors that a settings table enables, each in the folder that it names there."""
+    for windows, writer in settings_writers(events, settings, out):
+        _run(writer, f"{checkpoint}/{windows}")
+    spark = events.sparkSession
+    if not exists(spark, out):
+        return spark.createDataFrame([], "output_dir string, bucket string, line string")
+    schema = "value string, output_dir string, bucket string, windows string, batch bigint"
+    lines = spark.read.schema(schema).option("lineSep", "\n").text(out)
+    return lines.select("output_dir", "bucket", F.col("value").alias("line"))
+
+
+def settings_writers(events: DataFrame, settings: DataFrame, out: str) -> Iterator[tuple[str, DataStreamWriter]]:
+    """One stream writer for all detectors with the same windows and allowed delay, and a name for its checkpoint."""
+    for (size, slide, delay), rows in enabled_detectors(settings, "window_size_s", "window_slide_s", "max_delay_s").items():
+        windows = f"{size}-{slide}-{delay}"
+        rules = [rule(row, row["output_dir"]) for row in rows]
+
+        def emit(records: DataFrame, batch_id: int, windows=windows, rules=rules) -> None:
+            lines = anomaly_lines(explode_flags(measures_of_batch(records), "uid", rules))
+            lines = lines.select(F.col("line").alias("value"), F.col("anomaly").alias("output_dir"), "bucket", F.lit(windows).alias("windows"))
+            _write_batch(lines.hint("rebalance", "output_dir", "bucket"), out, batch_id, "text", ("output_dir", "bucket", "windows"))
+
+        profile = Profile(size=size, slide=slide, max_delay_s=delay)
+        yield windows, closed_records(events, profile).writeStream.foreachBatch(emit)
+
+
+def continuous_fraud_job(spark: SparkSession, tables_dir: str, slice_s: int = 3600) -> DataFrame:
+    """The fraud job by the settings table, with a quarantine, stopped and started again after each hour of input."""
+    from clickwatch.plans.tables import settings
 
+    def step(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+        run_decoding(records, f"{out}/decoded", f"{checkpoint}/decoded")
+        return run_settings(decoded_events(spark, f"{out}/decoded"), settings(spark, tables_dir), f"{out}/lines", checkpoint)
 
-def resume_fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the fraud job when it is stopped after each slice of input and started again."""
-    return _run_by_slices(spark, tables_dir, "resumed-fraud", run_fraud_lines)
+    return run_by_slices(spark, tables_dir, "continuous-fraud", step, slice_s)

@@ -29,8 +29,9 @@ def time_shift(slide: int) -> int:
     return -(-(2**31) // slide) * slide
 
 
-def watermarked(events: DataFrame, max_delay_s: int, slide: int) -> DataFrame:
-    shifted = events.withColumn(SHIFTED_TIME, F.timestamp_seconds(F.col("ts") + F.lit(time_shift(slide))))
+def watermarked(events: DataFrame, max_delay_s: int, slide: int, window_time: str = "event_time") -> DataFrame:
+    micros = F.unix_micros(window_time) + F.lit(time_shift(slide) * 1_000_000)
+    shifted = events.withColumn(SHIFTED_TIME, F.timestamp_micros(micros))
     return shifted.withWatermark(SHIFTED_TIME, f"{max_delay_s} seconds")
 
 
@@ -39,14 +40,20 @@ def _unshift(col: Column, slide: int) -> Column:
 
 
 def stream_window_records(
-    events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, max_delay_s: int = 5
+    events: DataFrame,
+    key: str = "uid",
+    size: int = 1800,
+    slide: int = 300,
+    max_delay_s: int = 5,
+    window_time: str = "event_time",
 ) -> DataFrame:
     """Each distinct record of each window, as a click or display count of one.
 
-    Rows of a window are appended once, when the watermark passes its end;
-    an event arriving later is left out of the windows already closed only.
+    ``window_time`` names the column that places events in windows.  Rows of
+    a window are appended once, when the watermark passes its end; an event
+    arriving later is left out of the windows already closed only.
     """
-    shifted = watermarked(events, max_delay_s, slide)
+    shifted = watermarked(events, max_delay_s, slide, window_time)
     w = F.window(F.col(SHIFTED_TIME), f"{size} seconds", f"{slide} seconds")
     grouped = shifted.where(F.col(key).isNotNull()).groupBy(w.alias("w"), F.col(key), F.col("ts"), *COORDINATES).agg(
         F.max(F.col("is_click").cast("long")).alias("n_click")

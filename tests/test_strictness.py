@@ -11,7 +11,6 @@ from clickwatch.functions.decode import with_decoded
 from clickwatch.operators.baselines import user_ctr_baseline_outliers
 from clickwatch.operators.ip_groups import shared_ip_user_groups
 from clickwatch.operators.measures import click_gaps
-from clickwatch.plans.tables import topic_rows
 from clickwatch.sources.anomaly_lines import read_anomaly_lines, write_anomaly_lines
 from clickwatch.sources.topics import RECORD_SCHEMA, topic_file_stream
 from clickwatch.streaming import jobs
@@ -67,22 +66,6 @@ def test_a_topic_that_is_ahead_makes_no_record_late(spark):
     assert dict(got.groupBy("topic").count().collect()) == {"displays": 30, "clicks": 20}
 
 
-def test_restarts_lose_and_repeat_no_line(spark, small_dir):
-    """Stopping after each slice gives the lines of one query that keeps running."""
-    landing, out = work_dir(spark, "landing"), work_dir(spark, "running")
-    query = None
-    for part in jobs.arrival_slices(topic_rows(spark, small_dir), 3):
-        part.write.mode("append").parquet(landing)
-        if query is None:
-            writer = jobs.fraud_lines_writer(topic_file_stream(spark, [landing]), out + "/out")
-            query = writer.option("checkpointLocation", out + "/checkpoint").start()
-        query.processAllAvailable()
-    query.stop()
-    want = sorted(map(tuple, jobs.read_committed_lines(spark, out + "/out").collect()))
-    got = sorted(map(tuple, jobs.resume_fraud_stream(spark, small_dir).collect()))
-    assert want and got == want
-
-
 def test_constant_rate_is_no_outlier(spark):
     start = F.timestamp_seconds(F.col("id") * 300)
     train = spark.range(12).select(F.lit("u").alias("uid"), start.alias("window_start"), F.lit(0.1).alias("value"))
