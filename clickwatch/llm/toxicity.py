@@ -1,8 +1,8 @@
 """How toxic texts are, as a severity predicted by cumulative-link ordinal regression.
 
 A text is the set of its words and of the five-byte pieces of its words, so that new forms of an
-offensive stem are known too.  Of these features the model keeps those that occur in toxic texts far
-more often than chance allows.  One weight for each feature is shared by all thresholds between the
+offensive stem are known too.  Of these features the model keeps those that occur in toxic texts so
+often that chance would bring about less than one such feature.  One weight for each feature is shared by all thresholds between the
 ordered grades: the chance of at least grade k is ``sigmoid(weights - threshold[k])``, and the expected
 severity is the sum of these chances.
 """
@@ -23,8 +23,10 @@ from clickwatch.llm.shared import Shared
 TRAINING_TEXTS = 20_000
 FEATURES = 2_000
 PIECE = 5
-#: Standard deviations by which a feature's share of toxic texts must exceed that of the others.
-MARGIN = 6.0
+#: Times that a telltale feature's share of toxic texts exceeds its share of the others.
+RATIO = 10
+#: Texts of a feature up to which features are told apart when possible tests are counted.
+RARE = 100
 
 
 def _text_features(column: pa.Array, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +79,25 @@ def _examples(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[
         )
 
 
+def _telltale(counted: DataFrame, bad: int, good: int) -> DataFrame:
+    """Features that occur in toxic texts more often than chance allows, with their ``evidence``.
+
+    If a feature of n texts were dealt by chance, k or more of them would be toxic with a chance of at most
+    exp(-n d), where d is the divergence of k / n from the share of toxic texts.  This bound also holds
+    for a few texts.  It must lie below one in the number of features tested; those so rare that they
+    could not pass even if all their texts were toxic are not tested.
+    """
+    share = bad / (bad + good)
+    n = F.col("toxic") + F.col("clean")
+    sizes = dict(counted.groupBy(F.least(n, F.lit(RARE)).alias("n")).count().collect())
+    tests = lambda least: sum(count for size, count in sizes.items() if size >= least)
+    least = next((k for k in range(1, RARE) if -k * np.log(share) > np.log(max(tests(k), 1))), RARE)
+    part = lambda k, expected: F.when(k > 0, k * F.log(k / (n * F.lit(expected)))).otherwise(0.0)
+    evidence = part(F.col("toxic"), share) + part(F.col("clean"), 1 - share)
+    above = F.col("toxic") * good > F.col("clean") * bad * RATIO
+    return counted.withColumn("evidence", evidence).where(above & (F.col("evidence") > float(np.log(max(tests(least), 1)))))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -153,8 +174,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEX
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Since it knows no degrees, toxic documents with more
     than the median number of telltale features are taken as the graver of two toxic grades.  Rows
-    without a label, id or text are left out.  Of texts that begin alike, which are mostly copies,
-    one is used, so that a much-copied text cannot pass its ordinary words off as toxic.
+    without a label, id or text are left out.  Copies of a text with the same label count once, so that
+    a much-copied text cannot pass its ordinary words off as toxic.
     """
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
@@ -163,17 +184,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEX
         .limit(texts)
     )
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = rows.groupBy(F.xxhash64(F.substring("text", 1, 50)).alias("begin")).agg(F.min_by(F.struct("text", "grade"), "doc_id").alias("one"))
-    rows = rows.select("one.text", "one.grade").persist()
+    rows = rows.groupBy(F.sha2("text", 256).alias("copy"), "grade").agg(F.first("text").alias("text")).select("text", "grade").persist()
     sizes = dict(rows.groupBy("grade").count().collect())
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
         return OrdinalModel(np.zeros(0, U))
-    counted = rows.mapInArrow(_count, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    mean = (F.col("toxic") + F.col("clean") + 1) / (bad + good + 2)
-    excess = (F.col("toxic") / bad - F.col("clean") / good) / F.sqrt(mean * (1 - mean) * (1 / bad + 1 / good))
-    best = counted.withColumn("excess", excess).where((F.col("excess") > MARGIN) & (F.col("toxic") > 10 * F.col("clean") * bad / good))
-    known = np.array([r[0] for r in best.orderBy(F.desc("excess"), "feature").limit(FEATURES).select("feature").collect()], np.int64)
+    counted = rows.mapInArrow(_count, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).persist()
+    known = np.array([r[0] for r in _telltale(counted, bad, good).orderBy(F.desc("evidence"), "feature").limit(FEATURES).select("feature").collect()], np.int64)
+    counted.unpersist()
     model = OrdinalModel(np.sort(known.view(U)))
     examples = rows.mapInArrow(lambda b: _examples(b, model.features), "grade int, features array<int>").toArrow()
     rows.unpersist()

@@ -145,3 +145,14 @@ def test_toxic_texts(spark, make_docs):
     kept = drop_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 120
     assert drop_toxic(docs, labels.limit(0)).count() == len(rows)
+
+
+def test_toxicity_of_texts_that_begin_alike(spark, make_docs):
+    rng = random.Random(5)
+    header = "Posted on the public message board of the town, open to all readers: "
+    # Made-up insults; each stands in six of twelve toxic texts.
+    words = lambda i: [f"w{rng.randrange(400)}" for _ in range(30)] + [("grumblefik", "snarkwort")[i % 2] if i < 12 else "fine"]
+    rows = [(i, header + " ".join(words(i))) for i in range(72)]
+    labels = spark.createDataFrame([(i, int(i < 12)) for i in range(72)], "doc_id long, toxic int")
+    kept = drop_toxic(make_docs(rows), labels)
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(12, 72))
