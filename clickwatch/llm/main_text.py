@@ -37,11 +37,48 @@ MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in classes and ids, that never belong to the main text.
-ASIDE = frozenset("nav aside footer form button menu dialog head".split())
+ASIDE = frozenset("nav aside footer button label legend datalist menu dialog head".split())
 ASIDE_MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu|sidebar|footer|cookies?|notices?|banner|comments?|comment-\w+|share|social|related|newsletter|breadcrumbs?)(?:$|[\s_-])", re.IGNORECASE)
 LABELS = frozenset(("article", "main"))
 
 
+class Element:
+    """An open element: the block that its text stands in, and whether it is an aside or in one."""
+
+    __slots__ = ("name", "home", "around", "aside", "labelled")
+
+    def __init__(self, name: str, home: str, around: Element | None, aside: bool, labelled: bool):
+        self.name, self.home, self.around, self.aside, self.labelled = name, home, around, aside, labelled
+
+    def path(self) -> list[Element]:
+        """The elements around this one, from the inside out."""
+        out, at = [], self.around
+        while at:
+            out.append(at)
+            at = at.around
+        return out
+
+
+def _settle_asides(elements: list[Element]) -> None:
+    """Pass asides on to all inside them, except those that hold the page's articles.
+
+    Where every article stands in some aside, as on a page whose frame has the class ``with-sidebar``, the
+    elements around the articles with the fewest asides are none.  Without articles, the same goes for ``main``.
+    """
+    for name in ("article", "main"):
+        paths = [e.path() for e in elements if e.name == name]
+        paths = [p for p in paths if all(e.name != name for e in p)]
+        if paths:
+            asides = [sum(e.aside for e in p) for p in paths]
+            for path, count in zip(paths, asides, strict=True):
+                if count == min(asides):
+                    for element in path:
+                        element.aside = False
+            break
+    for element in elements:
+        element.aside = element.aside or bool(element.around and element.around.aside)
+
+
 class Part:
     """A tag, or the text between two tags."""
 
@@ -54,40 +91,48 @@ class Part:
 def parts(page: str) -> list[Part]:
     """The page's tags and texts in order, each with the block element around it."""
     out: list[Part] = []
-    stack: list[tuple[str, str, bool, bool]] = [("html", "html", False, False)]
+    stack = [Element("html", "html", None, False, False)]
+    elements, owners = stack[:], []
 
-    def text(raw: str) -> None:
-        if raw:
-            _, home, aside, labelled = stack[-1]
-            out.append(Part("", html.unescape(raw), home, aside, labelled, False))
+    def add(kind: str, text: str | None, owner: Element, breaks: bool) -> None:
+        out.append(Part(kind, text, stack[-1].home, False, stack[-1].labelled, breaks))
+        owners.append(owner)
 
     at = 0
     for token in TOKEN.finditer(page):
-        text(page[at : token.start()])
+        if at < token.start():
+            add("", html.unescape(page[at : token.start()]), stack[-1], False)
         at = token.end()
         named = NAME.match(token[0])
         if not named or token[1]:
             continue
         name = named[1].lower()
+        owner = None
         if token[0][1] == "/":
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
             if depth:
+                owner = stack[depth]
                 del stack[depth:]
             kind = f"/{name}"
         else:
             marks = " ".join(m[1] or m[2] or m[3] or "" for m in MARKS.finditer(token[0])).lower()
             kind = f"{name}.{marks}" if marks else name
-            _, home, aside, labelled = stack[-1]
             if name not in VOID:
-                if name not in INLINE:
-                    home = kind
-                    if name == "p" and stack[-1][0] == "p":
-                        stack.pop()
-                aside = aside or name in ASIDE or name == "header" and not labelled or bool(marks and ASIDE_MARKS.search(marks))
-                stack.append((name, home, aside, labelled or name in LABELS))
-        _, home, aside, labelled = stack[-1]
-        out.append(Part(kind, None, home, aside, labelled, name not in INLINE))
-    text(page[at:])
+                if name == "p" and stack[-1].name == "p":
+                    stack.pop()
+                around = stack[-1]
+                aside = name in ASIDE or name == "header" and not around.labelled or bool(marks and ASIDE_MARKS.search(marks))
+                # The page itself and its main text are no asides, whatever their classes say; articles in an article may be comments.
+                if name in ("html", "body", "main") or name == "article" and all(e.name != name for e in stack):
+                    aside = False
+                stack.append(Element(name, around.home if name in INLINE else kind, around, aside, around.labelled or name in LABELS))
+                elements.append(stack[-1])
+        add(kind, None, owner or stack[-1], name not in INLINE)
+    if at < len(page):
+        add("", html.unescape(page[at:]), stack[-1], False)
+    _settle_asides(elements)
+    for part, owner in zip(out, owners, strict=True):
+        part.aside = owner.aside
     return out
 
 

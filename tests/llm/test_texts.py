@@ -10,7 +10,7 @@ from clickwatch.llm.chat_format import format_chats, read_chats
 from clickwatch.llm.decontaminate import drop_contaminated, find_benchmark_words
 from clickwatch.llm.languages import identify_languages, learn_languages
 from clickwatch.llm.licenses import find_licenses
-from clickwatch.llm.main_text import extract_main_text, learn_weights, main_region
+from clickwatch.llm.main_text import Weights, extract_main_text, learn_weights, main_region, main_text
 from clickwatch.llm.toxicity import drop_toxic, judge_toxicity, learn_toxicity
 
 ODD = [None, "", "  ", "a" * 30_000, " " * 3000 + "x", "<|endoftext|>", "don't we'll", " é 漢字　x\x1c y"]
@@ -111,6 +111,21 @@ def test_main_text_of_pages(spark):
     assert texts == {1: main, 2: "", 3: "", 4: main, 5: ""}
 
 
+def test_asides_never_hold_the_main_text():
+    # Made-up pages whose frame or article has a class of an aside, or that stand in a form.
+    text = "<h1>Big news</h1><p>One two three four</p>"
+    pages = [
+        f'<body class="no-sidebar"><article>{text}</article></body>',
+        f'<article class="category-social">{text}</article>',
+        f'<main><article id="cookies">{text}</article></main>',
+        f'<div class="with sidebar"><nav><a>Home</a></nav><main>{text}</main></div>',
+        f"<body><form><label>Find</label><div>{text}</div><button>Go</button></form></body>",
+        f'<article>{text}</article><div class="comments"><article>First comment here</article></div>',
+        f'<article>{text}<article class="comment">First comment here</article></article>',
+    ]
+    assert [main_text(p, Weights([])) for p in pages] == ["Big news\nOne two three four"] * len(pages)
+
+
 def test_languages_of_held_out_texts(spark, small_dir, make_docs):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang is not null")
     models = learn_languages(docs.where("doc_id % 4 <> 2"))
