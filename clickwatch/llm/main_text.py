@@ -3,7 +3,8 @@
 A page is a sequence of words and tags.  Words score positive, tags negative, and one linear scan finds
 the region with the largest sum.  How much a word counts depends on the element that it stands in, and
 how much a tag costs on its name and class.  These weights are learned from pages that mark their main
-text themselves, with an ``article`` or ``main`` element.
+text themselves, with an ``article`` or ``main`` element.  Asides are left out of the text, so their words
+and tags neither count nor teach anything about the same elements elsewhere.
 """
 
 from __future__ import annotations
@@ -144,8 +145,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = parts(page or "")
             if any(p.labelled for p in found):
                 for p in found:
+                    if p.aside:
+                        continue
                     key = (p.kind, False) if p.text is None else (p.home, True)
-                    (inside if p.labelled and not p.aside else outside)[key] += 1 if p.text is None else len(p.text.split())
+                    (inside if p.labelled else outside)[key] += 1 if p.text is None else len(p.text.split())
     keys = list(inside | outside)
     yield pa.record_batch(
         {
@@ -170,10 +173,12 @@ class Weights:
                 self.tags[kind] = 0.1 * math.log(max(share, 1e-3))
 
     def score(self, part: Part) -> float:
+        if part.aside:
+            return 0.0
         if part.text is None:
             return self.tags.get(part.kind, -0.1)
-        # Elements never seen count half, and next to nothing where text is an aside.
-        return len(part.text.split()) * (0.01 if part.aside else self.words.get(part.home, 0.5))
+        # Elements never seen count half.
+        return len(part.text.split()) * self.words.get(part.home, 0.5)
 
 
 def main_region(scores: list[float]) -> tuple[int, int]:

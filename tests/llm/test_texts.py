@@ -126,6 +126,19 @@ def test_asides_never_hold_the_main_text():
     assert [main_text(p, Weights([])) for p in pages] == ["Big news\nOne two three four"] * len(pages)
 
 
+def test_main_text_keeps_lists_and_what_surrounds_asides(spark):
+    # Made-up pages: lists stand only in the menus of the pages that the weights are learned from.
+    items = lambda n: "<ul>" + "".join(f'<li><a href="/{i}">item{i}</a></li>' for i in range(n)) + "</ul>"
+    menu = f"<nav>{items(12)}</nav>"
+    known = f"<body>{menu}<article><h1>News</h1><p>One two three four five six</p></article><footer>{items(3)}</footer></body>"
+    weights = learn_weights(spark.createDataFrame([(i, "u", known) for i in range(50)], "page_id long, url string, html string"))
+    listed = "\n".join(f"item{i}" for i in range(12))
+    page = "<body>" + menu + "<article><h1>Big news</h1><p>One two</p>{}<p>The end</p></article></body>"
+    assert main_text(page.format(items(12)), weights) == f"Big news\nOne two\n{listed}\nThe end"
+    assert main_text(page.format(menu), weights) == "Big news\nOne two\nThe end"
+    assert main_text(f"<body>{menu}<article><p>One two three</p>{items(12)}</article></body>", weights) == f"One two three\n{listed}"
+
+
 def test_languages_of_held_out_texts(spark, small_dir, make_docs):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang is not null")
     models = learn_languages(docs.where("doc_id % 4 <> 2"))
