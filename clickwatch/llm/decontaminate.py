@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwatch.config import stored
 from clickwatch.llm.arrays import LOWER, PUNCTUATION, Rolling, U, blocks, span_hashes, text_bytes, word_spans
 from clickwatch.llm.shared import Shared
 
@@ -114,15 +115,16 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = 13,
     known = [Shared(spark, s) for s in _sets(benchmark, size)]
     rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    schema = f"doc_id {kinds['doc_id']}, doc {kinds['doc']}, n_words long, hit_words array<int>, items array<string>"
-    scans = [rows.mapInArrow(lambda b, k=k: _scan(b, k.value), schema) for k in known]
-    found = scans[0]
-    if len(scans) > 1:
-        found = (
-            reduce(DataFrame.unionByName, scans)
-            .groupBy("doc_id", "doc", "n_words")
-            .agg(F.array_distinct(F.flatten(F.collect_list("hit_words"))).alias("hit_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        )
+    result = "n_words long, hit_words array<int>, items array<string>"
+    if len(known) == 1:
+        found = rows.mapInArrow(lambda b: _scan(b, known[0].value), f"doc_id {kinds['doc_id']}, doc {kinds['doc']}, {result}")
+    else:
+        # Rows may be wholly alike, so each gets a number, which is stored to be the same in every scan.
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
+        scans = [rows.select("row", "text").mapInArrow(lambda b, k=k: _scan(b, k.value), f"row long, {result}") for k in known]
+        merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
+        found = reduce(DataFrame.unionByName, scans).groupBy("row").agg(F.first("n_words").alias("n_words"), merged("hit_words"), merged("items"))
+        found = rows.select("row", "doc_id", "doc").join(found, "row").drop("row")
     hits = F.size("hit_words")
     return found.withColumn("contaminated", (hits > 0) & (hits * F.lit(one_in) >= F.col("n_words")))
 

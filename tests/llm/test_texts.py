@@ -5,6 +5,7 @@ import re
 
 import tiktoken
 
+from clickwatch.llm import decontaminate
 from clickwatch.llm.byte_bpe import PATTERN, encode, read_ranks
 from clickwatch.llm.chat_format import format_chats, read_chats
 from clickwatch.llm.decontaminate import drop_contaminated, find_benchmark_words
@@ -69,6 +70,16 @@ def test_benchmark_passages(spark, make_docs):
     assert drop_contaminated(docs, items.limit(0)).count() == len(texts)
 
 
+def test_benchmark_in_several_sets_finds_the_same(spark, make_docs, monkeypatch):
+    texts = [" ".join(f"{c}{i}" for i in range(15)) for c in "abcdef"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = make_docs([(1, texts[0] + " and " + texts[3])] * 3 + [(2, "clean")] * 2 + [(None, None)] * 2)
+    found = lambda: sorted(map(str, find_benchmark_words(docs, items).collect()))
+    whole = found()
+    monkeypatch.setattr(decontaminate, "SET_BYTES", 60)
+    assert len(whole) == 7 and found() == whole
+
+
 def test_chats_read_back(spark):
     # Made-up turns that imitate the template's own marks.
     turns = [
