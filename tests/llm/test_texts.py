@@ -160,6 +160,16 @@ def test_languages_of_held_out_texts(spark, small_dir, make_docs):
     assert {(r["lang"], r["score"], r["rejected"]) for r in odd} == {("und", 0.0, True)}
 
 
+def test_rare_languages_keep_their_letters_beside_a_large_one(spark):
+    rng = random.Random(7)
+    # Made-up texts: over a million different n-grams of one language, each seen more often than those of the other.
+    large = " ".join("".join(map(chr, rng.choices(range(0x4E00, 0x9FA5), k=4))) for _ in range(260_000))
+    rows = [(1, "large", large), (2, "large", large), (3, "rare", "nopq qrst")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = identify_languages(docs.where("doc_id = 3"), learn_languages(docs)).collect()
+    assert [r["lang"] for r in found] == ["rare"]
+
+
 def test_toxic_texts(spark, make_docs):
     rng = random.Random(4)
     # Made-up insults, so that the test needs no real ones.
