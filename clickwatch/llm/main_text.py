@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickwatch.llm.arrays import blocks
 from clickwatch.llm.shared import Shared
 
-#: Most labelled pages that the weights are learned from.
+#: About how many labelled pages the weights are learned from, if there are more.
 TRAINING_PAGES = 2_000
 
 TOKEN = re.compile(
@@ -209,10 +209,13 @@ def _extract(batches: Iterator[pa.RecordBatch], weights: Weights) -> Iterator[pa
 
 
 def learn_weights(pages: DataFrame, limit: int = TRAINING_PAGES) -> Weights:
-    """Weights from up to ``limit`` pages that mark their main text; without any, defaults hold."""
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html").take(limit)
-    marked = pages.sparkSession.createDataFrame(marked, "html string")
-    counts = marked.mapInArrow(_count, "kind string, word boolean, inside long, outside long")
+    """Weights from about ``limit`` pages that mark their main text; without any, defaults hold.
+
+    The pages are picked by a hash, so that they come from all sites, however the table is sorted.
+    """
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
+    picked = F.pmod(F.xxhash64("page_id", "url"), F.lit(max(marked.count(), 1))) < limit
+    counts = marked.where(picked).select("html").mapInArrow(_count, "kind string, word boolean, inside long, outside long")
     return Weights([tuple(r) for r in counts.groupBy("kind", "word").agg(F.sum("inside"), F.sum("outside")).collect()])
 
 

@@ -170,6 +170,16 @@ def test_rare_languages_keep_their_letters_beside_a_large_one(spark):
     assert [r["lang"] for r in found] == ["rare"]
 
 
+def test_rejection_limits_of_languages_that_come_last(spark):
+    rng = random.Random(6)
+    # Made-up languages of different letters, one after the other and more texts than limits are set on.
+    letters = {"aa": "abcdefg", "bb": "nopqrst"}
+    text = lambda lang: " ".join("".join(rng.choices(letters[lang], k=4)) for _ in range(8))
+    rows = [(i, lang, text(lang)) for i, lang in enumerate(["aa"] * 2500 + ["bb"] * 50)]
+    models = learn_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string").coalesce(1))
+    assert models.langs == ["aa", "bb"] and all(models.limits < float("inf"))
+
+
 def test_toxic_texts(spark, make_docs):
     rng = random.Random(4)
     # Made-up insults, so that the test needs no real ones.
