@@ -6,12 +6,28 @@ and token ids are returned as SHA-256 digests, which are quick to compare betwee
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwatch.llm import byte_bpe, decontaminate, languages, licenses, main_text, repeats, simhash, toxicity, vectors
+from clickwatch.config import stored
+from clickwatch.llm import (
+    byte_bpe,
+    decontaminate,
+    filter_audit,
+    languages,
+    licenses,
+    main_text,
+    repeats,
+    simhash,
+    toxicity,
+    url_rules,
+    vector_codes,
+    vectors,
+)
+from clickwatch.llm.url_rules import ALLOW, BLOCK, UrlRule
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,3 +111,49 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = languages.learn_languages(docs.where(~held_out))
     found = languages.identify_languages(docs, models)
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order, for each language.
+
+    A: few words, B: few different words, C: many capitals, D: symbols, E: copy of an earlier document.
+    """
+    counted = filter_audit.count_failures(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    letters = dict(zip(filter_audit.TEXT_FILTERS, "ABCDE", strict=True))
+    audit = filter_audit.audit_filters(counted.withColumnsRenamed(letters), list("ABCDE"), kinds=("good", "bad"))
+    lost = [F.col("lost")[0].alias("good_lost"), F.col("lost")[1].alias("toxic_lost")]
+    order = F.array_join("filters", "").alias("filter_order")
+    return audit.select("part", order, "step", "kept", "removed", "redundant", "unique_fails", *lost, "shapley")
+
+
+def vector_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 bytes for each embedding, and what the codes lose by vector and by label."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    quantiser = vector_codes.learn_codebooks(embeddings)
+    numbers = ",".join(map(str, quantiser.entries.ravel().tolist())) if quantiser else ""
+    codes = stored(vector_codes.encode_vectors(embeddings, quantiser), "vector-codes")
+    # Stored, so that Spark knows how many labels there are and whether they fit a broadcast.
+    by_label = stored(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+#: Sites and parts of sites that are always taken or always left out.
+SITE_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page may be taken, by the rule for its site or else by common rules."""
+    judged = url_rules.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict", "common_rule")
