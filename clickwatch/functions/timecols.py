@@ -17,9 +17,9 @@ def seconds_of(ts: Column) -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("long")
 
 
-def fractional_seconds_of(ts: Column) -> Column:
-    """Unix seconds of a TIMESTAMP with the microsecond fraction kept."""
-    return F.unix_micros(ts).cast("double") / F.lit(1_000_000.0)
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from the whole Unix seconds ``start`` to the TIMESTAMP ``end``, with its microseconds."""
+    return (F.unix_micros(end) - start * F.lit(1_000_000)).cast("double") / F.lit(1_000_000.0)
 
 
 def ntz_seconds_of(ts: Column) -> Column:

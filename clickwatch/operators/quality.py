@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwatch.functions.decode import REASONS
-from clickwatch.functions.timecols import fractional_seconds_of, hour_start, seconds_of
+from clickwatch.functions.timecols import hour_start, seconds_between, seconds_of
 from clickwatch.operators.events import decode_records
 from clickwatch.sources.topics import COORDINATES, distinct_records
 
@@ -77,7 +77,7 @@ def message_quality_report(records: DataFrame) -> DataFrame:
 
 def ingest_lag_report(events: DataFrame) -> DataFrame:
     """Per topic and arrival hour: how late events reach the broker."""
-    lag = fractional_seconds_of(F.col("broker_ts")) - F.col("ts").cast("double")
+    lag = seconds_between(F.col("ts"), F.col("broker_ts"))
     hour = hour_start(seconds_of(F.col("broker_ts")))
     return events.withColumn("lag_s", lag).groupBy("topic", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),

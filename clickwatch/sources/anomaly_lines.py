@@ -5,7 +5,9 @@ Each anomaly is written as the UTF-8 line ``(<uid>,<value>)`` under
 hour of the window end.  Window bounds are not part of the line, so a user
 flagged in several overlapping windows produces repeated lines.
 
-A line feed in a user id is written as a backslash and an ``n``, so that an anomaly is always one line.
+An anomaly is always one line.  Where a user id holds a line feed, the line starts with a backslash before the
+bracket; in its id, a line feed is then a backslash and an ``n``, and a backslash is two.  All other ids are
+written as they are, so that every id reads back unchanged.
 
 The value is printed as the JVM prints a double: the shortest decimal that
 reads back as the same number, ``.0`` for whole numbers, and E notation
@@ -23,8 +25,9 @@ from clickwatch.storage import any_folder
 
 def anomaly_lines(anomalies: DataFrame, key: str = "uid") -> DataFrame:
     """``(anomaly, bucket, line)`` rows for anomaly rows."""
-    name = F.replace(F.col(key), F.lit("\n"), F.lit("\\n"))
-    line = F.concat(F.lit("("), name, F.lit(","), F.col("value").cast("string"), F.lit(")"))
+    escaped = F.replace(F.replace(F.col(key), F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+    name = F.when(F.contains(F.col(key), F.lit("\n")), F.concat(F.lit("\\("), escaped)).otherwise(F.concat(F.lit("("), F.col(key)))
+    line = F.concat(name, F.lit(","), F.col("value").cast("string"), F.lit(")"))
     return anomalies.select(
         "anomaly",
         hour_bucket(seconds_of(F.col("window_end"))).alias("bucket"),
@@ -60,7 +63,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     comma = F.length(body) - F.locate(",", F.reverse(body)) + 1
     uid = F.substring(body, F.lit(1), comma - 1)
     value = F.substring(body, comma + 1, F.length(body) - comma)
-    return lines.select("anomaly", "bucket", F.replace(uid, F.lit("\\n"), F.lit("\n")).alias("uid"), value.cast("double").alias("value"))
+    # Between pairs of backslashes, a single one can only stand for a line feed.
+    pieces = F.transform(F.split(uid, r"\\\\"), lambda piece: F.replace(piece, F.lit("\\n"), F.lit("\n")))
+    uid = F.when(F.startswith(line, F.lit("\\")), F.array_join(pieces, "\\")).otherwise(uid)
+    return lines.select("anomaly", "bucket", uid.alias("uid"), value.cast("double").alias("value"))
 
 
 def read_anomaly_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +22,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickwatch.config import DEFAULT_PROFILE, Profile, stored, work_dir
 from clickwatch.functions.decode import with_decoded
-from clickwatch.functions.timecols import minute_start, seconds_of, utc_date
+from clickwatch.functions.timecols import seconds_of, utc_date
 from clickwatch.operators.detectors import MEASURE_OF, detect, explode_flags, flag, threshold_of
-from clickwatch.operators.events import EVENT_COLUMNS, is_click
+from clickwatch.operators.events import EVENT_COLUMNS, is_click, with_window
 from clickwatch.operators.measures import measures_from_stats, window_stats
 from clickwatch.plans.settings import enabled_detectors, rule
 from clickwatch.sources.anomaly_lines import anomaly_lines
 from clickwatch.sources.topics import COORDINATES, RECORD_COLUMNS, RECORD_SCHEMA, topic_file_stream
 from clickwatch.storage import exists
+from clickwatch.streaming.batch_tables import read_batches, write_batch
+from clickwatch.streaming.landing import ingest_rates, landed_events, landed_rows, landing_writer, record_writer
 from clickwatch.streaming.measures import second_counts, stream_window_records
 
 LINE_SCHEMA = "value string, anomaly string, bucket string, batch bigint"
@@ -39,31 +40,13 @@ MEASURE_SCHEMA = (
     "ctr double, avg_gap double, gap_variance double, avg_delay double"
 )
 ANOMALY_SCHEMA = "uid string, window_start timestamp, window_end timestamp, anomaly string, value double"
-DECODED_SCHEMA = (
-    "topic string, kafka_partition int, kafka_offset bigint, broker_ts timestamp, uid string, event_type string, "
-    "ts bigint, ip string, impression_id string, value binary, reason string, rejected boolean"
-)
 ALERT_SCHEMA = "uid string, anomaly string, day date, window_start timestamp, value double"
-DROP_SCHEMA = (
-    "topic string, kafka_partition int, kafka_offset bigint, uid string, ts bigint, watermark bigint, "
-    "closed_windows int, batch_id bigint"
-)
-
-
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of a per-batch output table (empty when nothing was written yet)."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema + ", batch bigint")
-    return spark.read.schema(schema + ", batch bigint").parquet(path)
+WINDOW_RECORD_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, window_start timestamp"
 
 
 def decoded_stream(records: DataFrame) -> DataFrame:
     """Valid events of a record stream (copies are removed later, inside window state)."""
-    return _typed(with_decoded(records).where(F.col("reason").isNull()))
-
-
-def _typed(valid: DataFrame) -> DataFrame:
-    return valid.select(
+    return with_decoded(records).where(F.col("reason").isNull()).select(
         *COORDINATES,
         "broker_ts",
         "uid",
@@ -107,32 +90,15 @@ def anomalies_of_batch(
     return explode_flags(wide, key, rules)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch into its own ``batch=<id>`` partitions.
-
-    Dynamic partition overwrite makes a replayed batch replace exactly what
-    its first attempt wrote, so output is exactly once across restarts, and
-    a failed attempt leaves only hidden staging files.
-    """
-    (
-        df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch")
-        .format(fmt)
-        .save(path)
-    )
-
-
 def run_measures(records: DataFrame, out: str, checkpoint: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """All four measures per user and window, written once per closed window."""
     spark = records.sparkSession
 
     def emit(seconds: DataFrame, batch_id: int) -> None:
-        _write_batch(measures_of_batch(seconds), out, batch_id, "parquet")
+        write_batch(measures_of_batch(seconds), out, batch_id, "parquet")
 
     _run(closed_records(records, profile).writeStream.foreachBatch(emit), checkpoint)
-    return _read_batches(spark, out, MEASURE_SCHEMA).drop("batch")
+    return read_batches(spark, out, MEASURE_SCHEMA).drop("batch")
 
 
 def run_fraud_lines(
@@ -161,7 +127,7 @@ def fraud_lines_writer(
         lines = anomaly_lines(anomalies_of_batch(seconds, profile, detectors, key, mode), key)
         # Few files for each folder; adaptive execution splits the lines of a busy hour.
         lines = lines.select(F.col("line").alias("value"), "anomaly", "bucket").hint("rebalance", "anomaly", "bucket")
-        _write_batch(lines, out, batch_id, "text", ("anomaly", "bucket"))
+        write_batch(lines, out, batch_id, "text", ("anomaly", "bucket"))
 
     return closed_records(records, profile, key, window_time).writeStream.foreachBatch(emit)
 
@@ -172,10 +138,10 @@ def run_anomalies(
     """Anomaly rows with their windows and values, written once for each closed window."""
 
     def emit(seconds: DataFrame, batch_id: int) -> None:
-        _write_batch(anomalies_of_batch(seconds, profile), out, batch_id, "parquet")
+        write_batch(anomalies_of_batch(seconds, profile), out, batch_id, "parquet")
 
     _run(closed_records(records, profile, window_time=window_time).writeStream.foreachBatch(emit), checkpoint)
-    return _read_batches(records.sparkSession, out, ANOMALY_SCHEMA).drop("batch")
+    return read_batches(records.sparkSession, out, ANOMALY_SCHEMA).drop("batch")
 
 
 def read_committed_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -207,106 +173,18 @@ def run_alerts(records: DataFrame, out: str, checkpoint: str, profile: Profile =
             F.min_by("value", "window_start").alias("value"),
         ).persist()
         days = first.agg(F.min("day"), F.max("day")).first()
-        seen = _read_batches(spark, alerts_dir, ALERT_SCHEMA).where((F.col("batch") < batch_id) & F.col("day").between(*days))
+        seen = read_batches(spark, alerts_dir, ALERT_SCHEMA).where((F.col("batch") < batch_id) & F.col("day").between(*days))
         new = first.join(seen.select("uid", "anomaly", "day"), ["uid", "anomaly", "day"], "left_anti")
-        _write_batch(new, alerts_dir, batch_id, "parquet", ("day",))
+        write_batch(new, alerts_dir, batch_id, "parquet", ("day",))
         first.unpersist()
 
     _run(closed_records(records, profile).writeStream.foreachBatch(emit), checkpoint)
-    return _read_batches(spark, alerts_dir, ALERT_SCHEMA).select("uid", "anomaly", "day", "window_start", "value")
-
-
-def once(topics: DataFrame | list[DataFrame], reread_horizon: str) -> DataFrame:
-    """Each record of one or more topic streams once.
-
-    Every topic has a watermark of its own, and the slowest one holds: a topic that is ahead cannot
-    make first copies of another late.  Copies of a record carry the broker time of the first copy, so
-    the state of a record can go once all topics have passed it by the horizon.
-    """
-    streams = [topics] if isinstance(topics, DataFrame) else topics
-    marked = [s.withWatermark("broker_ts", reread_horizon) for s in streams]
-    return reduce(DataFrame.unionByName, marked).dropDuplicatesWithinWatermark(COORDINATES)
-
-
-def run_record_dedup(
-    topics: DataFrame | list[DataFrame], out: str, checkpoint: str, reread_horizon: str = "24 hours"
-) -> DataFrame:
-    """Each record once, on a stream, with state bounded by arrival time (see ``once``)."""
-    deduped = once(topics, reread_horizon).select(*COORDINATES, "broker_ts", "value")
-    spark = deduped.sparkSession
-    _run(deduped.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
-    return spark.read.parquet(out)
-
-
-def run_decoding(
-    topics: DataFrame | list[DataFrame], out: str, checkpoint: str, reread_horizon: str = "24 hours"
-) -> None:
-    """Decode each record of a stream once, for all jobs that read it.
-
-    One table takes both outcomes: events in the folder ``rejected=false``, and in ``rejected=true`` the
-    quarantine, with the raw bytes and the first reason that applies.
-    """
-    _run(decoding_writer(topics, out, reread_horizon), checkpoint)
+    return read_batches(spark, alerts_dir, ALERT_SCHEMA).select("uid", "anomaly", "day", "window_start", "value")
 
 
-def decoding_writer(topics: DataFrame | list[DataFrame], out: str, reread_horizon: str = "24 hours"):
-    """The stream writer of ``run_decoding``; the caller sets checkpoint and trigger."""
-    bad = F.col("reason").isNotNull()
-    rows = with_decoded(once(topics, reread_horizon)).withColumns({"value": F.when(bad, F.col("value")), "rejected": bad})
-    names = [field.split()[0] for field in DECODED_SCHEMA.split(", ")]
-    return rows.select(*names).writeStream.format("parquet").partitionBy("rejected").option("path", out)
-
-
-def decoded_events(spark: SparkSession, decoded: str, stream: bool = True) -> DataFrame:
-    """The events of a table that ``run_decoding`` writes."""
-    reader = spark.readStream if stream else spark.read
-    return _typed(reader.schema(DECODED_SCHEMA).parquet(decoded).where("not rejected"))
-
-
-def quarantined(spark: SparkSession, decoded: str) -> DataFrame:
-    """The rejected records of a table that ``run_decoding`` writes."""
-    rows = spark.read.schema(DECODED_SCHEMA).parquet(decoded).where("rejected")
-    return rows.select(*COORDINATES, "broker_ts", "value", "reason")
-
-
-def run_ingest_rates(
-    topics: DataFrame | list[DataFrame], out: str, checkpoint: str, reread_horizon: str = "24 hours"
-) -> DataFrame:
-    """Rows read, distinct records and valid events per topic and arrival minute.
-
-    Two small aggregations, each keyed by (topic, minute): one over all rows,
-    one over the de-duplicated records.  Both keep one counter per minute,
-    written as complete snapshots, and are joined when read.
-    """
-    deduped = once(topics, reread_horizon)
-    spark = deduped.sparkSession
-    records = topics if isinstance(topics, DataFrame) else reduce(DataFrame.unionByName, topics)
-    minute = minute_start(seconds_of(F.col("broker_ts"))).alias("minute")
-    rows = records.groupBy("topic", minute).agg(F.count(F.lit(1)).alias("rows_read"))
-    recs = with_decoded(deduped).groupBy("topic", minute).agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNull()).alias("valid")
-    )
-
-    def snapshot(path):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(path)
-
-        return write
-
-    _run(rows.writeStream.outputMode("complete").foreachBatch(snapshot(os.path.join(out, "rows"))), checkpoint + "-rows")
-    _run(
-        recs.writeStream.outputMode("complete").foreachBatch(snapshot(os.path.join(out, "records"))),
-        checkpoint + "-records",
-    )
-    rows_df = spark.read.parquet(os.path.join(out, "rows"))
-    recs_df = spark.read.parquet(os.path.join(out, "records"))
-    return rows_df.join(recs_df, ["topic", "minute"], "left").select(
-        "topic",
-        "minute",
-        "rows_read",
-        F.coalesce("records", F.lit(0)).alias("records"),
-        F.coalesce("valid", F.lit(0)).alias("valid"),
-    )
+def run_landing(records: DataFrame, out: str, checkpoint: str) -> None:
+    """Decode each record of a stream once, into a table of events and a quarantine (see ``landing_writer``)."""
+    _run(landing_writer(records, out), checkpoint)
 
 
 # Jobs over a folder of landed topic tables ------------------------------------
@@ -318,13 +196,6 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_file_stream(spark, topic_paths(tables_dir))
 
 
-def _topic_streams(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    """One stream for each topic."""
-    from clickwatch.plans.tables import topic_paths
-
-    return [topic_file_stream(spark, [p]) for p in topic_paths(tables_dir)]
-
-
 def _dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
     base = work_dir(spark, purpose)
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
@@ -343,8 +214,8 @@ def ctr_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end-to-end streaming job: anomaly lines, with invalid records quarantined alongside."""
     out, ck = _dirs(spark, "fraud-stream")
-    run_decoding(_topic_streams(spark, tables_dir), out + "-decoded", ck + "-decoded")
-    return run_fraud_lines(decoded_events(spark, out + "-decoded"), out, ck)
+    run_landing(_topic_stream(spark, tables_dir), out + "-landed", ck + "-landed")
+    return run_fraud_lines(landed_events(spark, out + "-landed"), out, ck)
 
 
 def detect_fraud_arrival_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,59 +231,48 @@ def alert_once_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record of the topics once, as it was read."""
     out, ck = _dirs(spark, "record-dedup")
-    return run_record_dedup(_topic_streams(spark, tables_dir), out, ck)
+    _run(record_writer(_topic_stream(spark, tables_dir), out), ck)
+    return landed_rows(spark, out, "records")
 
 
 def replay_topic_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One file stream for each topic, decoded, each record once."""
     out, ck = _dirs(spark, "replay")
-    run_decoding(_topic_streams(spark, tables_dir), out, ck)
-    return decoded_events(spark, out, stream=False).select(EVENT_COLUMNS)
+    run_landing(_topic_stream(spark, tables_dir), out, ck)
+    return landed_events(spark, out, stream=False).select(EVENT_COLUMNS)
 
 
 def ingest_rate_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read, distinct records and valid events per topic and arrival minute."""
     out, ck = _dirs(spark, "ingest-rate")
-    return run_ingest_rates(_topic_streams(spark, tables_dir), out, ck)
+    run_landing(_topic_stream(spark, tables_dir), out, ck)
+    return ingest_rates(spark, out)
 
 
 def run_late_drops(records: DataFrame, out: str, checkpoint: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Events that arrive after the watermark passed the end of some of their windows.
-
-    Spark advances the watermark between micro-batches: for batch ``i`` it is
-    the largest event time of batches before ``i`` minus the out-of-order
-    bound.  Each batch records its largest event time under its batch id, so
-    the watermark of a replayed batch is rebuilt from earlier batches only;
-    one row per dropped event gives the watermark it met and how many of its
-    windows had closed.
+    """Events that the windowed stream left out of some of their windows, since these had closed before.
+
+    The stream writes down which records each closed window held.  What is missing there, compared with all
+    landed events and the windows that they belong to, came too late.  Returns one row for each such event:
+    its coordinates, ``uid``, ``ts``, the number of ``missed_windows`` and the start of the first one.
     """
     spark = records.sparkSession
-    events = decoded_stream(records)
-    state_dir = os.path.join(out, "max_event_time")
-    dropped_dir = os.path.join(out, "dropped")
-    size, slide, bound = profile.size, profile.slide, profile.max_delay_s
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        earlier = _read_batches(spark, state_dir, "max_ts bigint").where(F.col("batch") < batch_id)
-        prior = earlier.agg(F.max("max_ts")).first()[0]
-        _write_batch(batch.agg(F.max("ts").alias("max_ts")), state_dir, batch_id, "parquet")
-        if prior is not None:
-            watermark = prior - bound
-            first_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide))
-            starts = F.transform(
-                F.sequence(F.lit(0), F.lit(-(-size // slide) - 1)), lambda k: first_start - k * slide
-            )
-            closed = F.size(F.filter(starts, lambda s: s + size <= F.lit(watermark))).cast("int")
-            dropped = batch.select(
-                *COORDINATES, "uid", "ts", F.lit(watermark).alias("watermark"), closed.alias("closed_windows"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            ).where(F.col("closed_windows") > 0)
-            _write_batch(dropped, dropped_dir, batch_id, "parquet")
-        batch.unpersist()
-
-    _run(events.writeStream.foreachBatch(emit), checkpoint)
-    return _read_batches(spark, dropped_dir, DROP_SCHEMA).drop("batch")
+    run_landing(records, f"{out}/landed", f"{checkpoint}/landed")
+
+    def emit(closed: DataFrame, batch_id: int) -> None:
+        write_batch(closed.select(*COORDINATES, "window_start"), f"{out}/closed", batch_id)
+
+    _run(closed_records(landed_events(spark, f"{out}/landed"), profile).writeStream.foreachBatch(emit), f"{checkpoint}/windows")
+    events = landed_events(spark, f"{out}/landed", stream=False)
+    end = (events.agg(F.max("ts")).first()[0] or 0) - profile.max_delay_s
+    due = with_window(events, "event_time", profile.size, profile.slide).where(F.unix_seconds("window_end") <= end)
+    held = read_batches(spark, f"{out}/closed", WINDOW_RECORD_SCHEMA).drop("batch")
+    missed = due.join(held, [*COORDINATES, "window_start"], "left_anti")
+    return missed.groupBy(*COORDINATES, "uid", "ts").agg(
+        F.count("*").cast("int").alias("missed_windows"), F.min("window_start").alias("first_missed")
+    )
 
 
 def run_by_slices(spark: SparkSession, tables_dir: str, purpose: str, run, slice_s: int = 3600) -> DataFrame:
@@ -485,7 +345,7 @@ def settings_writers(events: DataFrame, settings: DataFrame, out: str) -> Iterat
         def emit(records: DataFrame, batch_id: int, windows=windows, rules=rules) -> None:
             lines = anomaly_lines(explode_flags(measures_of_batch(records), "uid", rules))
             lines = lines.select(F.col("line").alias("value"), F.col("anomaly").alias("output_dir"), "bucket", F.lit(windows).alias("windows"))
-            _write_batch(lines.hint("rebalance", "output_dir", "bucket"), out, batch_id, "text", ("output_dir", "bucket", "windows"))
+            write_batch(lines.hint("rebalance", "output_dir", "bucket"), out, batch_id, "text", ("output_dir", "bucket", "windows"))
 
         profile = Profile(size=size, slide=slide, max_delay_s=delay)
         yield windows, closed_records(events, profile).writeStream.foreachBatch(emit)
@@ -496,7 +356,7 @@ def continuous_fraud_job(spark: SparkSession, tables_dir: str, slice_s: int = 36
     from clickwatch.plans.tables import settings
 
     def step(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
-        run_decoding(records, f"{out}/decoded", f"{checkpoint}/decoded")
-        return run_settings(decoded_events(spark, f"{out}/decoded"), settings(spark, tables_dir), f"{out}/lines", checkpoint)
+        run_landing(records, f"{out}/landed", f"{checkpoint}/landed")
+        return run_settings(landed_events(spark, f"{out}/landed"), settings(spark, tables_dir), f"{out}/lines", checkpoint)
 
     return run_by_slices(spark, tables_dir, "continuous-fraud", step, slice_s)

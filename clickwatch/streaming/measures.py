@@ -65,6 +65,7 @@ def stream_window_records(
         "ts",
         "n_click",
         (1 - F.col("n_click")).alias("n_display"),
+        *COORDINATES,
     )
 
 

@@ -14,6 +14,7 @@ from clickwatch.operators.measures import click_gaps
 from clickwatch.sources.anomaly_lines import read_anomaly_lines, write_anomaly_lines
 from clickwatch.sources.topics import RECORD_SCHEMA, topic_file_stream
 from clickwatch.streaming import jobs
+from clickwatch.streaming.landing import landed_events
 
 GOOD = '{"eventType":"click","uid":"u","timestamp":5}'
 
@@ -60,9 +61,10 @@ def test_a_topic_that_is_ahead_makes_no_record_late(spark):
     for part in range(5):
         rows = [_record("clicks", part * 10 + i, part * 10 + i) for i in range(4)] * 2
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(clicks)
-    topics = [topic_file_stream(spark, [p], max_files_per_trigger=1) for p in (displays, clicks)]
+    topics = topic_file_stream(spark, [displays, clicks], max_files_per_trigger=1)
     out = work_dir(spark, "once")
-    got = jobs.run_record_dedup(topics, out + "/out", out + "/checkpoint")
+    jobs.run_landing(topics, out + "/out", out + "/checkpoint")
+    got = landed_events(spark, out + "/out", stream=False)
     assert dict(got.groupBy("topic").count().collect()) == {"displays": 30, "clicks": 20}
 
 
@@ -78,10 +80,11 @@ def test_constant_rate_is_no_outlier(spark):
 def test_anomaly_lines_keep_odd_ids_and_may_be_none(spark):
     schema = "uid string, window_start timestamp, window_end timestamp, anomaly string, value double"
     end = datetime(2026, 5, 4, 1, tzinfo=timezone.utc)
-    rows = spark.createDataFrame([("a\rb", end, end, "ctr", 0.5), ("a\nb,(c)", end, end, "ctr", 1.0)], schema)
+    ids = ["a\rb", "a\nb,(c)", "a\\nb", "\\", "\\\n\\\\n", "\\(a", "", " ,)"]
+    rows = spark.createDataFrame([(uid, end, end, "ctr", i / 2) for i, uid in enumerate(ids)], schema)
     out = work_dir(spark, "lines")
     write_anomaly_lines(rows, out + "/some")
-    assert {(r["uid"], r["value"]) for r in read_anomaly_lines(spark, out + "/some").collect()} == {("a\rb", 0.5), ("a\nb,(c)", 1.0)}
+    assert {r["value"]: r["uid"] for r in read_anomaly_lines(spark, out + "/some").collect()} == {i / 2: uid for i, uid in enumerate(ids)}
     write_anomaly_lines(rows.limit(0), out + "/none")
     assert read_anomaly_lines(spark, out + "/none").collect() == []
 
