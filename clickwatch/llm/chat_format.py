@@ -4,8 +4,9 @@ Each turn becomes ``<s>role``, a line break, the text, ``</s>`` and a line break
 look like control strings (``<s>``, ``</s>``, ``[INST]``, ``[/INST]``) get a backslash after their first
 character, and one more if they already have some, so that taking one away restores the text.
 
-The strings of a batch are assembled by column: segment lengths give offsets, offsets give the place of
-every byte, and headers and texts are copied into one buffer that Arrow then reads as strings.
+Strings are assembled by column: segment lengths give offsets, offsets give the place of every byte, and
+headers and texts are copied into one buffer that Arrow then reads as strings.  Conversations are taken a few
+megabytes at a time, so a task needs memory for its longest conversation, whatever their number.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from clickwatch.llm.arrays import text_bytes
+from clickwatch.llm.arrays import blocks, text_bytes
 
 OPEN, CLOSE = "<s>", "</s>\n"
 CONTROLS = ((r"<(\\*/?s>)", "<"), (r"\[(\\*/?INST\])", "["))
 ASSISTANT = "assistant"
+#: Bytes whose places are worked out at once.
+COPY_BYTES = 1 << 20
 
 
 def _escape(texts: pa.Array) -> pa.Array:
@@ -48,23 +51,40 @@ def _read_role(header: str) -> str:
 
 
 def _copy(target: np.ndarray, to: np.ndarray, source: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-    """Copy ``size[i]`` bytes from ``source[start[i]]`` to ``target[to[i]]`` for all i at once."""
-    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    target[np.repeat(to, size) + within] = source[np.repeat(start, size) + within]
+    """Copy ``size[i]`` bytes from ``source[start[i]]`` to ``target[to[i]]`` for all i."""
+    ends = np.cumsum(size)
+    at = 0
+    while at < len(size):
+        # The places of as many segments as fit at once; a longer one is copied as it stands.
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + COPY_BYTES, "right")))
+        if stop == at + 1:
+            target[to[at] : to[at] + size[at]] = source[start[at] : start[at] + size[at]]
+        else:
+            some = size[at:stop]
+            within = np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some)
+            target[np.repeat(to[at:stop], some) + within] = source[np.repeat(start[at:stop], some) + within]
+        at = stop
+
+
+def _starts(keys: pa.Array) -> np.ndarray:
+    """The rows whose key differs from the one before; null is a key like any other."""
+    here, before = keys[1:], keys[:-1]
+    none, was_none = pc.is_null(here), pc.is_null(before)
+    new = pc.if_else(pc.or_(none, was_none), pc.xor(none, was_none), pc.not_equal(here, before))
+    return np.flatnonzero(np.append(len(keys) > 0, new.to_numpy(zero_copy_only=False)))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables in which every key is complete; rows come sorted by key."""
+    """Tables in which every key is complete; equal keys come one after the other."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not len(batch):
             continue
         keys = batch.column(key)
-        if held and keys[0] != held[-1].column(key)[-1]:
+        if held and keys[0].as_py() != held[-1].column(key)[-1].as_py():
             yield pa.Table.from_batches(held)
             held = []
-        ids = pc.rank(keys, sort_keys="ascending", tiebreaker="dense").to_numpy()
-        cut = int(np.searchsorted(ids, ids[-1]))
+        cut = int(_starts(keys)[-1])
         if cut:
             yield pa.Table.from_batches([*held, batch.slice(0, cut)])
             held = []
@@ -74,7 +94,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
 
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_groups(batches, "conv_id"):
+    for table in _whole_groups(blocks(batches, "text"), "conv_id"):
         table = table.combine_chunks()
         columns = {c: table.column(c).chunk(0) for c in table.column_names}
         roles = pc.fill_null(columns["role"], "").dictionary_encode()
@@ -95,7 +115,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out[(end[:, None] - len(CLOSE) + np.arange(len(CLOSE))).ravel()] = np.tile(np.frombuffer(CLOSE.encode(), np.uint8), len(size))
 
         conv = columns["conv_id"]
-        first = np.flatnonzero(np.append(True, pc.not_equal(conv[1:], conv[:-1]).to_numpy(zero_copy_only=False)))
+        first = _starts(conv)
         offsets = np.append(begin[first], end[-1])
         learned = np.flatnonzero(np.array([r == ASSISTANT for r in roles.dictionary.to_pylist()])[role])
         home = np.searchsorted(first, learned, "right") - 1
@@ -116,7 +136,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; turns are put in order of ``turn``, and
     equal ones in order of role and text.  ``loss`` lists the byte spans of ``formatted`` that hold
-    what the assistant says.  A null text or role is empty.  All turns of a conversation are gathered
+    what the assistant says.  A null text or role is empty.  Turns without a ``conv_id`` are one conversation.  All turns of a conversation are gathered
     where its string is built, as the string itself must be.
     """
     kind = turns.schema["conv_id"].dataType.simpleString()

@@ -134,6 +134,11 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
     )
 
 
+def _groups(prints: DataFrame, distance: int) -> DataFrame:
+    """``print`` and ``component``, a fingerprint that all those linked with it share; lone fingerprints are left out."""
+    return connected_components(links(prints, distance), "a", "b").withColumnRenamed("node", "print")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for each row of ``docs``.
 
@@ -144,8 +149,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     classes = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprint-classes")
-    groups = connected_components(links(classes, distance), "a", "b").withColumnRenamed("node", "print")
-    named = classes.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    named = classes.join(_groups(classes, distance), "print", "left").withColumn("component", F.coalesce("component", "print"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     merged = named.join(smallest, "component").select("print", "component_id")
     return prints.join(merged, "print", "left").select(
@@ -154,9 +158,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate of smaller ``doc_id``, unchanged.
+    """One row of ``docs`` for each group of near duplicates, unchanged.
 
-    One document of each group stays.  Rows without ``doc_id`` stay too.
+    The row with the smallest ``doc_id`` stays; rows without one come last.  Each row is judged by its own
+    text, so rows that share an id but not a text can both stay, and of repeated rows one does.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # What tells rows apart: the id, and a hash of both id and text.
+    own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text", "doc_id").alias("hash"))
+    rows = docs.select(own.alias("doc_id"), "text")
+    classes = stored(fingerprints(rows, shingle).groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprint-classes")
+    named = classes.join(_groups(classes, distance), "print", "left")
+    kept = named.groupBy(F.coalesce("component", "print")).agg(F.min("first").alias("first"))
+    key = [F.coalesce(F.col("first.doc_id").cast("string"), F.lit("")).alias("id"), F.col("first.hash").alias("hash")]
+    whole = docs.select(own.alias("first"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    found = whole.select(*key, "doc").join(kept.select(*key), ["id", "hash"])
+    return found.dropDuplicates(["id", "hash"]).select("doc.*")

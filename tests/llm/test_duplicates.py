@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from clickwatch.llm.repeats import _segments, remove_repeats
 from clickwatch.llm.simhash import drop_near_duplicates, near_duplicates
@@ -118,7 +119,17 @@ def test_simhash_groups_match_brute_force(make_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcd"]
+    rows = [(1, texts[0], 5)] * 3 + [(1, texts[1], 5), (2, texts[1], 5), (None, texts[2], 5), (None, texts[2], 5), (None, texts[0], 5), (3, None, 5), (4, "", 5), (7, texts[3], 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("text is null or doc_id is null or doc_id in (1, 7)").where(F.col("text").isNull() | (F.col("text") != texts[0]) | F.col("doc_id").isNotNull()).distinct().collect()))
+
+
 def test_simhash_of_no_rows(make_docs):
+    assert drop_near_duplicates(make_docs([])).collect() == []
     assert near_duplicates(make_docs([])).collect() == []
 
 

@@ -2,12 +2,15 @@
 
 import random
 import re
+import time
+import tracemalloc
 
+import pyarrow as pa
 import tiktoken
 
 from clickwatch.llm import decontaminate
 from clickwatch.llm.byte_bpe import PATTERN, encode, read_ranks
-from clickwatch.llm.chat_format import format_chats, read_chats
+from clickwatch.llm.chat_format import _format, format_chats, read_chats
 from clickwatch.llm.decontaminate import drop_contaminated, find_benchmark_words
 from clickwatch.llm.languages import identify_languages, learn_languages
 from clickwatch.llm.licenses import find_licenses
@@ -99,6 +102,27 @@ def test_chats_read_back(spark):
     assert read_chats(format_chats(table.limit(0))).collect() == []
 
 
+def test_turns_without_an_id_are_a_conversation(spark):
+    # Made-up turns; the batches are small, so that conversations go on from one to the next.
+    rows = [(c, i, "assistant" if i % 2 else "user", f"{c} says {i}") for c in (None, 1, 2) for i in range(7)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        read = read_chats(format_chats(table)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r["conv_id"]: [t["text"] for t in r["turns"]] for r in read} == {c: [f"{c} says {i}" for i in range(7)] for c in (None, 1, 2)}
+
+
+def test_many_long_turns_need_little_memory():
+    batch = pa.record_batch({"conv_id": [i // 20 for i in range(2000)], "turn": [0] * 2000, "role": ["user"] * 2000, "text": ["ab " * 33_000] * 2000})
+    tracemalloc.start()
+    size = sum(sum(map(len, out.column("formatted").to_pylist())) for out in _format(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size > 2000 * 99_000 and peak < 60e6
+
+
 def test_main_region_is_the_best_of_all():
     rng = random.Random(1)
     for _ in range(200):
@@ -137,6 +161,43 @@ def test_asides_never_hold_the_main_text():
     assert [main_text(p, Weights([])) for p in pages] == ["Big news\nOne two three four"] * len(pages)
 
 
+def test_what_belongs_to_the_text_stays():
+    # Made-up pages.
+    text = "<p>One two three four five six seven</p>"
+    pages = {
+        f'<article><h2 id="related-work">Related work</h2>{text}<h3 class="social">Social security</h3><p id="cookies">Cookies</p></article>': "Related work\nOne two three four five six seven\nSocial security\nCookies",
+        f'<article>{text}<section id="related-work"><h2>Related <i>work</i></h2><p>More</p></section></article>': "One two three four five six seven\nRelated work\nMore",
+        f'<article>{text}<section id="related"><h2>Read on</h2><p>More</p></section></article>': "One two three four five six seven",
+        f'<article>{text}<form action="/">Sign up for our weekly letter<input name="a"></form><p>End</p></article>': "One two three four five six seven\nEnd",
+        f"<article><p title=it's>First</p>{text}<p title='a>b' id=x data-id=\"ads\">Last</p></article>": "First\nOne two three four five six seven\nLast",
+        f'<div class="xyz">Trending now in your town</div><div>{text}</div><div class="q7">All rights kept</div>': "One two three four five six seven",
+        f'<div class="xyz"><p>Trending now</p></div><article>{text}</article><div><p>All rights kept and more words than the text has</p></div>': "One two three four five six seven",
+        f"<html><head><title>T</title><body>{text}": "One two three four five six seven",
+    }
+    assert {p: main_text(p, Weights([])) for p in pages} == pages
+
+
+def test_broken_pages_take_linear_time():
+    text = "<p>One two</p>"
+    pages = [
+        lambda n: "<a " * n,
+        lambda n: "<a b='" * n + "'",
+        lambda n: "<div>" * n + "</p>" * n + text,
+        lambda n: "<article>" * n + text,
+        lambda n: "<!--" * n,
+        lambda n: '<h1 id="ads">a' * n,
+        lambda n: "<form>" * n + text,
+        lambda n: "<div id='ads'><h1>a</h1>" * n,
+        lambda n: "<script" * n,
+        lambda n: "<a " + "class =" * n,
+        lambda n: "<a class" + " " * n,
+    ]
+    for page in pages:
+        start = time.process_time()
+        main_text(page(20_000), Weights([]))
+        assert time.process_time() - start < 3, page(1)  # quadratic time would be minutes
+
+
 def test_main_text_keeps_lists_and_what_surrounds_asides(spark):
     # Made-up pages: lists stand only in the menus of the pages that the weights are learned from.
     items = lambda n: "<ul>" + "".join(f'<li><a href="/{i}">item{i}</a></li>' for i in range(n)) + "</ul>"
@@ -160,6 +221,14 @@ def test_languages_of_held_out_texts(spark, small_dir, make_docs):
     assert {(r["lang"], r["score"], r["rejected"]) for r in odd} == {("und", 0.0, True)}
 
 
+def test_languages_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, None, "Some text"), (2, None, None), (3, "en", "12")], "doc_id long, lang string, text string")
+    for known in (docs, docs.limit(0)):
+        found = identify_languages(docs, learn_languages(known)).collect()
+        assert sorted((r["doc_id"], r["lang"], r["score"]) for r in found) == [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0)]
+    assert identify_languages(docs.limit(0), learn_languages(docs)).collect() == []
+
+
 def test_rare_languages_keep_their_letters_beside_a_large_one(spark):
     rng = random.Random(7)
     # Made-up texts: over a million different n-grams of one language, each seen more often than those of the other.
