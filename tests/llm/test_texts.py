@@ -35,27 +35,48 @@ def test_tokens_match_tiktoken_and_decode_to_the_text(make_docs, ranks_path):
 
 
 def test_licences(make_docs):
-    texts = [
-        "See the MIT License, or the mit-license; not permit license.",
-        "Licensed under the Apache License, Version 2.0.",
-        "GNU Lesser General Public\nLicense",
-        "license mit",
-        "Licensed under CC BY-NC 4.0.",
-        *ODD,
-    ]
-    rows = {r["doc_id"]: r for r in find_licenses(make_docs(list(enumerate(texts)))).collect()}
-    places = lambda i: sorted((f["label"], f["start"]) for f in rows[i]["found"])
-    assert places(0) == [("mit", 2), ("mit", 6)]
-    assert places(1) == [("apache", 3), ("apache-2.0", 3)]
-    assert places(2) == [("gpl", 2), ("lgpl", 1)]
-    assert places(3) == []
-    assert places(4) == [("cc-by-nc", 2)]
-    assert all(places(i) == [] for i in range(5, len(texts)))
-    assert rows[1]["n_words"] == 8 and rows[5]["n_words"] == 0
+    texts = {
+        "See the MIT License, or the mit-license; not permit license.": [("mit", 2), ("mit", 6)],
+        "Licensed under the Apache License, Version 2.0.": [("apache", 3), ("apache-2.0", 3)],
+        "GNU Lesser General Public\nLicense": [("gpl", 2), ("lgpl", 1)],
+        "license mit": [],
+        "Licensed under CC BY-NC 4.0.": [("cc-by-nc-4.0", 2)],
+        "CC BY-NC-SA": [("cc-by-nc-sa", 0)],
+        "Creative Commons Attribution-ShareAlike 3.0": [("cc-by-sa-3.0", 0)],
+        "subject to the Mozilla Public License, version 1.1": [("mpl-1.1", 3)],
+        "the terms of the Mozilla Public License, v. 2.0.": [("mpl-2.0", 4)],
+        "GNU Lesser General Public License, version 2.1": [("gpl", 2), ("lgpl-2.1", 1)],
+        "the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or": [("agpl-3.0", 2), ("gpl", 3)],
+        "the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version": [("gpl", 2), ("gpl-2.0", 1)],
+        "GNU General Public License version 2 or version 3": [("gpl", 1), ("gpl-2.0", 0)],
+        "all source and binary forms": [],
+        "SPDX-License-Identifier: BSD-3-Clause": [("bsd-3-clause", 0)],
+        "Boost Software License - Version 1.0": [("bsl-1.0", 0)],
+        "This is free and unencumbered software released into the public domain.": [("unlicense", 0)],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": [("isc", 0)],
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that: 1. Redistributions of source code must retain this notice. "
+        "2. Redistributions in binary form must reproduce the above copyright notice. 3. Neither the name of the author nor of the contributors may be used to endorse or promote products.": [("bsd-3-clause", 0)],
+    }
+    rows = {r["doc_id"]: r for r in find_licenses(make_docs(list(enumerate([*texts, *ODD])))).collect()}
+    found = {t: sorted((f["label"], f["start"]) for f in rows[i]["found"]) for i, t in enumerate(texts)}
+    assert found == texts
+    assert all(rows[i]["found"] == [] for i in range(len(texts), len(texts) + len(ODD)))
+    assert rows[1]["n_words"] == 8 and rows[len(texts)]["n_words"] == 0
     assert all(0 < f["score"] <= 1 for r in rows.values() for f in r["found"])
     assert find_licenses(make_docs([])).collect() == []
 
 
+def test_licence_names_match_brute_force(make_docs):
+    rng = random.Random(8)
+    vocabulary = ["MIT", "license", "Apache", "general", "public", "gnu", "cc", "by", "nc", "v2", "version", "2", "0", "é"]
+    texts = [rng.choice([" ", "-", ", "]).join(rng.choices(vocabulary, k=rng.randrange(60))) for _ in range(300)]
+    names = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    for row in find_licenses(make_docs(list(enumerate(texts)))).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[row["doc_id"]]))
+        want = sorted((label, i) for name, label in names.items() for i in range(len(words)) if tuple(words[i : i + len(name)]) == name)
+        assert sorted((f["label"], f["start"]) for f in row["found"] if f["base"]) == want and row["n_words"] == len(words)
+
+
 def test_benchmark_passages(spark, make_docs):
     item = " ".join(f"q{i}" for i in range(20))
     items = spark.createDataFrame([(7, item), (10, "Short one!"), (None, "nameless item"), (8, None), (9, "..."), (7, item)], "item_id long, text string")
