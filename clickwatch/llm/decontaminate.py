@@ -1,27 +1,23 @@
 """Finds passages of benchmark items in training texts.
 
-Benchmark texts are cut into windows of words.  The distinct windows of a bounded number of items fit
-in a broadcast hash set, against which every window of every text is looked up; a larger benchmark is
-scanned in several such sets.  Each hit is verified word by word.
+Benchmark texts are cut into windows of words.  A hash set of all windows goes to every worker, eight bytes for
+each, and every window of every text is looked up in it.  The few that are found are verified by a join on the
+words themselves, which also names the items.  Neither the windows' words nor their items pass through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwatch.config import stored
 from clickwatch.llm.arrays import LOWER, PUNCTUATION, Rolling, U, blocks, span_hashes, text_bytes, word_spans
 from clickwatch.llm.shared import Shared
 
-#: Most benchmark text that one broadcast set is built from.
-SET_BYTES = 32 << 20
-
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     raw, offsets = text_bytes(column)
@@ -29,74 +25,87 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return raw, *word_spans(raw, offsets, PUNCTUATION)
 
 
-class WindowSet:
-    """The distinct word windows of some items, sorted by hash, with the items of each."""
+def _joined(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, length: np.ndarray) -> list[bytes]:
+    """The words of each window, joined by spaces."""
+    whole = raw.tobytes()
+    starts, ends = starts.tolist(), ends.tolist()
+    return [b" ".join(whole[starts[i] : ends[i]] for i in range(a, a + n)) for a, n in zip(first.tolist(), length.tolist(), strict=True)]
 
-    def __init__(self, items: list[int | None], texts: list[str | None], size: int):
-        raw, starts, ends, rows = _words(pa.array(texts, pa.string()))
+
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The windows of benchmark items, and the hashes of each one's words."""
+    for block in blocks(batches, "text"):
+        raw, starts, ends, rows = _words(block.column("text"))
         counts = np.diff(rows)
         length = np.minimum(counts, size)
         windows = np.where(counts > 0, counts - length + 1, 0)
-        item = np.repeat(np.arange(len(texts)), windows)
+        item = np.repeat(np.arange(len(block)), windows)
         first = rows[item] + np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        self.words = np.unique(span_hashes(raw, starts, ends))
-        hashes = Rolling(span_hashes(raw, starts, ends)).of(first, first + length[item]) + length[item].astype(U)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, begin = np.unique(hashes[order], return_index=True)
-        self.lengths = np.unique(length[length > 0])
-        words = [raw[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        self.texts = [b" ".join(words[first[i] : first[i] + length[item[i]]]) for i in order[begin]]
-        self.items = [
-            sorted({str(items[i]) for i in item[group] if items[i] is not None}) for group in np.split(order, begin[1:])
-        ]
+        words = span_hashes(raw, starts, ends)
+        hashes = Rolling(words).of(first, first + length[item]) + length[item].astype(U)
+        for at in range(0, len(first), 10_000):
+            some = slice(at, at + 10_000)
+            yield pa.record_batch(
+                {
+                    "item": block.column("item_id").take(pa.array(item[some])),
+                    "length": pa.array(length[item[some]], pa.int32()),
+                    "hash": pa.array(hashes[some].view(np.int64)),
+                    "last": pa.array(words[first[some] + length[item[some]] - 1].view(np.int64)),
+                    "words": pa.array(_joined(raw, starts, ends, first[some], length[item[some]]), pa.binary()).cast(pa.string()),
+                }
+            )
+
+
+class WindowSet:
+    """Hashes of the windows and of all their words, sorted, and the lengths that windows have."""
+
+    def __init__(self, windows: DataFrame):
+        column = lambda name: np.sort(windows.select(name).distinct().toArrow()[name].to_numpy().view(U))
+        self.hashes, self.last = column("hash"), column("last")
+        self.lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
+
+
+def _held(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
 
 
 def _scan(batches: Iterator[pa.RecordBatch], known: WindowSet) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "words": pa.string()}))
     for block in blocks(batches, "text"):
         raw, starts, ends, rows = _words(block.column("text"))
         words = span_hashes(raw, starts, ends)
-        place = np.minimum(np.searchsorted(known.words, words), max(len(known.words) - 1, 0))
-        # Windows can only start where all their words occur in the benchmark at all.
-        strange = np.cumsum(known.words[place] != words) if len(known.words) else np.arange(1, len(words) + 1)
-        strange = np.concatenate([[0], strange])
         rolling = Rolling(words)
-        row_end = np.repeat(rows[1:], np.diff(rows))
-        edge = np.zeros(len(words) + 1, np.int64)
-        found: list[set[str]] = [set() for _ in range(len(block))]
-        for length in known.lengths.tolist():
-            at = np.flatnonzero(np.arange(length, len(words) + length) <= row_end)
-            at = at[strange[at + length] == strange[at]]
-            hashes = rolling.of(at, at + length) + U(length)
-            slot = np.minimum(np.searchsorted(known.hashes, hashes), len(known.hashes) - 1)
-            hit = known.hashes[slot] == hashes
-            for start, window in zip(at[hit].tolist(), slot[hit].tolist(), strict=True):
-                if b" ".join(raw[starts[i] : ends[i]].tobytes() for i in range(start, start + length)) == known.texts[window]:
-                    edge[start] += 1
-                    edge[start + length] -= 1
-                    found[int(np.searchsorted(rows, start, "right")) - 1].update(known.items[window])
-        covered = np.flatnonzero(np.cumsum(edge)[:-1] > 0)
-        row = np.searchsorted(rows, covered, "right") - 1
-        cuts = np.searchsorted(row, np.arange(len(block) + 1))
+        # A window can only end with a word that ends one of the benchmark's.
+        last = np.flatnonzero(_held(known.last, words)) if known.lengths else np.zeros(0, np.int64)
+        row_start = np.repeat(rows[:-1], np.diff(rows))
+        found, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for length in known.lengths:
+            at = last - length + 1
+            at = at[at >= row_start[last]]
+            hit = at[_held(known.hashes, rolling.of(at, at + length) + U(length))]
+            found.append(hit)
+            sizes.append(np.full(len(hit), length))
+        first, length = np.concatenate(found), np.concatenate(sizes)
+        order = np.argsort(first, kind="stable")
+        first, length = first[order], length[order]
+        row = np.searchsorted(rows, first, "right") - 1
+        spans = pa.StructArray.from_arrays(
+            [pa.array(first - rows[row], pa.int32()), pa.array(length, pa.int32()), pa.array(_joined(raw, starts, ends, first, length), pa.binary()).cast(pa.string())],
+            fields=list(kind.value_type),
+        )
         yield pa.record_batch(
             {
-                **{c: block.column(c) for c in block.schema.names if c != "text"},
+                "doc_id": block.column("doc_id"),
+                "key": block.column("key"),
                 "n_words": pa.array(np.diff(rows), pa.int64()),
-                "hit_words": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(covered - rows[row], pa.int32())),
-                "items": pa.array([sorted(x) for x in found], pa.list_(pa.string())),
+                "hits": pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(block) + 1)), pa.int32()), spans).cast(kind),
             }
         )
 
 
-def _sets(benchmark: DataFrame, size: int) -> list[WindowSet]:
-    """One set for each ``SET_BYTES`` of benchmark text."""
-    total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = -(-total // SET_BYTES) or 1
-    out = []
-    for part in range(parts):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else benchmark
-        rows = rows.select("item_id", "text").collect()
-        out.append(WindowSet([r[0] for r in rows], [r[1] for r in rows], size))
-    return out
+def _key() -> Column:
+    """What tells texts apart: the id and a hash of both id and text.  Rows alike in both have the same words."""
+    return F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.xxhash64("text", "doc_id").alias("hash"))
 
 
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = 13, one_in: int = 20) -> DataFrame:
@@ -105,30 +114,39 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = 13,
     Words are lower-cased (A-Z) runs of letters, digits and non-ASCII characters.  A window is
     ``size`` neighbouring words of an item, or all words of a shorter one.  Returns ``doc_id``,
     ``n_words``, ``hit_words`` (their places, from 0), ``items`` (the ids of the items found, sorted as
-    text), ``contaminated`` (at least one word in ``one_in`` is hit) and ``doc`` (a struct with the
-    whole row of ``docs``).
+    text), ``contaminated`` (at least one word in ``one_in`` is hit) and ``key``, which equal rows share.
 
     Null texts and texts without words are never hit.  Items without an id hit words, but aren't
     listed.  An empty benchmark hits nothing.
     """
-    spark = docs.sparkSession
-    known = [Shared(spark, s) for s in _sets(benchmark, size)]
-    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    result = "n_words long, hit_words array<int>, items array<string>"
-    if len(known) == 1:
-        found = rows.mapInArrow(lambda b: _scan(b, known[0].value), f"doc_id {kinds['doc_id']}, doc {kinds['doc']}, {result}")
-    else:
-        # Rows may be wholly alike, so each gets a number, which is stored to be the same in every scan.
-        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
-        scans = [rows.select("row", "text").mapInArrow(lambda b, k=k: _scan(b, k.value), f"row long, {result}") for k in known]
-        merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-        found = reduce(DataFrame.unionByName, scans).groupBy("row").agg(F.first("n_words").alias("n_words"), merged("hit_words"), merged("items"))
-        found = rows.select("row", "doc_id", "doc").join(found, "row").drop("row")
-    hits = F.size("hit_words")
-    return found.withColumn("contaminated", (hits > 0) & (hits * F.lit(one_in) >= F.col("n_words")))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
+    windows = stored(items.mapInArrow(lambda b: _windows(b, size), "item string, length int, hash long, last long, words string"), "benchmark-windows")
+    known = Shared(docs.sparkSession, WindowSet(windows))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scanned = stored(
+        docs.select("doc_id", _key().alias("key"), "text").mapInArrow(
+            lambda b: _scan(b, known.value),
+            f"doc_id {kind}, key struct<id:string,hash:bigint>, n_words long, hits array<struct<start:int,length:int,words:string>>",
+        ),
+        "benchmark-hits",
+    )
+    hits = scanned.where(F.size("hits") > 0).select("key", F.inline("hits")).distinct()
+    named = stored(windows.groupBy("words").agg(F.collect_set("item").alias("items")), "benchmark-items")
+    places = F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("length") - 1)))
+    verified = hits.join(named, "words").groupBy("key").agg(
+        F.array_sort(F.array_distinct(places)).alias("hit_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    hit_words = F.coalesce("hit_words", F.array().cast("array<int>"))
+    found = scanned.drop("hits").join(verified, "key", "left").select(
+        "doc_id", "key", "n_words", hit_words.alias("hit_words"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+    )
+    count = F.size("hit_words")
+    return found.withColumn("contaminated", (count > 0) & (count * F.lit(one_in) >= F.col("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 13, one_in: int = 20) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged."""
-    return find_benchmark_words(docs, benchmark, size, one_in).where("not contaminated").select("doc.*")
+    found = stored(find_benchmark_words(docs, benchmark, size, one_in).where("contaminated").select("key").distinct(), "contaminated")
+    rows = docs.select(_key().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return rows.join(found, "key", "left_anti").select("doc.*")

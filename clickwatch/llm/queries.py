@@ -91,7 +91,11 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected severity of each document, and whether that makes it toxic."""
+    """Expected severity of each document, and whether that makes it toxic.
+
+    The labels say only whether a text is toxic.  Grade 2 therefore stands for toxic texts with more signs of
+    toxicity than half of them, not for a judgement by people.
+    """
     docs = _table(spark, tables_dir, "documents")
     model = toxicity.learn_toxicity(docs, _table(spark, tables_dir, "labels"))
     return toxicity.judge_toxicity(docs.select("doc_id", "text"), model).select("doc.doc_id", "severity", "grade", "toxic")

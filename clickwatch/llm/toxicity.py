@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from clickwatch.llm.arrays import LOWER, PUNCTUATION, U, blocks, span_hashes, text_bytes, word_spans
 from clickwatch.llm.shared import Shared
 
-#: Most labelled texts that a model is fitted on, and most features that it keeps.
+#: Most labelled texts that a model is fitted on.
 TRAINING_TEXTS = 20_000
-FEATURES = 2_000
 PIECE = 5
 #: Times that a telltale feature's share of toxic texts exceeds its share of the others.
 RATIO = 10
@@ -190,7 +189,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEX
     if not bad or not good:
         return OrdinalModel(np.zeros(0, U))
     counted = rows.mapInArrow(_count, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).persist()
-    known = np.array([r[0] for r in _telltale(counted, bad, good).orderBy(F.desc("evidence"), "feature").limit(FEATURES).select("feature").collect()], np.int64)
+    known = np.array([r[0] for r in _telltale(counted, bad, good).select("feature").collect()], np.int64)
     counted.unpersist()
     model = OrdinalModel(np.sort(known.view(U)))
     examples = rows.mapInArrow(lambda b: _examples(b, model.features), "grade int, features array<int>").toArrow()

@@ -8,7 +8,6 @@ import tracemalloc
 import pyarrow as pa
 import tiktoken
 
-from clickwatch.llm import decontaminate
 from clickwatch.llm.byte_bpe import PATTERN, encode, read_ranks
 from clickwatch.llm.chat_format import _format, format_chats, read_chats
 from clickwatch.llm.decontaminate import drop_contaminated, find_benchmark_words
@@ -94,14 +93,30 @@ def test_benchmark_passages(spark, make_docs):
     assert drop_contaminated(docs, items.limit(0)).count() == len(texts)
 
 
-def test_benchmark_in_several_sets_finds_the_same(spark, make_docs, monkeypatch):
-    texts = [" ".join(f"{c}{i}" for i in range(15)) for c in "abcdef"]
-    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
-    docs = make_docs([(1, texts[0] + " and " + texts[3])] * 3 + [(2, "clean")] * 2 + [(None, None)] * 2)
-    found = lambda: sorted(map(str, find_benchmark_words(docs, items).collect()))
-    whole = found()
-    monkeypatch.setattr(decontaminate, "SET_BYTES", 60)
-    assert len(whole) == 7 and found() == whole
+def test_benchmark_words_match_brute_force(spark, make_docs):
+    rng = random.Random(9)
+    some = lambda n: "".join(rng.choice(["a", "B", "c1", "é"]) + rng.choice([" ", ", ", "\n"]) for _ in range(rng.randrange(n)))
+    items = [(i % 25, some(14)) for i in range(30)] + [(None, some(9)), (40, None)]
+    texts = [some(60) for _ in range(120)]
+    cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    windows = {}
+    for item, text in items:
+        words = cut(text)
+        for i in range(max(1, len(words) - 5) if words else 0):
+            windows.setdefault(tuple(words[i : i + 6]), set()).add(item)
+    docs = [*enumerate(texts), (3, texts[3]), (3, texts[4]), (None, texts[5])]
+    want = []
+    for i, text in docs:
+        words, hit, found = cut(text), set(), set()
+        for window, names in windows.items():
+            for at in range(len(words) - len(window) + 1):
+                if tuple(words[at : at + len(window)]) == window:
+                    hit |= set(range(at, at + len(window)))
+                    found |= {str(n) for n in names if n is not None}
+        want.append((i, len(words), sorted(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)))
+    table = spark.createDataFrame(items, "item_id long, text string")
+    rows = find_benchmark_words(make_docs(docs), table, size=6).select("doc_id", "n_words", "hit_words", "items", "contaminated").collect()
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, want))
 
 
 def test_chats_read_back(spark):
