@@ -2,9 +2,10 @@
 
 Two unit vectors with cosine ``c`` are ``sqrt(2 - 2c)`` apart, so a smallest cosine is a largest
 distance, epsilon.  Vectors are projected on the leading principal directions of all vectors and sorted
-by the epsilon-wide grid cells of these coordinates.  The sorted sequence is cut into blocks.  Only
-blocks of one label whose bounding boxes come within epsilon are joined, and each such pair is joined
-by halving its two intervals until they are small or provably too far apart.
+by the epsilon-wide grid cells of these coordinates.  The sorted sequence is cut into blocks, and neighbouring
+blocks form groups.  Two groups meet in a task if some of their blocks have one label and bounding boxes within
+epsilon, so a block travels once for each group that it meets, not for each block.  There, such blocks are joined
+by halving their two intervals until they are small or provably too far apart.
 
 Equal vectors are joined once and counted.  A pair of blocks returns link counts and a tree of links
 for each connected group, never all pairs.
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwatch.config import stored
-from clickwatch.llm.shared import Shared
 from clickwatch.operators.components import connected_components
 
 GRID_DIMENSIONS = 4
 BLOCK_ROWS = 1024
+#: Neighbouring blocks that travel together, as a power of two.
+GROUP_BITS = 3
 LEAF_ROWS = 256
 
 
@@ -67,7 +69,6 @@ def _pack(batches: Iterator[pa.RecordBatch], directions: np.ndarray) -> Iterator
                 ids = rows.column("first").to_numpy()
                 yield pa.record_batch(
                     {
-                        "block": pa.array([int(ids[0])]),
                         "label": rows.column("label")[:1],
                         "width": pa.array([int(width[at])], pa.int32()),
                         "low": pa.array([place.min(0).tolist()], pa.list_(pa.float64())),
@@ -110,36 +111,47 @@ def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _join(batches: Iterator[pa.RecordBatch], directions: np.ndarray, epsilon: float, cosine: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            sides = []
-            for side in "ab":
-                vectors = np.frombuffer(row[f"vectors_{side}"], "<f4").reshape(-1, row["width"]).astype(float)
-                norms = np.linalg.norm(vectors, axis=1)
-                place = (vectors / norms[:, None]) @ directions[: row["width"]]
-                sides.append((np.frombuffer(row[f"ids_{side}"], "<i8"), np.frombuffer(row[f"copies_{side}"], "<i8"), vectors, norms, place))
-            (ids_a, copies_a, a, norm_a, place_a), (ids_b, copies_b, b, norm_b, place_b) = sides
-            same = row["block_a"] == row["block_b"]
-            left, right = [], []
-            # A little slack keeps rounding from skipping pairs on the edge.
-            for i, j in _intervals(place_a, place_b, epsilon + 1e-9):
-                near = (a[i] @ b[j].T) / np.outer(norm_a[i], norm_b[j]) >= cosine
-                x, y = np.nonzero(near)
-                left.append(x + i.start)
-                right.append(y + j.start)
-            x, y = (np.concatenate([np.zeros(0, np.int64), *s]) for s in (left, right))
-            if same:
-                x, y = x[x < y], y[x < y]
-            if not len(x):
-                continue
-            linked_a = np.bincount(x, copies_b[y], len(a)).astype(np.int64)
-            linked_b = np.bincount(y, copies_a[x], len(b)).astype(np.int64)
-            ids = ids_a if same else np.concatenate([ids_a, ids_b])
-            linked = linked_a + linked_b if same else np.concatenate([linked_a, linked_b])
-            root = _roots(len(ids), x, y if same else y + len(a))
-            some = linked > 0
-            yield pa.record_batch({"node": pa.array(ids[some]), "near": pa.array(ids[root][some]), "linked": pa.array(linked[some])})
+class Block:
+    """The vectors of a block with their coordinates on the grid."""
+
+    def __init__(self, row: dict, directions: np.ndarray):
+        self.number, self.kind = row["number"], (row["label"], row["width"])
+        self.ids, self.copies = (np.frombuffer(row[c], "<i8") for c in ("ids", "copies"))
+        self.vectors = np.frombuffer(row["vectors"], "<f4").reshape(-1, row["width"]).astype(float)
+        self.norms = np.linalg.norm(self.vectors, axis=1)
+        self.place = (self.vectors / self.norms[:, None]) @ directions[: row["width"]]
+
+
+def _link(a: Block, b: Block, epsilon: float, cosine: float) -> pa.Table | None:
+    same = a is b
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    # A little slack keeps rounding from skipping pairs on the edge.
+    for i, j in _intervals(a.place, b.place, epsilon + 1e-9):
+        x, y = np.nonzero((a.vectors[i] @ b.vectors[j].T) / np.outer(a.norms[i], b.norms[j]) >= cosine)
+        left.append(x + i.start)
+        right.append(y + j.start)
+    x, y = np.concatenate(left), np.concatenate(right)
+    if same:
+        x, y = x[x < y], y[x < y]
+    if not len(x):
+        return None
+    linked_a = np.bincount(x, b.copies[y], len(a.ids)).astype(np.int64)
+    linked_b = np.bincount(y, a.copies[x], len(b.ids)).astype(np.int64)
+    ids = a.ids if same else np.concatenate([a.ids, b.ids])
+    linked = linked_a + linked_b if same else np.concatenate([linked_a, linked_b])
+    root = _roots(len(ids), x, y if same else y + len(a.ids))
+    some = linked > 0
+    return pa.table({"node": ids[some], "near": ids[root][some], "linked": linked[some]})
+
+
+def _join(table: pa.Table, directions: np.ndarray, epsilon: float, cosine: float) -> pa.Table:
+    """Links between all blocks of two groups, or within one."""
+    group_a, group_b = table["group_a"][0].as_py(), table["group_b"][0].as_py()
+    loaded = [Block(row, directions) for row in table.to_pylist()]
+    sides = [[b for b in loaded if b.number >> GROUP_BITS == group] for group in (group_a, group_b)]
+    pairs = [(a, b) for a in sides[0] for b in sides[1] if a.kind == b.kind and a.number <= b.number]
+    found = [t for a, b in pairs if (t := _link(a, b, epsilon, cosine))]
+    return pa.concat_tables(found) if found else pa.table({c: pa.array([], pa.int64()) for c in ("node", "near", "linked")})
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -172,16 +184,17 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
     schema = "label long, embedding array<float>, first long, copies long, " + ", ".join(f"{c} int" for c in cells)
     order = ["label", F.size("embedding"), *cells, "first"]
     grid = distinct.mapInArrow(lambda b: _cells(b, directions, epsilon), schema)
-    blocks = stored(
+    packed = (
         grid.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(
             lambda b: _pack(b, directions),
-            "block long, label long, width int, low array<double>, high array<double>, ids binary, copies binary, vectors binary",
-        ),
-        "vector-blocks",
+            "label long, width int, low array<double>, high array<double>, ids binary, copies binary, vectors binary",
+        )
     )
-    boxes = blocks.select("block", "label", "width", "low", "high")
+    blocks = stored(packed.withColumn("number", F.monotonically_increasing_id()), "vector-blocks")
+    group = lambda number: F.shiftright(number, GROUP_BITS)
+    boxes = blocks.select("number", "label", "width", "low", "high")
     cell = lambda bound, by: F.floor(F.col(bound)[0] / epsilon) + F.lit(by)
     a = boxes.select(*[F.col(c).alias(f"{c}_a") for c in boxes.columns], F.explode(F.sequence(cell("low", 0), cell("high", 0))).alias("cell"))
     b = boxes.select(*[F.col(c).alias(f"{c}_b") for c in boxes.columns], F.explode(F.sequence(cell("low", -1), cell("high", 1))).alias("cell"))
@@ -190,14 +203,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
         F.lit(0.0),
         lambda s, x: s + F.pow(F.greatest(F.lit(0.0), x.low_a - x.high_b, x.low_b - x.high_a), 2),
     )
-    met = (a.cell == b.cell) & (a.label_a == b.label_b) & (a.width_a == b.width_b) & (a.block_a <= b.block_b)
-    pairs = a.join(b, met).where(gap <= (epsilon + 1e-9) ** 2).select("block_a", "block_b").distinct()
-    load = lambda side: blocks.select(*[F.col(c).alias(f"{c}_{side}") for c in ("block", "ids", "copies", "vectors")])
-    joined = pairs.join(load("a").withColumn("width", F.length("vectors_a") / F.length("ids_a") * 2), "block_a").join(load("b"), "block_b")
+    met = (a.cell == b.cell) & (a.label_a == b.label_b) & (a.width_a == b.width_b) & (a.number_a <= b.number_b)
+    near = a.join(b, met).where(gap <= (epsilon + 1e-9) ** 2)
+    tasks = near.select(group("number_a").alias("group_a"), group("number_b").alias("group_b"), F.explode(F.array("number_a", "number_b")).alias("number"))
     links = stored(
-        joined.withColumn("width", F.col("width").cast("int"))
-        .repartition("block_a", "block_b")
-        .mapInArrow(lambda b: _join(b, directions, epsilon, cosine), "node long, near long, linked long"),
+        tasks.distinct()
+        .join(blocks.drop("low", "high"), "number")
+        .groupBy("group_a", "group_b")
+        .applyInArrow(lambda t: _join(t, directions, epsilon, cosine), "node long, near long, linked long"),
         "vector-links",
     )
     groups = connected_components(links, "node", "near").withColumnRenamed("node", "first")

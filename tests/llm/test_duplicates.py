@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from clickwatch.llm import vectors as vectors_module
 from clickwatch.llm.repeats import _segments, remove_repeats
 from clickwatch.llm.simhash import drop_near_duplicates, near_duplicates
 from clickwatch.llm.vectors import near_duplicate_vectors
@@ -133,8 +134,9 @@ def test_simhash_of_no_rows(make_docs):
     assert near_duplicates(make_docs([])).collect() == []
 
 
-@pytest.mark.parametrize("width", [3, 40])
-def test_vector_groups_match_brute_force(spark, width):
+@pytest.mark.parametrize(("width", "block"), [(3, 1024), (40, 1024), (40, 5)])
+def test_vector_groups_match_brute_force(spark, monkeypatch, width, block):
+    monkeypatch.setattr(vectors_module, "BLOCK_ROWS", block)
     rng = np.random.default_rng(7)
     base = rng.normal(size=(12, width))
     vectors = (base[rng.integers(0, 12, 400)] + 0.3 * rng.normal(size=(400, width))).astype(np.float32)
