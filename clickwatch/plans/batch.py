@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 import logging
 
 from clickwatch.config import DEFAULT_PROFILE, WIDE_PROFILE, stored, work_dir
+from clickwatch.operators import behaviour as bh
+from clickwatch.operators import blocklist as bl
 from clickwatch.operators import clicks as ck
 from clickwatch.operators import detectors as det
 from clickwatch.operators import events as ev
 from clickwatch.operators import measures as ms
+from clickwatch.operators import networks as nw
 from clickwatch.plans import tables as tb
 from clickwatch.sources import archive as ar
 from clickwatch.sources.anomaly_lines import write_anomaly_lines
@@ -224,6 +227,42 @@ def attribute_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ck.attribute_clicks(stored(tb.live(spark, tables_dir, fields=("uid", "ts", "impression_id")), "live-events"))
 
 
+# Behaviour and networks -----------------------------------------------------
+
+
+def periodic_clickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live users who click at a fixed period, as robots do that the gap detectors overlook."""
+    return bh.periodic_clickers(tb.live_counts(spark, tables_dir), D.size, D.slide)
+
+
+def ctr_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each archive user's share of clicks changed, to find accounts that robots took over."""
+    return bh.click_share_changes(tb.archive_events(spark, tables_dir).select("uid", "ts", "is_click"))
+
+
+def coordinated_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of live users who keep appearing on the same addresses at the same times."""
+    return nw.coordinated_users(tb.live(spark, tables_dir, fields=("uid", "ts", "ip")))
+
+
+def ip_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live addresses by the suspicion that flagged users spread over them, to decide which to block."""
+    events = stored(tb.live(spark, tables_dir, fields=("uid", "ts", "ip")), "live-events")
+    return nw.ip_risk_scores(events, det.detect(events, D))
+
+
+def backtest_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a blocklist of users flagged on earlier days would have stopped, day by day.
+
+    The history is the archive followed by the live day.  The blocklist is written as a table of its own.
+    """
+    columns = ["uid", "ts", "event_time", "is_click"]
+    history = tb.archive_events(spark, tables_dir).select(columns).unionByName(tb.live_for_measures(spark, tables_dir).select(columns))
+    history = stored(history, "event-history")
+    anomalies = stored(det.detect(history, D), "history-anomalies")
+    return bl.backtest_blocklist(history, anomalies, stored(bl.blocklist(anomalies), "blocklist"), D.slide)
+
+
 # Archive --------------------------------------------------------------------
 
 
