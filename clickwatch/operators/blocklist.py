@@ -16,14 +16,21 @@ def blocklist(anomalies: DataFrame) -> DataFrame:
     return anomalies.groupBy("uid").agg(utc_date(first).alias("blocked_from"))
 
 
+def flagged_slides(anomalies: DataFrame, slide: int = 300) -> DataFrame:
+    """The slides of time (``slide``, in seconds) in which a user's clicks are ``suspicious``.
+
+    A click is suspicious if any window around it is flagged for its user.
+    """
+    covered = F.explode(F.sequence(F.unix_seconds("window_start"), F.unix_seconds("window_end") - slide, F.lit(slide)))
+    return anomalies.select("uid", covered.alias("slide")).distinct().withColumn("suspicious", F.lit(True))
+
+
 def backtest_blocklist(events: DataFrame, anomalies: DataFrame, blocked: DataFrame, slide: int = 300) -> DataFrame:
     """For each day, the clicks in all, the suspicious ones, and how many of both a blocklist would have stopped.
 
-    A click is suspicious if a window around it is flagged for its user.  Clicks are counted by user and slide
-    before anything is joined, so a busy user is a few rows for each day.
+    Clicks are counted by user and slide before anything is joined, so a busy user is a few rows for each day.
     """
-    covered = F.explode(F.sequence(F.unix_seconds("window_start"), F.unix_seconds("window_end") - slide, F.lit(slide)))
-    flagged = anomalies.select("uid", covered.alias("slide")).distinct().withColumn("suspicious", F.lit(True))
+    flagged = flagged_slides(anomalies, slide)
     clicks = events.where("is_click").groupBy("uid", trunc_seconds(F.col("ts"), slide).alias("slide")).agg(F.count("*").alias("clicks"))
     by_user = clicks.join(flagged, ["uid", "slide"], "left").groupBy("uid", utc_date(F.col("slide")).alias("day")).agg(
         F.sum("clicks").alias("clicks"), F.sum(F.when(F.col("suspicious"), F.col("clicks")).otherwise(0)).alias("suspicious")

@@ -17,13 +17,14 @@ from clickwatch.operators import behaviour as bh
 from clickwatch.operators import blocklist as bl
 from clickwatch.operators import clicks as ck
 from clickwatch.operators import detectors as det
+from clickwatch.operators import early_scores as es
 from clickwatch.operators import events as ev
 from clickwatch.operators import measures as ms
 from clickwatch.operators import networks as nw
 from clickwatch.plans import tables as tb
 from clickwatch.sources import archive as ar
 from clickwatch.sources.anomaly_lines import write_anomaly_lines
-from clickwatch.sources.topics import distinct_records
+from clickwatch.sources.topics import COORDINATES, distinct_records
 
 LOG = logging.getLogger("clickwatch")
 
@@ -263,6 +264,14 @@ def backtest_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bl.backtest_blocklist(history, anomalies, stored(bl.blocklist(anomalies), "blocklist"), D.slide)
 
 
+def early_click_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live clicks scored on arrival, by a model of the archive's suspicious clicks, which is saved as a table."""
+    past = stored(tb.archive_events(spark, tables_dir).select("uid", "ts", "event_time", "is_click"), "past-events")
+    model = stored(es.learn_early_scores(past, det.detect(past, D), D.slide), "early-score-model")
+    events = stored(tb.live(spark, tables_dir, fields=("uid", "ts", "broker_ts")), "live-events")
+    return es.score_clicks(events, model).select(*COORDINATES, "uid", "ts", "score")
+
+
 # Archive --------------------------------------------------------------------
 
 

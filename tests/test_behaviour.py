@@ -1,6 +1,7 @@
 """Periodic clickers, change points, coordinated users, risky addresses and blocklists against plain Python."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -10,9 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce as bf
+from clickwatch.config import stored
 from clickwatch.operators.behaviour import click_share_changes, periodic_clickers
+from clickwatch.operators.detectors import detect
+from clickwatch.operators.early_scores import learn_early_scores, score_clicks
 from clickwatch.operators.networks import coordinated_users, ip_risk_scores
 from clickwatch.plans import batch
+from clickwatch.plans import tables as tb
 
 
 @pytest.fixture(params=["odd_dir", "small_dir"])
@@ -178,3 +183,25 @@ def test_backtested_blocklist(spark, tables):
     want = {date(1970, 1, 1) + timedelta(day): (n["all"], n["bad"], n["stopped"], n["both"], len(uids[day])) for day, n in days.items()}
     rows = batch.backtest_blocklist(spark, tables).collect()
     assert {r["day"]: tuple(r)[1:] for r in rows} == want and len(rows) == len(want)
+
+
+def test_early_scores_tell_suspicious_clicks(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")  # smaller ones have too few clicks to learn from
+    scores = batch.early_click_scores(spark, tables)
+    rows = {tuple(r[:3]): r["score"] for r in scores.collect()}
+    judged = {tuple(r[:3]): r["suspicious"] for r in batch.screen_clicks(spark, tables).collect()}
+    assert rows.keys() == judged.keys() and all(0 <= s <= 1 for s in rows.values())
+    bad, good = (np.array([s for k, s in rows.items() if judged[k] == kind]) for kind in (True, False))
+    ahead = (bad[:, None] > good).mean() + (bad[:, None] == good).mean() / 2
+    assert ahead >= 0.75
+
+
+def test_later_arrivals_change_no_early_score(spark, small_dir):
+    past = tb.archive_events(spark, small_dir)
+    model = stored(learn_early_scores(past, detect(past)), "model")
+    events = stored(tb.live(spark, small_dir, fields=("uid", "ts", "broker_ts")), "events")
+    noon = events.selectExpr("percentile_approx(unix_micros(broker_ts), 0.5) t").first()["t"]
+    early = lambda df: {tuple(r) for r in score_clicks(df, model).where(f"unix_micros(broker_ts) <= {noon}").drop("event_time").collect()}
+    assert early(events) == early(events.where(f"unix_micros(broker_ts) <= {noon}")) != set()
+    nothing = stored(learn_early_scores(past.limit(0), detect(past.limit(0))), "no-model")
+    assert {r["score"] for r in score_clicks(events, nothing).collect()} == {0.5}
