@@ -63,3 +63,37 @@ def attribute_clicks(events: DataFrame) -> DataFrame:
         F.col("found.ts").alias("display_ts"),
         (F.col("ts") - F.col("found.ts")).alias("delay_s"),
     )
+
+
+def unanswered_displays(displays: DataFrame, clicks: DataFrame, wait_s: int = 1800, slice_s: int = 60) -> DataFrame:
+    """The rows of ``displays`` that no click of the same user answers.
+
+    A click answers a display if its ``ts`` is the same or later, and both arrived (``broker_ts``) at most
+    ``wait_s`` apart.  So only the largest ``ts`` among the clicks around a display matters.  It is taken
+    from whole slices of arrival time first.  Displays still open are then compared with the single clicks of the
+    two slices that their time span covers in part, so no task orders more than one slice of a user's traffic.
+    ``wait_s`` has to be a multiple of ``slice_s``.
+    """
+    unit, wait = slice_s * 1_000_000, wait_s * 1_000_000
+    columns = [F.col(c) for c in displays.columns]
+    unanswered = F.col("clicked").isNull() | (F.col("clicked") < F.col("ts"))
+    at = F.unix_micros("broker_ts")
+    answers = clicks.select("uid", at.alias("at"), F.col("ts").alias("click_ts"))
+    shown = displays.where(F.col("broker_ts").isNotNull()).withColumn("slice", trunc_seconds(at, unit))
+
+    slices = answers.select("uid", trunc_seconds(F.col("at"), unit).alias("slice"), "click_ts").unionByName(
+        shown.select("uid", "slice"), allowMissingColumns=True
+    )
+    around = Window.partitionBy("uid").orderBy("slice").rangeBetween(unit - wait, wait - unit)
+    latest = slices.groupBy("uid", "slice").agg(F.max("click_ts").alias("click_ts")).select(
+        "uid", "slice", F.max("click_ts").over(around).alias("clicked")
+    )
+    still_open = shown.join(latest, ["uid", "slice"]).where(unanswered).select(*columns)
+    for side in (-1, 1):  # the start of the span, then its end
+        edges = still_open.withColumn("at", at + side * wait).unionByName(answers, allowMissingColumns=True)
+        inwards = Window.partitionBy("uid", trunc_seconds(F.col("at"), unit)).orderBy(F.col("at") * side)
+        inwards = inwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        # With the start of the span, times run backwards, so that both frames only ever grow.
+        clicked = edges.withColumn("clicked", F.max("click_ts").over(inwards))
+        still_open = clicked.where(F.col("ts").isNotNull() & unanswered).select(*columns)
+    return still_open

@@ -33,6 +33,7 @@ from clickwatch.storage import exists
 from clickwatch.streaming.batch_tables import read_batches, write_batch
 from clickwatch.streaming.landing import ingest_rates, landed_events, landed_rows, landing_writer, record_writer
 from clickwatch.streaming.measures import second_counts, stream_window_records
+from clickwatch.streaming.unanswered import read_unanswered, unanswered_writer
 
 LINE_SCHEMA = "value string, anomaly string, bucket string, batch bigint"
 MEASURE_SCHEMA = (
@@ -275,6 +276,14 @@ def run_late_drops(records: DataFrame, out: str, checkpoint: str, profile: Profi
     )
 
 
+def run_unanswered(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Displays that no click of their user answered within half an hour of their arrival."""
+    spark = records.sparkSession
+    run_landing(records, f"{out}/landed", f"{checkpoint}/landed")
+    _run(unanswered_writer(landed_events(spark, f"{out}/landed"), out), f"{checkpoint}/unanswered")
+    return read_unanswered(spark, out)
+
+
 def run_by_slices(spark: SparkSession, tables_dir: str, purpose: str, run, slice_s: int = 3600) -> DataFrame:
     """Give ``run`` the topics in slices of arrival time, and start it again for each on the same checkpoint.
 
@@ -304,6 +313,11 @@ def late_drop_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_by_slices(spark, tables_dir, "late-drops", run_late_drops, 6 * 3600)
 
 
+def unanswered_displays_stream(spark: SparkSession, tables_dir: str, slice_s: int = 6 * 3600) -> DataFrame:
+    """Displays without a click in time, over the topics in order of arrival."""
+    return run_by_slices(spark, tables_dir, "unanswered-displays", run_unanswered, slice_s)
+
+
 def resume_fraud_stream(spark: SparkSession, tables_dir: str, slice_s: int = 3600) -> DataFrame:
     """Lines of the fraud job when it is stopped after each hour of input and started again."""
     return run_by_slices(spark, tables_dir, "resumed-fraud", run_fraud_lines, slice_s)
