@@ -102,5 +102,5 @@ def test_topics(spark, tables, request):
     events = bf.live_events(tables)
     last = max(e["broker_ts"] for e in events)
     want = {(*e["coord"], e["uid"], e["impression_id"], e["ts"]) for e in _open(events) if e["broker_ts"] + WAIT < last}
-    rows = [tuple(r)[:6] for r in jobs.unanswered_displays_stream(spark, tables).collect()]
+    rows = [tuple(r)[:6] for r in jobs.unanswered_displays_stream(spark, tables, 12 * 3600).collect()]
     assert rows and len(rows) == len(want) and set(rows) == want
