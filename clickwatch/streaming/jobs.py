@@ -313,8 +313,8 @@ def late_drop_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_by_slices(spark, tables_dir, "late-drops", run_late_drops, 6 * 3600)
 
 
-def unanswered_displays_stream(spark: SparkSession, tables_dir: str, slice_s: int = 6 * 3600) -> DataFrame:
-    """Displays without a click in time, over the topics in order of arrival."""
+def unanswered_displays_stream(spark: SparkSession, tables_dir: str, slice_s: int = 24 * 3600) -> DataFrame:
+    """Displays without a click in time, over the topics day by day in order of arrival."""
     return run_by_slices(spark, tables_dir, "unanswered-displays", run_unanswered, slice_s)
 
 
