@@ -51,6 +51,11 @@ def _counts(is_click: Column) -> list[Column]:
     ]
 
 
+def count_seconds(events: DataFrame, key: str = "uid") -> DataFrame:
+    """One row per (key, second) with its click and display counts; events without a key are left out."""
+    return events.where(F.col(key).isNotNull()).groupBy(key, "ts").agg(*_counts(F.col("is_click")))
+
+
 def window_seconds(
     events: DataFrame,
     key: str = "uid",
@@ -65,12 +70,11 @@ def window_seconds(
     the windows of a job that runs on processing time while the measures
     still use payload times.
     """
-    base = events.where(F.col(key).isNotNull())
     if window_time is None:
-        per_second = base.groupBy(key, "ts").agg(*_counts(F.col("is_click")))
-        per_second = per_second.withColumn("__t", F.timestamp_seconds("ts"))
+        per_second = count_seconds(events, key).withColumn("__t", F.timestamp_seconds("ts"))
         out = with_window(per_second, "__t", size, slide).drop("__t")
     else:
+        base = events.where(F.col(key).isNotNull())
         placed = with_window(base.select(key, "ts", "is_click", window_time), window_time, size, slide)
         out = placed.groupBy(key, "window_start", "window_end", "ts").agg(*_counts(F.col("is_click")))
     return out.select(key, "window_start", "window_end", "ts", "n_click", "n_display")

@@ -21,6 +21,7 @@ from clickwatch.operators import early_scores as es
 from clickwatch.operators import events as ev
 from clickwatch.operators import measures as ms
 from clickwatch.operators import networks as nw
+from clickwatch.operators import visits as vs
 from clickwatch.plans import tables as tb
 from clickwatch.sources import archive as ar
 from clickwatch.sources.anomaly_lines import write_anomaly_lines
@@ -236,6 +237,16 @@ def periodic_clickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bh.periodic_clickers(tb.live_counts(spark, tables_dir), D.size, D.slide)
 
 
+def session_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and measures for each visit of a live user, however long it lasts, instead of fixed windows."""
+    return vs.visit_measures(tb.live_for_measures(spark, tables_dir))
+
+
+def click_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where live users click twice within ten seconds of a display, which people rarely do."""
+    return vs.event_patterns(tb.live_for_measures(spark, tables_dir))
+
+
 def ctr_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each archive user's share of clicks changed, to find accounts that robots took over."""
     return bh.click_share_changes(tb.archive_events(spark, tables_dir).select("uid", "ts", "is_click"))
