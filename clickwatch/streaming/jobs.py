@@ -33,6 +33,7 @@ from clickwatch.storage import exists
 from clickwatch.streaming.batch_tables import read_batches, write_batch
 from clickwatch.streaming.landing import ingest_rates, landed_events, landed_rows, landing_writer, record_writer
 from clickwatch.streaming.measures import second_counts, stream_window_records
+from clickwatch.streaming.silence import read_silences, silence_writer, timer_state
 from clickwatch.streaming.unanswered import read_unanswered, unanswered_writer
 
 LINE_SCHEMA = "value string, anomaly string, bucket string, batch bigint"
@@ -284,6 +285,15 @@ def run_unanswered(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
     return read_unanswered(spark, out)
 
 
+def run_silences(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Users who stopped for half an hour right after a burst of clicks."""
+    spark = records.sparkSession
+    run_landing(records, f"{out}/landed", f"{checkpoint}/landed")
+    with timer_state(spark):
+        _run(silence_writer(landed_events(spark, f"{out}/landed"), f"{out}/silences"), f"{checkpoint}/silences")
+    return read_silences(spark, f"{out}/silences")
+
+
 def run_by_slices(spark: SparkSession, tables_dir: str, purpose: str, run, slice_s: int = 3600) -> DataFrame:
     """Give ``run`` the topics in slices of arrival time, and start it again for each on the same checkpoint.
 
@@ -318,6 +328,11 @@ def unanswered_displays_stream(spark: SparkSession, tables_dir: str, slice_s: in
     return run_by_slices(spark, tables_dir, "unanswered-displays", run_unanswered, slice_s)
 
 
+def silent_after_burst_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of the topics who fell silent right after a burst of clicks, as robots do that are switched off."""
+    return run_silences(_topic_stream(spark, tables_dir), *_dirs(spark, "silences"))
+
+
 def resume_fraud_stream(spark: SparkSession, tables_dir: str, slice_s: int = 3600) -> DataFrame:
     """Lines of the fraud job when it is stopped after each hour of input and started again."""
     return run_by_slices(spark, tables_dir, "resumed-fraud", run_fraud_lines, slice_s)
