@@ -30,3 +30,15 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not exists(spark, path):
         return spark.createDataFrame([], schema + ", batch bigint")
     return spark.read.schema(schema + ", batch bigint").parquet(path)
+
+
+def latest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """The latest time that earlier micro-batches have seen (see ``keep_latest``)."""
+    return read_batches(spark, path, "latest bigint, turn int").where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+
+
+def keep_latest(spark: SparkSession, path: str, batch_id: int, latest: int) -> None:
+    """Keep the latest time seen up to a micro-batch; once there is one, every micro-batch has to."""
+    # Two files take turns, so the one of the micro-batch before is there if this one has to be repeated.
+    row = spark.createDataFrame([(latest, batch_id, batch_id % 2)], "latest bigint, batch bigint, turn int").coalesce(1)
+    row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("turn").parquet(path)

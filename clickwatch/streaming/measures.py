@@ -1,20 +1,10 @@
-"""Window measures on a stream.
-
-The stateful step has one small row for each window and record, so re-read
-copies drop out and no row grows with a user's traffic.  When the watermark
-passes a window's end, all its records are emitted in the same micro-batch;
-``second_counts`` sums them up by second, and ``clickwatch.operators.measures``
-then computes the measures exactly as in batch.  The state goes away with the
-window.
-"""
+"""Event time for stateful steps of a stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwatch.sources.topics import COORDINATES
-
 SHIFTED_TIME = "__shifted_time"
 
 
@@ -33,44 +23,3 @@ def watermarked(events: DataFrame, max_delay_s: int, slide: int, window_time: st
     micros = F.unix_micros(window_time) + F.lit(time_shift(slide) * 1_000_000)
     shifted = events.withColumn(SHIFTED_TIME, F.timestamp_micros(micros))
     return shifted.withWatermark(SHIFTED_TIME, f"{max_delay_s} seconds")
-
-
-def _unshift(col: Column, slide: int) -> Column:
-    return F.timestamp_seconds(F.unix_seconds(col) - F.lit(time_shift(slide)))
-
-
-def stream_window_records(
-    events: DataFrame,
-    key: str = "uid",
-    size: int = 1800,
-    slide: int = 300,
-    max_delay_s: int = 5,
-    window_time: str = "event_time",
-) -> DataFrame:
-    """Each distinct record of each window, as a click or display count of one.
-
-    ``window_time`` names the column that places events in windows.  Rows of
-    a window are appended once, when the watermark passes its end; an event
-    arriving later is left out of the windows already closed only.
-    """
-    shifted = watermarked(events, max_delay_s, slide, window_time)
-    w = F.window(F.col(SHIFTED_TIME), f"{size} seconds", f"{slide} seconds")
-    grouped = shifted.where(F.col(key).isNotNull()).groupBy(w.alias("w"), F.col(key), F.col("ts"), *COORDINATES).agg(
-        F.max(F.col("is_click").cast("long")).alias("n_click")
-    )
-    return grouped.select(
-        key,
-        _unshift(F.col("w.start"), slide).alias("window_start"),
-        _unshift(F.col("w.end"), slide).alias("window_end"),
-        "ts",
-        "n_click",
-        (1 - F.col("n_click")).alias("n_display"),
-        *COORDINATES,
-    )
-
-
-def second_counts(records: DataFrame, key: str = "uid") -> DataFrame:
-    """Click and display counts by key, window and second."""
-    return records.groupBy(key, "window_start", "window_end", "ts").agg(
-        F.sum("n_click").alias("n_click"), F.sum("n_display").alias("n_display")
-    )

@@ -18,7 +18,8 @@ from clickwatch.functions.timecols import seconds_of, trunc_seconds
 from clickwatch.operators.clicks import unanswered_displays
 from clickwatch.sources.topics import COORDINATES
 from clickwatch.storage import exists
-from clickwatch.streaming.batch_tables import read_batches, write_batch
+from clickwatch.streaming.batch_tables import keep_latest as _keep_latest
+from clickwatch.streaming.batch_tables import latest_before, read_batches, write_batch
 
 HOUR = 3600
 REPORT_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, uid string, impression_id string, ts bigint, broker_ts timestamp"
@@ -26,17 +27,6 @@ REPORT_COLUMNS = [*COORDINATES, "uid", "impression_id", "ts", "broker_ts"]
 ARRIVAL_SCHEMA = f"{REPORT_SCHEMA}, is_click boolean, hour bigint, batch bigint"
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """The latest arrival in earlier micro-batches, in microseconds."""
-    return read_batches(spark, path, "latest bigint, turn int").where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
-
-
-def _keep_latest(spark: SparkSession, path: str, batch_id: int, latest: int) -> None:
-    # Two files take turns, so the one of the micro-batch before is there if this one has to be repeated.
-    row = spark.createDataFrame([(latest, batch_id, batch_id % 2)], "latest bigint, batch bigint, turn int").coalesce(1)
-    row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("turn").parquet(path)
-
-
 def _arrivals(spark: SparkSession, path: str, spans: list[tuple[int, int]]) -> DataFrame:
     """Events of all hours that the ``spans`` of seconds touch."""
     hours = sorted({hour for start, end in spans for hour in range(start - start % HOUR, end + 1, HOUR)})
@@ -61,7 +51,7 @@ def unanswered_writer(events: DataFrame, out: str, wait_s: int = 1800) -> DataSt
         hour = trunc_seconds(seconds_of(F.col("broker_ts")), HOUR).alias("hour")
         rows = batch.where(F.col("broker_ts").isNotNull()).select(*REPORT_COLUMNS, "is_click", hour).persist()
         hours = rows.groupBy("hour").agg(F.max(F.unix_micros("broker_ts"))).collect()
-        before = _latest_before(spark, state, batch_id)
+        before = latest_before(spark, state, batch_id)
         if hours:
             write_batch(rows.hint("rebalance", "hour"), arrivals, batch_id, partition_by=("hour",))
             latest = max([last for _, last in hours] + ([] if before is None else [before]))
