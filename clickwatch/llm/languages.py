@@ -21,8 +21,6 @@ from clickwatch.llm.shared import Shared
 
 ORDER = 4
 DISCOUNT = 0.75
-#: About how many training texts of each language the rejection limits are set on, if there are more.
-CALIBRATION_TEXTS = 2_000
 UNKNOWN = "und"
 
 LETTERS = np.packbits([chr(c).isalpha() for c in range(0x110000)])
@@ -173,9 +171,8 @@ def learn_languages(labelled: DataFrame, reject: float = 0.005) -> CharacterMode
     """Models for every ``lang`` of ``labelled``, from the whole of all its texts.
 
     n-grams are counted over all rows, and all are kept.  Without any labelled text that has a letter, the models know
-    no language.  The rejection limit of a language is the
-    cross-entropy that a share of ``reject`` of its texts exceeds, on about ``CALIBRATION_TEXTS`` rows of each
-    language, picked by a hash of ``doc_id``.
+    no language.  The rejection limit of a language is the cross-entropy that a share of ``reject`` of all its texts
+    exceeds, to four decimals.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     packed = LETTERS
@@ -197,11 +194,11 @@ def learn_languages(labelled: DataFrame, reject: float = 0.005) -> CharacterMode
     grams = (grams.chunk(0) if isinstance(grams, pa.ChunkedArray) else grams).flatten().to_numpy().reshape(-1, ORDER)
     models = CharacterModels(langs, lang, grams.astype(np.int64), counts["seen"].to_numpy())
     held = Shared(labelled.sparkSession, models)
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
-    picked = F.pmod(F.xxhash64("doc_id"), F.col("size")) < CALIBRATION_TEXTS
-    sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(picked).select(F.lit(0).alias("doc_id"), "text")
-    scored = sample.mapInArrow(lambda b: _predict(b, held.value), _SCHEMA.format("int")).where("entropy is not null")
-    limits = scored.groupBy("lang").agg(F.percentile("entropy", F.lit(1 - reject)).alias("limit"))
+    texts = labelled.select(F.lit(0).alias("doc_id"), "text")
+    scored = texts.mapInArrow(lambda b: _predict(b, held.value), _SCHEMA.format("int")).where("entropy is not null")
+    # Counts of rounded values keep the exact percentile small, however many texts there are.
+    steps = scored.groupBy("lang", F.round("entropy", 4).alias("entropy")).agg(F.count("*").alias("texts"))
+    limits = steps.groupBy("lang").agg(F.percentile("entropy", F.lit(1 - reject), F.col("texts")).alias("limit"))
     for row in limits.collect():
         models.limits[langs.index(row["lang"])] = row["limit"]
     return models

@@ -5,6 +5,7 @@ import re
 import time
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 
@@ -285,6 +286,16 @@ def test_rejection_limits_of_languages_that_come_last(spark):
     assert models.langs == ["aa", "bb"] and all(models.limits < float("inf"))
 
 
+def test_rejection_limits_count_every_text(spark):
+    rng = random.Random(8)
+    # Made-up texts of one language, some with rare letters.
+    rows = [(i, "aa", " ".join("".join(rng.choices("abcdefgxyz", [9] * 7 + [1] * 3, k=4)) for _ in range(8))) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    models = learn_languages(docs)
+    entropy = [round(r["entropy"], 4) for r in identify_languages(docs, models).collect()]
+    assert abs(models.limits[0] - np.quantile(entropy, 0.995)) < 1e-9
+
+
 def test_toxic_texts(spark, make_docs):
     rng = random.Random(4)
     # Made-up insults, so that the test needs no real ones.
