@@ -27,18 +27,25 @@ A bot or a shared tracking id can hold a large share of all events, so no
 step may gather one key's events in one place.  Events are first compacted
 to one row per (key, second) with click and display counts: a hash
 aggregation with map-side combining, spread over all seconds of the key.
-Only then are rows assigned to windows and ordered inside a (key, window)
-group, which holds at most ``size`` rows (one per distinct second) whatever
-the traffic.  Every measure above depends only on distinct seconds and the
-counts at each second (gaps between equal times are 0; a delay is the same
-for every click in one second), so the compaction is exact.
+Only then are they ordered, inside a span of a few window lengths of a key,
+which holds one row per distinct second whatever the traffic.  Every measure
+above depends only on distinct seconds and the counts at each second (gaps
+between equal times are 0; a delay is the same for every click in one second),
+so the compaction is exact.
+
+Overlapping windows share the order of their seconds, so seconds are shuffled
+and sorted about once, not once for each window.  What a second adds to a
+window follows from the click and display before it, if these are in the window.
 """
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwatch.functions.timecols import seconds_of, trunc_seconds
 from clickwatch.operators.events import with_window
 
 MEASURE_COLUMNS = ["clicks", "displays", "ctr", "avg_gap", "gap_variance", "avg_delay"]
@@ -56,44 +63,25 @@ def count_seconds(events: DataFrame, key: str = "uid") -> DataFrame:
     return events.where(F.col(key).isNotNull()).groupBy(key, "ts").agg(*_counts(F.col("is_click")))
 
 
-def window_seconds(
-    events: DataFrame,
-    key: str = "uid",
-    size: int = 1800,
-    slide: int = 300,
-    window_time: str | None = None,
-) -> DataFrame:
-    """One row per (key, window, second) with the click and display counts at that second.
-
-    ``window_time`` names the column that places events in windows; by
-    default it is the payload's event time.  An arrival-time column gives
-    the windows of a job that runs on processing time while the measures
-    still use payload times.
-    """
-    if window_time is None:
-        per_second = count_seconds(events, key).withColumn("__t", F.timestamp_seconds("ts"))
-        out = with_window(per_second, "__t", size, slide).drop("__t")
-    else:
-        base = events.where(F.col(key).isNotNull())
-        placed = with_window(base.select(key, "ts", "is_click", window_time), window_time, size, slide)
-        out = placed.groupBy(key, "window_start", "window_end", "ts").agg(*_counts(F.col("is_click")))
+def window_seconds(events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300) -> DataFrame:
+    """One row per (key, window, second) with the click and display counts at that second."""
+    per_second = count_seconds(events, key).withColumn("__t", F.timestamp_seconds("ts"))
+    out = with_window(per_second, "__t", size, slide)
     return out.select(key, "window_start", "window_end", "ts", "n_click", "n_display")
 
 
 def second_profile(seconds: DataFrame, key: str = "uid") -> DataFrame:
-    """Per-second context inside each (key, window): neighbouring clicks and displays.
-
-    The ordering is within (key, window) groups of at most ``size`` rows.
-    """
+    """Context of each second inside its (key, window): neighbouring clicks and displays."""
     ordered = Window.partitionBy(key, "window_start").orderBy("ts")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     display_ts = F.when(F.col("n_display") > 0, F.col("ts"))
     click_ts = F.when(F.col("n_click") > 0, F.col("ts"))
     return seconds.withColumns(
         {
-            "prev_display": F.max(display_ts).over(before),
+            "prev_display": F.max(display_ts).over(earlier),
             "prev_display_incl": F.max(display_ts).over(upto),
             "prev_click": F.max(click_ts).over(before),
             "first_display": F.min(display_ts).over(whole),
@@ -125,8 +113,86 @@ def _gap_variance(n: Column, q: Column, s: Column) -> Column:
     return num.cast("double") / (nd * nd).cast("double")
 
 
-def window_stats(seconds: DataFrame, key: str = "uid") -> DataFrame:
-    """Sums per (key, window) from which every measure follows."""
+def window_stats(
+    events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, window_time: str | None = None
+) -> DataFrame:
+    """Sums per (key, window) from which every measure follows.
+
+    ``window_time`` names the column that places events in windows; by
+    default it is the payload's event time.  An arrival-time column gives
+    the windows of a job that runs on processing time while the measures
+    still use payload times.
+    """
+    if window_time is None:
+        return _stats_by_event_time(count_seconds(events, key), key, size, slide)
+    # All times of one slice are in the same windows, so events are counted before they are copied to these.
+    begin = F.timestamp_seconds(trunc_seconds(seconds_of(F.col(window_time)), gcd(size, slide))).alias("slice")
+    counts = events.where(F.col(key).isNotNull()).groupBy(key, "ts", begin).agg(*_counts(F.col("is_click")))
+    return _stats_by_other_time(with_window(counts, "slice", size, slide), key)
+
+
+def _stats_by_event_time(per_second: DataFrame, key: str, size: int, slide: int) -> DataFrame:
+    span = -(-4 * size // slide) * slide  # a window belongs to the span that it starts in
+    latest = trunc_seconds(F.col("ts"), slide)
+    earliest = trunc_seconds(F.col("ts") - size, slide) + slide
+    spans = F.sequence(trunc_seconds(earliest, span), trunc_seconds(latest, span), F.lit(span).cast("long"))
+    ordered = Window.partitionBy(key, "span").orderBy("ts")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n, ts, since = F.col("n_click"), F.col("ts"), F.col("ts") - F.col("span")
+    display_ts, click_ts = F.when(F.col("n_display") > 0, ts), F.when(n > 0, ts)
+    # Before the shuffle, hardly any seconds would share a window, so nothing is gained by combining them there.
+    placed = per_second.withColumn("span", F.explode(spans)).repartition(key, "span").withColumns(
+        {
+            "prev_click": F.max(click_ts).over(before),
+            "prev_display": F.max(display_ts).over(before),
+            "clicks_so_far": F.sum(n).over(upto),
+            "since_so_far": F.sum(n * since).over(upto),
+        }
+    )
+    # Exploding keeps the spans together, which ``with_window`` would not, so no shuffle follows.
+    starts = F.sequence(F.greatest(earliest, "span"), F.least(latest, F.col("span") + span - slide), F.lit(slide).cast("long"))
+    windows = placed.withColumn("start", F.explode(starts))
+    start = F.col("start")
+    gap = F.when((n > 0) & (F.col("prev_click") >= start), ts - F.col("prev_click"))
+    follows = F.coalesce(F.col("prev_display") >= start, F.lit(False))
+    # The latest display at or before this second.
+    shown = F.coalesce(display_ts, F.when(follows, F.col("prev_display")))
+    sums = windows.groupBy(key, "span", "start").agg(
+        F.sum(n).alias("clicks"),
+        F.sum("n_display").alias("displays"),
+        F.min(click_ts).alias("first_click"),
+        F.max(click_ts).alias("last_click"),
+        F.coalesce(F.sum(gap * gap), F.lit(0)).alias("sq_gap_sum"),
+        F.min(display_ts).alias("first_display"),
+        F.max(display_ts).alias("last_display"),
+        F.sum(F.when(follows, n * (ts - F.col("prev_display"))).otherwise(0)).alias("delays"),
+        F.sum(F.when(~follows, n).otherwise(0)).alias("early"),
+        F.sum(F.when(~follows, n * since).otherwise(0)).alias("early_since"),
+        # Both grow with time, so their differences are the clicks after the last display.
+        (F.max("clicks_so_far") - F.max(F.when(F.col("n_display") > 0, F.col("clicks_so_far")))).alias("late"),
+        (F.max("since_so_far") - F.max(F.when(F.col("n_display") > 0, F.col("since_so_far")))).alias("late_since"),
+        F.sum(F.when(n > 0, n * (ts - shown))).alias("doc_delay_sum"),
+        F.sum(F.when((n > 0) & shown.isNotNull(), n)).alias("doc_delay_count"),
+    )
+    # Early clicks count from the first display; those after the last one have no delay.
+    early = F.col("early_since") - F.col("early") * (F.col("first_display") - F.col("span"))
+    late = F.col("late_since") - F.col("late") * (F.col("last_display") - F.col("span"))
+    matched = (F.col("displays") >= 2) & (F.col("clicks") > F.col("late"))
+    return sums.select(
+        key,
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(start + size).alias("window_end"),
+        *["clicks", "displays", "first_click", "last_click", "sq_gap_sum"],
+        F.when(matched, F.col("delays") + early - late).alias("delay_sum"),
+        F.when(matched, F.col("clicks") - F.col("late")).alias("delay_count"),
+        "doc_delay_sum",
+        "doc_delay_count",
+    )
+
+
+def _stats_by_other_time(seconds: DataFrame, key: str) -> DataFrame:
+    """The sums where windows don't follow event times; a second may have several rows in a window."""
     prof = second_profile(seconds, key)
     ref_delay = _original_delay()
     doc_delay = _documented_delay()
@@ -185,8 +251,7 @@ def window_measures(
     window_time: str | None = None,
 ) -> DataFrame:
     """One wide row per (key, window) with counts and all four measures."""
-    seconds = window_seconds(events, key, size, slide, window_time)
-    return measures_from_stats(window_stats(seconds, key), key, mode)
+    return measures_from_stats(window_stats(events, key, size, slide, window_time), key, mode)
 
 
 def click_display_counts(

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickwatch.config import DEFAULT_PROFILE, Profile
 from clickwatch.functions.timecols import seconds_of, trunc_seconds
 from clickwatch.operators.events import with_window
-from clickwatch.operators.measures import window_seconds
+from clickwatch.operators.measures import window_stats
 from clickwatch.sources.topics import COORDINATES
 from clickwatch.storage import folder_numbers
 from clickwatch.streaming.batch_tables import keep_latest, latest_before, read_batches, write_batch
@@ -51,8 +51,8 @@ def window_writer(
 ) -> DataStreamWriter:
     """The stream writer that hands each window to ``close`` once, when the watermark reaches its end.
 
-    ``close`` gets the click and display counts by key, window and second (see ``window_seconds``) of all windows that
-    close with a micro-batch, and the number of that micro-batch.  ``events`` is a stream of decoded events; copies
+    ``close`` gets the sums by key and window from which all measures follow (see ``window_stats``), for the windows
+    that close with a micro-batch, and the number of that micro-batch.  ``events`` is a stream of decoded events; copies
     of one count once.  ``window_time`` names the column that places events in windows.  The caller sets checkpoint
     and trigger; the folder ``path`` belongs to one checkpoint.
     """
@@ -61,19 +61,19 @@ def window_writer(
     schema = f"topic string, kafka_partition int, kafka_offset bigint, {key} string, ts bigint, is_click boolean, placed bigint"
     schema += ", hour bigint, batch bigint"
 
-    def counts_between(before: int | None, latest: int) -> DataFrame:
-        """The counts of the windows that close when the latest time moves on from ``before``."""
+    def sums_between(before: int | None, latest: int) -> DataFrame:
+        """The sums of the windows that close when the latest time moves on from ``before``."""
         end = latest - profile.max_delay_s
         closed = None if before is None else before - profile.max_delay_s
         known = _filed(spark, filed, schema, None if closed is None else closed - profile.size, end)
         # Copies agree in every column, so they meet in one partition.
         known = known.select(*COORDINATES, key, "ts", "is_click", "placed").repartition(key, "ts").distinct()
         if window_time == "event_time":
-            seconds = window_seconds(known, key, profile.size, profile.slide)
+            sums = window_stats(known, key, profile.size, profile.slide)
         else:
             known = known.withColumn("arrival", F.timestamp_seconds("placed"))
-            seconds = window_seconds(known, key, profile.size, profile.slide, "arrival")
-        due = seconds.where(F.unix_seconds("window_end") <= end)
+            sums = window_stats(known, key, profile.size, profile.slide, "arrival")
+        due = sums.where(F.unix_seconds("window_end") <= end)
         return due if closed is None else due.where(F.unix_seconds("window_end") > closed)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +86,7 @@ def window_writer(
         if latest is None:
             return
         if latest != before:
-            close(counts_between(before, latest), batch_id)
+            close(sums_between(before, latest), batch_id)
         keep_latest(spark, state, batch_id, latest)
 
     return events.writeStream.foreachBatch(step)
