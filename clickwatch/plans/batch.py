@@ -188,7 +188,7 @@ def detect_fraud_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_fraud_arrival_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows by broker arrival time; gaps and delays still use payload times."""
-    return det.detect(tb.live(spark, tables_dir, fields=("uid", "ts", "broker_ts")), D, window_time="broker_ts")
+    return det.detect(tb.live(spark, tables_dir, ("uid", "ts", "broker_ts"), ("uid", "ts")), D, window_time="broker_ts")
 
 
 def ctr_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:

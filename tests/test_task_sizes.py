@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickwatch.operators import measures as ms
 from clickwatch.plans import batch
 from clickwatch.plans import tables as tb
 
@@ -21,3 +22,9 @@ def test_longer_topics_take_more_tasks(spark, small_dir, monkeypatch):
 def test_events_are_shuffled_before_they_are_copied_to_windows(spark, small_dir, capsys, name):
     plan = _plan(getattr(batch, name)(spark, small_dir), capsys)
     assert plan.count("Exchange hashpartitioning") == 2 and "Expand" not in plan
+
+
+def test_arrivals_are_counted_before_they_are_copied_to_windows(spark, small_dir, capsys):
+    """One shuffle brings copies of a record together, and one the events of a window."""
+    plan = _plan(ms.window_measures(tb.live(spark, small_dir, ("uid", "ts", "broker_ts"), ("uid", "ts")), window_time="broker_ts"), capsys)
+    assert plan.count("Exchange hashpartitioning") == 2
