@@ -22,21 +22,29 @@ from clickwatch.functions.timecols import seconds_of, trunc_seconds
 from clickwatch.operators.events import with_window
 from clickwatch.operators.measures import window_stats
 from clickwatch.sources.topics import COORDINATES
-from clickwatch.storage import folder_numbers
+from clickwatch.storage import folder_numbers, shuffle_partitions
 from clickwatch.streaming.batch_tables import keep_latest, latest_before, read_batches, write_batch
 
 HOUR = 3600
+#: Files of filed events for one task, some 350,000 events.
+TASK_BYTES = 4 * 2**20
 LATE_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, uid string, ts bigint, missed_windows int, first_missed timestamp"
 )
 
 
-def _filed(spark: SparkSession, path: str, schema: str, start: int | None, end: int | None = None) -> DataFrame:
-    """Events placed from ``start`` to before ``end``, read from the hours that hold any; None is no bound."""
+def _hours(spark: SparkSession, path: str, start: int | None, end: int | None = None) -> list[str]:
+    """The folders of the hours that hold events placed from ``start`` to before ``end``; None is no bound."""
     hours = [h for h in folder_numbers(spark, path, "hour") if (start is None or h > start - HOUR) and (end is None or h < end)]
+    return [f"{path}/hour={h}" for h in hours]
+
+
+def _filed(spark: SparkSession, path: str, schema: str, start: int | None, end: int | None = None) -> DataFrame:
+    """Events placed from ``start`` to before ``end``."""
+    hours = _hours(spark, path, start, end)
     if not hours:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/hour={h}" for h in hours])
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*hours)
     rows = rows if start is None else rows.where(F.col("placed") >= start)
     return rows if end is None else rows.where(F.col("placed") < end)
 
@@ -65,9 +73,11 @@ def window_writer(
         """The sums of the windows that close when the latest time moves on from ``before``."""
         end = latest - profile.max_delay_s
         closed = None if before is None else before - profile.max_delay_s
-        known = _filed(spark, filed, schema, None if closed is None else closed - profile.size, end)
+        start = None if closed is None else closed - profile.size
+        known = _filed(spark, filed, schema, start, end)
+        partitions = shuffle_partitions(spark, _hours(spark, filed, start, end), TASK_BYTES)
         # Copies agree in every column, so they meet in one partition.
-        known = known.select(*COORDINATES, key, "ts", "is_click", "placed").repartition(key, "ts").distinct()
+        known = known.select(*COORDINATES, key, "ts", "is_click", "placed").repartition(partitions, key, "ts").distinct()
         if window_time == "event_time":
             sums = window_stats(known, key, profile.size, profile.slide)
         else:

@@ -2,9 +2,11 @@
 
 import pytest
 
+from clickwatch.config import work_dir
 from clickwatch.operators import measures as ms
 from clickwatch.plans import batch
 from clickwatch.plans import tables as tb
+from clickwatch.streaming import jobs, windows
 
 
 def _plan(df, capsys):
@@ -28,3 +30,11 @@ def test_arrivals_are_counted_before_they_are_copied_to_windows(spark, small_dir
     """One shuffle brings copies of a record together, and one the events of a window."""
     plan = _plan(ms.window_measures(tb.live(spark, small_dir, ("uid", "ts", "broker_ts"), ("uid", "ts")), window_time="broker_ts"), capsys)
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_longer_streams_take_more_tasks(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(windows, "TASK_BYTES", 200, raising=False)
+    plans = []
+    writer = jobs.closed_windows(jobs._topic_stream(spark, small_dir), work_dir(spark, "windows"), lambda sums, _: plans.append(_plan(sums, capsys)))
+    jobs._run(writer, work_dir(spark, "checkpoint"))
+    assert any("REPARTITION_BY_NUM" in plan for plan in plans)
