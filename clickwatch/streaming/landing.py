@@ -116,8 +116,8 @@ def _writer(records: DataFrame, out: str, shape: Callable[[DataFrame], DataFrame
 
     def land(batch: DataFrame, batch_id: int) -> None:
         shaped = shape(batch)
-        # Copies are alike in every column.
-        read = shaped.groupBy(shaped.columns).agg(F.count("*").alias("reads")).persist()
+        # Copies are alike in every column.  They meet by their coordinates, so a comparison with landed records moves only those.
+        read = shaped.repartition(*COORDINATES).groupBy(shaped.columns).agg(F.count("*").alias("reads")).persist()
         landed = _first_copies(read, offsets.before(spark, batch_id), out, batch_id).persist()
         for table in tables:
             schema, by = TABLES[table]
