@@ -40,5 +40,6 @@ def latest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
 def keep_latest(spark: SparkSession, path: str, batch_id: int, latest: int) -> None:
     """Keep the latest time seen up to a micro-batch; once there is one, every micro-batch has to."""
     # Two files take turns, so the one of the micro-batch before is there if this one has to be repeated.
-    row = spark.createDataFrame([(latest, batch_id, batch_id % 2)], "latest bigint, batch bigint, turn int").coalesce(1)
+    columns = {"latest": F.lit(latest).cast("bigint"), "batch": F.lit(batch_id).cast("bigint"), "turn": F.lit(batch_id % 2)}
+    row = spark.range(0, 1, 1, 1).select(*[value.alias(name) for name, value in columns.items()])
     row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("turn").parquet(path)
