@@ -3,6 +3,7 @@
 import pytest
 
 from clickwatch.config import work_dir
+from clickwatch.functions.decode import with_decoded
 from clickwatch.operators import measures as ms
 from clickwatch.plans import batch
 from clickwatch.plans import tables as tb
@@ -38,3 +39,9 @@ def test_longer_streams_take_more_tasks(spark, small_dir, monkeypatch, capsys):
     writer = jobs.closed_windows(jobs._topic_stream(spark, small_dir), work_dir(spark, "windows"), lambda sums, _: plans.append(_plan(sums, capsys)))
     jobs._run(writer, work_dir(spark, "checkpoint"))
     assert any("REPARTITION_BY_NUM" in plan for plan in plans)
+
+
+def test_a_payload_field_is_cast_once(spark, small_dir, capsys):
+    """The filter of valid events refers to the timestamp several times; the lambda function is the parse's own cast."""
+    plan = _plan(tb.topic_rows(spark, small_dir).transform(with_decoded).where("reason is null").select("ts"), capsys)
+    assert plan.count("try_variant_get") - plan.count("lambdafunction") == 3
