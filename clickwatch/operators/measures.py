@@ -45,6 +45,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwatch.functions.decode import TS_MIN
 from clickwatch.functions.timecols import seconds_of, trunc_seconds
 from clickwatch.operators.events import with_window
 
@@ -114,58 +115,97 @@ def _gap_variance(n: Column, q: Column, s: Column) -> Column:
 
 
 def window_stats(
-    events: DataFrame, key: str = "uid", size: int = 1800, slide: int = 300, window_time: str | None = None
+    events: DataFrame,
+    key: str = "uid",
+    size: int = 1800,
+    slide: int = 300,
+    window_time: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Sums per (key, window) from which every measure follows.
 
     ``window_time`` names the column that places events in windows; by
     default it is the payload's event time.  An arrival-time column gives
     the windows of a job that runs on processing time while the measures
-    still use payload times.
+    still use payload times.  A task holds the seconds of its share of the
+    keys, so ``partitions`` should grow with the events; by default,
+    Spark's settings decide.
     """
     if window_time is None:
-        return _stats_by_event_time(count_seconds(events, key), key, size, slide)
+        return _stats_by_event_time(count_seconds(events, key), key, size, slide, partitions)
     # All times of one slice are in the same windows, so events are counted before they are copied to these.
-    begin = F.timestamp_seconds(trunc_seconds(seconds_of(F.col(window_time)), gcd(size, slide))).alias("slice")
+    begin = trunc_seconds(seconds_of(F.col(window_time)), gcd(size, slide)).alias("slice")
     counts = events.where(F.col(key).isNotNull()).groupBy(key, "ts", begin).agg(*_counts(F.col("is_click")))
-    return _stats_by_other_time(with_window(counts, "slice", size, slide), key)
+    return _stats_by_other_time(counts, key, size, slide, partitions)
+
 
+def _by_span(
+    counts: DataFrame, time: str, key: str, size: int, slide: int, partitions: int | None
+) -> tuple[DataFrame, Column]:
+    """Counts shuffled once for all their windows, by key and ``span``, and the starts of their windows in that span.
 
-def _stats_by_event_time(per_second: DataFrame, key: str, size: int, slide: int) -> DataFrame:
+    Exploding the starts keeps the spans together, which ``with_window`` would not, so no shuffle follows.
+    """
     span = -(-4 * size // slide) * slide  # a window belongs to the span that it starts in
-    latest = trunc_seconds(F.col("ts"), slide)
-    earliest = trunc_seconds(F.col("ts") - size, slide) + slide
+    latest = trunc_seconds(F.col(time), slide)
+    earliest = trunc_seconds(F.col(time) - size, slide) + slide
     spans = F.sequence(trunc_seconds(earliest, span), trunc_seconds(latest, span), F.lit(span).cast("long"))
-    ordered = Window.partitionBy(key, "span").orderBy("ts")
+    starts = F.sequence(F.greatest(earliest, "span"), F.least(latest, F.col("span") + span - slide), F.lit(slide).cast("long"))
+    # Before the shuffle, hardly any seconds would share a window, so nothing is gained by combining them there.
+    by = [partitions, key, "span"] if partitions else [key, "span"]
+    return counts.withColumn("span", F.explode(spans)).repartition(*by), starts
+
+
+def _so_far(origin: Column, *group: str) -> dict[str, Column]:
+    """What precedes each second of a group; clicks are also summed by their seconds since ``origin``."""
+    ordered = Window.partitionBy(*group).orderBy("ts")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n, ts, since = F.col("n_click"), F.col("ts"), F.col("ts") - F.col("span")
+    n, ts = F.col("n_click"), F.col("ts")
+    return {
+        "prev_click": F.max(F.when(n > 0, ts)).over(before),
+        "prev_display": F.max(F.when(F.col("n_display") > 0, ts)).over(before),
+        "clicks_so_far": F.sum(n).over(upto),
+        "since_so_far": F.sum(n * (ts - origin)).over(upto),
+    }
+
+
+def _stats_by_event_time(per_second: DataFrame, key: str, size: int, slide: int, partitions: int | None) -> DataFrame:
+    spread, starts = _by_span(per_second, "ts", key, size, slide, partitions)
+    # Overlapping windows share the order of their seconds; what precedes the window doesn't count in it.
+    placed = spread.withColumns(_so_far(F.col("span"), key, "span")).withColumn("start", F.explode(starts))
+    within = {c: F.when(F.col(c) >= F.col("start"), F.col(c)) for c in ("prev_click", "prev_display")}
+    return _window_sums(placed.withColumns(within), F.col("span"), key, size)
+
+
+def _stats_by_other_time(counts: DataFrame, key: str, size: int, slide: int, partitions: int | None) -> DataFrame:
+    """The sums where windows don't follow event times, so that each window has its own order of seconds."""
+    # A task holds a second once for each of its windows here, so it gets fewer of them.
+    copies = -(-size // slide)
+    spread, starts = _by_span(counts, "slice", key, size, slide, partitions and partitions * copies)
+    placed = spread.withColumn("start", F.explode(starts))
+    # A second may have arrived in several slices.
+    seconds = placed.groupBy(key, "span", "start", "ts").agg(*[F.sum(c).alias(c) for c in ("n_click", "n_display")])
+    first = F.lit(TS_MIN).cast("long")
+    return _window_sums(seconds.withColumns(_so_far(first, key, "span", "start")), first, key, size)
+
+
+def _window_sums(placed: DataFrame, origin: Column, key: str, size: int) -> DataFrame:
+    """The sums of each window from its seconds and what precedes these (see ``_so_far``)."""
+    n, ts, since = F.col("n_click"), F.col("ts"), F.col("ts") - origin
     display_ts, click_ts = F.when(F.col("n_display") > 0, ts), F.when(n > 0, ts)
-    # Before the shuffle, hardly any seconds would share a window, so nothing is gained by combining them there.
-    placed = per_second.withColumn("span", F.explode(spans)).repartition(key, "span").withColumns(
-        {
-            "prev_click": F.max(click_ts).over(before),
-            "prev_display": F.max(display_ts).over(before),
-            "clicks_so_far": F.sum(n).over(upto),
-            "since_so_far": F.sum(n * since).over(upto),
-        }
-    )
-    # Exploding keeps the spans together, which ``with_window`` would not, so no shuffle follows.
-    starts = F.sequence(F.greatest(earliest, "span"), F.least(latest, F.col("span") + span - slide), F.lit(slide).cast("long"))
-    windows = placed.withColumn("start", F.explode(starts))
-    start = F.col("start")
-    gap = F.when((n > 0) & (F.col("prev_click") >= start), ts - F.col("prev_click"))
-    follows = F.coalesce(F.col("prev_display") >= start, F.lit(False))
+    gap = F.when(n > 0, ts - F.col("prev_click"))
+    follows = F.col("prev_display").isNotNull()
     # The latest display at or before this second.
-    shown = F.coalesce(display_ts, F.when(follows, F.col("prev_display")))
-    sums = windows.groupBy(key, "span", "start").agg(
+    shown = F.coalesce(display_ts, F.col("prev_display"))
+    sums = placed.groupBy(key, "span", "start").agg(
         F.sum(n).alias("clicks"),
         F.sum("n_display").alias("displays"),
         F.min(click_ts).alias("first_click"),
         F.max(click_ts).alias("last_click"),
         F.coalesce(F.sum(gap * gap), F.lit(0)).alias("sq_gap_sum"),
-        F.min(display_ts).alias("first_display"),
-        F.max(display_ts).alias("last_display"),
+        F.min(display_ts - origin).alias("first_display"),
+        F.max(display_ts - origin).alias("last_display"),
         F.sum(F.when(follows, n * (ts - F.col("prev_display"))).otherwise(0)).alias("delays"),
         F.sum(F.when(~follows, n).otherwise(0)).alias("early"),
         F.sum(F.when(~follows, n * since).otherwise(0)).alias("early_since"),
@@ -176,13 +216,13 @@ def _stats_by_event_time(per_second: DataFrame, key: str, size: int, slide: int)
         F.sum(F.when((n > 0) & shown.isNotNull(), n)).alias("doc_delay_count"),
     )
     # Early clicks count from the first display; those after the last one have no delay.
-    early = F.col("early_since") - F.col("early") * (F.col("first_display") - F.col("span"))
-    late = F.col("late_since") - F.col("late") * (F.col("last_display") - F.col("span"))
+    early = F.col("early_since") - F.col("early") * F.col("first_display")
+    late = F.col("late_since") - F.col("late") * F.col("last_display")
     matched = (F.col("displays") >= 2) & (F.col("clicks") > F.col("late"))
     return sums.select(
         key,
         F.timestamp_seconds("start").alias("window_start"),
-        F.timestamp_seconds(start + size).alias("window_end"),
+        F.timestamp_seconds(F.col("start") + size).alias("window_end"),
         *["clicks", "displays", "first_click", "last_click", "sq_gap_sum"],
         F.when(matched, F.col("delays") + early - late).alias("delay_sum"),
         F.when(matched, F.col("clicks") - F.col("late")).alias("delay_count"),
@@ -191,26 +231,6 @@ def _stats_by_event_time(per_second: DataFrame, key: str, size: int, slide: int)
     )
 
 
-def _stats_by_other_time(seconds: DataFrame, key: str) -> DataFrame:
-    """The sums where windows don't follow event times; a second may have several rows in a window."""
-    prof = second_profile(seconds, key)
-    ref_delay = _original_delay()
-    doc_delay = _documented_delay()
-    click_ts = F.when(F.col("n_click") > 0, F.col("ts"))
-    sq_gap = F.when(F.col("n_click") > 0, (F.col("ts") - F.col("prev_click")) * (F.col("ts") - F.col("prev_click")))
-    return prof.groupBy(key, "window_start", "window_end").agg(
-        F.sum("n_click").alias("clicks"),
-        F.sum("n_display").alias("displays"),
-        F.min(click_ts).alias("first_click"),
-        F.max(click_ts).alias("last_click"),
-        F.coalesce(F.sum(sq_gap), F.lit(0)).alias("sq_gap_sum"),
-        F.sum(F.col("n_click") * ref_delay).alias("delay_sum"),
-        F.sum(F.when(ref_delay.isNotNull(), F.col("n_click"))).alias("delay_count"),
-        F.sum(F.col("n_click") * doc_delay).alias("doc_delay_sum"),
-        F.sum(F.when(doc_delay.isNotNull(), F.col("n_click"))).alias("doc_delay_count"),
-    )
-
-
 def measures_from_stats(stats: DataFrame, key: str = "uid", mode: str = "original") -> DataFrame:
     """Turn window sums into measures; nulls mark windows where a measure has no value."""
     n = F.col("clicks")

@@ -79,10 +79,10 @@ def window_writer(
         # Copies agree in every column, so they meet in one partition.
         known = known.select(*COORDINATES, key, "ts", "is_click", "placed").repartition(partitions, key, "ts").distinct()
         if window_time == "event_time":
-            sums = window_stats(known, key, profile.size, profile.slide)
+            sums = window_stats(known, key, profile.size, profile.slide, partitions=partitions)
         else:
             known = known.withColumn("arrival", F.timestamp_seconds("placed"))
-            sums = window_stats(known, key, profile.size, profile.slide, "arrival")
+            sums = window_stats(known, key, profile.size, profile.slide, "arrival", partitions)
         due = sums.where(F.unix_seconds("window_end") <= end)
         return due if closed is None else due.where(F.unix_seconds("window_end") > closed)
 

@@ -45,3 +45,8 @@ def test_a_payload_field_is_cast_once(spark, small_dir, capsys):
     """The filter of valid events refers to the timestamp several times; the lambda function is the parse's own cast."""
     plan = _plan(tb.topic_rows(spark, small_dir).transform(with_decoded).where("reason is null").select("ts"), capsys)
     assert plan.count("try_variant_get") - plan.count("lambdafunction") == 3
+
+
+def test_arrivals_are_shuffled_before_they_are_copied_to_windows(spark, small_dir, capsys):
+    plan = _plan(ms.window_measures(tb.live(spark, small_dir, ("uid", "ts", "broker_ts"), ("uid", "ts")), window_time="broker_ts"), capsys)
+    assert "Expand" not in plan
