@@ -5,7 +5,7 @@ import pytest
 from clickwatch.config import work_dir
 from clickwatch.functions.decode import with_decoded
 from clickwatch.operators import measures as ms
-from clickwatch.plans import batch
+from clickwatch.plans import batch, reports
 from clickwatch.plans import tables as tb
 from clickwatch.streaming import jobs, windows
 
@@ -50,3 +50,15 @@ def test_a_payload_field_is_cast_once(spark, small_dir, capsys):
 def test_arrivals_are_shuffled_before_they_are_copied_to_windows(spark, small_dir, capsys):
     plan = _plan(ms.window_measures(tb.live(spark, small_dir, ("uid", "ts", "broker_ts"), ("uid", "ts")), window_time="broker_ts"), capsys)
     assert "Expand" not in plan
+
+
+def test_pairs_of_user_and_address_are_combined_before_any_shuffle(spark, small_dir, monkeypatch, capsys):
+    plans = []
+
+    def keep(df, purpose):
+        plans.append(_plan(df, capsys))
+        return df
+
+    monkeypatch.setattr(reports, "stored", keep)
+    reports.shared_ip_user_groups(spark, small_dir)
+    assert plans[0].count("Exchange") == 1
