@@ -41,6 +41,7 @@ window follows from the click and display before it, if these are in the window.
 from __future__ import annotations
 
 from math import gcd
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +49,10 @@ from pyspark.sql import functions as F
 from clickwatch.functions.decode import TS_MIN
 from clickwatch.functions.timecols import seconds_of, trunc_seconds
 from clickwatch.operators.events import with_window
+from clickwatch.storage import shuffle_partitions
 
+#: Files of events for one task, some 350,000 records of the topics.
+TASK_BYTES = 16 * 2**20
 MEASURE_COLUMNS = ["clicks", "displays", "ctr", "avg_gap", "gap_variance", "avg_delay"]
 
 
@@ -128,9 +132,11 @@ def window_stats(
     default it is the payload's event time.  An arrival-time column gives
     the windows of a job that runs on processing time while the measures
     still use payload times.  A task holds the seconds of its share of the
-    keys, so ``partitions`` should grow with the events; by default,
-    Spark's settings decide.
+    keys, so ``partitions`` should grow with the events; by default, it
+    follows from the files that these are read from.
     """
+    if partitions is None and (files := [unquote(file) for file in events.inputFiles()]):
+        partitions = shuffle_partitions(events.sparkSession, files, TASK_BYTES)
     if window_time is None:
         return _stats_by_event_time(count_seconds(events, key), key, size, slide, partitions)
     # All times of one slice are in the same windows, so events are counted before they are copied to these.

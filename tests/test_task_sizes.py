@@ -1,5 +1,7 @@
 """What one task of the window measures has to hold, however long the topics are."""
 
+import re
+
 import pytest
 
 from clickwatch.config import work_dir
@@ -62,3 +64,11 @@ def test_pairs_of_user_and_address_are_combined_before_any_shuffle(spark, small_
     monkeypatch.setattr(reports, "stored", keep)
     reports.shared_ip_user_groups(spark, small_dir)
     assert plans[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["avg_click_gap_documented"])
+def test_longer_topics_spread_the_seconds_of_windows_over_more_tasks(spark, small_dir, monkeypatch, capsys, name):
+    monkeypatch.setattr(ms, "TASK_BYTES", 2000, raising=False)
+    plan = _plan(getattr(batch, name)(spark, small_dir), capsys)
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*?span#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert shuffles and int(shuffles[0]) > 20
