@@ -66,7 +66,7 @@ def test_pairs_of_user_and_address_are_combined_before_any_shuffle(spark, small_
     assert plans[0].count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["avg_click_gap_documented"])
+@pytest.mark.parametrize("name", ["avg_click_gap_documented", "click_gap_anomalies"])
 def test_longer_topics_spread_the_seconds_of_windows_over_more_tasks(spark, small_dir, monkeypatch, capsys, name):
     monkeypatch.setattr(ms, "TASK_BYTES", 2000, raising=False)
     plan = _plan(getattr(batch, name)(spark, small_dir), capsys)
